@@ -279,9 +279,11 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("export_id",
 def correlation_matrix(df: DataFrame, names: Sequence[str], digits: int = 2) -> DataFrame:
     """``col_a, col_b, corr``: Pearson correlation over pairwise-complete finite values.
 
-    One aggregation computes the co-moments of every pair (upper triangle) with Spark's
-    numerically stable ``regr_*`` aggregates; the matrix is mirrored. A constant column,
-    or fewer than two complete rows, gives null, on the diagonal too.
+    Every row is expanded into one ``(pair, x, y)`` entry per column pair of the upper
+    triangle; the expansion feeds a map-side partial aggregate keyed by the pair, so
+    only one buffer per pair and task is shuffled. Spark's numerically stable ``regr_*``
+    co-moments give the coefficient; the matrix is mirrored. A constant column, or
+    fewer than two complete rows, gives null, on the diagonal too.
     """
     names = present(df, names)
     spark = _spark(df)
@@ -289,24 +291,23 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], digits: int = 2) ->
         return spark.createDataFrame([], "col_a string, col_b string, corr double")
     clean = df.select(*[F.when(finite(col(n).cast("double")), col(n).cast("double"))
                         .alias(f"x{i}") for i, n in enumerate(names)])
-    aggs = []
-    pairs = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            y, x = F.col(f"x{i}"), F.col(f"x{j}")
-            aggs += [F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-            pairs.append((i, j))
-    wide = clean.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        sxx, syy, sxy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r = round_half_even(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), digits)
-        rows.append({"col_a": F.lit(names[i]), "col_b": F.lit(names[j]), "corr": r})
-        if i != j:
-            rows.append({"col_a": F.lit(names[j]), "col_b": F.lit(names[i]), "corr": r})
-    return wide.select(long_table(rows))
+    k = len(names)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    entries = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"x{i}").alias("y"),
+                                 F.col(f"x{j}").alias("x")) for p, (i, j) in enumerate(pairs)])
+    moments = (clean.select(F.inline(entries))
+               .groupBy("p").agg(F.regr_sxy("y", "x").alias("sxy"),
+                                 F.regr_sxx("y", "x").alias("sxx"),
+                                 F.regr_syy("y", "x").alias("syy")))
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    r = round_half_even(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), digits)
+    rows = [(p, names[i], names[j]) for p, (i, j) in enumerate(pairs)]
+    rows += [(p, names[j], names[i]) for p, (i, j) in enumerate(pairs) if i != j]
+    grid = spark.createDataFrame(rows, "p int, col_a string, col_b string")
+    # The grid lists every ordered pair, so pairs without any complete row still appear.
+    return (grid.join(moments.select("p", r.alias("corr")), "p", "left")
+            .select("col_a", "col_b", "corr"))
 
 
 def dataset_summary(df: DataFrame, digits: int = 2) -> DataFrame:

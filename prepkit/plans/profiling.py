@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.config import FEATURES
 from prepkit.operators import profile
+from prepkit.plans.sqltext import clean_sql, finite_sql, missing_sql, nan_sql, rounded_sql
 from prepkit.plans.tables import TRACK_COLUMN_TYPES, tracks
 
 _NUM = [c for c, t in TRACK_COLUMN_TYPES.items() if t in ("bigint", "double")]
@@ -18,33 +19,6 @@ _DBL = [c for c, t in TRACK_COLUMN_TYPES.items() if t == "double"]
 _STR = [c for c, t in TRACK_COLUMN_TYPES.items() if t == "string"]
 
 
-def _nan_sql(expr: str) -> str:
-    """NaN test on the value's text, which DuckDB's column statistics cannot prune away."""
-    return f"(CAST({expr} AS VARCHAR) ILIKE '%nan')"
-
-
-def _finite_sql(expr: str) -> str:
-    return (f"({expr} IS NOT NULL AND NOT CAST({expr} AS VARCHAR) ILIKE '%nan' "
-            f"AND NOT CAST({expr} AS VARCHAR) ILIKE '%inf%')")
-
-
-def _missing_sql(c: str) -> str:
-    if TRACK_COLUMN_TYPES[c] == "double":
-        return f'("{c}" IS NULL OR {_nan_sql(chr(34) + c + chr(34))})'
-    return f'("{c}" IS NULL)'
-
-
-def _clean_sql(c: str) -> str:
-    """The column as double with NaN as null."""
-    if TRACK_COLUMN_TYPES[c] == "double":
-        return f'CASE WHEN {_nan_sql(chr(34) + c + chr(34))} THEN NULL ELSE "{c}" END'
-    return f'CAST("{c}" AS DOUBLE)'
-
-
-def _r(expr: str, d: int) -> str:
-    return f"(round_even(({expr}) * 1e{d}, 0) / 1e{d} + 0.0)"
-
-
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The track table's columns with their position and Spark type."""
     return profile.schema_profile(tracks(spark, tables_dir))
@@ -76,7 +50,7 @@ def size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 _FIXED_BYTES = sum(8 if t in ("bigint", "double", "timestamp") else 1 if t == "boolean" else 0
                    for t in TRACK_COLUMN_TYPES.values())
 SIZE_ESTIMATE_SQL = f"""
-SELECT {_r(f"(count(*) * {_FIXED_BYTES} + coalesce(sum("
+SELECT {rounded_sql(f"(count(*) * {_FIXED_BYTES} + coalesce(sum("
             + " + ".join(f'coalesce(octet_length(encode("{c}")), 0)' for c in _STR)
             + "), 0))::DOUBLE / 1024e0", 2)} AS size_kb
 FROM track_records
@@ -100,7 +74,7 @@ def missing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.missing_totals(tracks(spark, tables_dir))
 
 
-_ROW_MISSING = " + ".join(f"{_missing_sql(c)}::INTEGER" for c in TRACK_COLUMN_TYPES)
+_ROW_MISSING = " + ".join(f"{missing_sql(c)}::INTEGER" for c in TRACK_COLUMN_TYPES)
 MISSING_TOTALS_SQL = f"""
 SELECT count(*) AS total_rows, CAST(coalesce(sum(m), 0) AS BIGINT) AS total_missing_cells,
        count(*) FILTER (WHERE m > 0) AS rows_with_missing
@@ -115,7 +89,7 @@ def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _distinct_sql(c: str) -> str:
     if TRACK_COLUMN_TYPES[c] == "double":
-        return f'count(DISTINCT CASE WHEN NOT {_nan_sql(chr(34) + c + chr(34))} THEN "{c}" + 0.0 END)'
+        return f'count(DISTINCT CASE WHEN NOT {nan_sql(chr(34) + c + chr(34))} THEN "{c}" + 0.0 END)'
     return f'count(DISTINCT "{c}")'
 
 
@@ -130,14 +104,14 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _describe_sql(c: str, d: int, source: str = "track_records", group: str = "") -> str:
-    v = _clean_sql(c)
+    v = clean_sql(c)
     return (f"SELECT {group}'{c}' AS \"column\", count({v}) AS count, "
-            f"{_r(f'avg({v})', d)} AS mean, {_r(f'stddev_samp({v})', d)} AS std, "
-            f"{_r(f'min({v})', d)} AS min, "
-            f"{_r(f'quantile_cont({v}, 0.25)', d)} AS p25, "
-            f"{_r(f'quantile_cont({v}, 0.5)', d)} AS p50, "
-            f"{_r(f'quantile_cont({v}, 0.75)', d)} AS p75, "
-            f"{_r(f'max({v})', d)} AS max FROM {source}")
+            f"{rounded_sql(f'avg({v})', d)} AS mean, {rounded_sql(f'stddev_samp({v})', d)} AS std, "
+            f"{rounded_sql(f'min({v})', d)} AS min, "
+            f"{rounded_sql(f'quantile_cont({v}, 0.25)', d)} AS p25, "
+            f"{rounded_sql(f'quantile_cont({v}, 0.5)', d)} AS p50, "
+            f"{rounded_sql(f'quantile_cont({v}, 0.75)', d)} AS p75, "
+            f"{rounded_sql(f'max({v})', d)} AS max FROM {source}")
 
 
 DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(_describe_sql(c, 2) for c in _NUM)
@@ -166,10 +140,10 @@ def nonfinite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NONFINITE_COUNTS_SQL = " UNION ALL ".join(f"""
 SELECT '{c}' AS "column", count(*) FILTER (WHERE "{c}" IS NULL) AS n_null,
-       count(*) FILTER (WHERE {_nan_sql(chr(34) + c + chr(34))}) AS n_nan,
+       count(*) FILTER (WHERE {nan_sql(chr(34) + c + chr(34))}) AS n_nan,
        count(*) FILTER (WHERE "{c}" = 'infinity'::DOUBLE) AS n_pos_inf,
        count(*) FILTER (WHERE "{c}" = '-infinity'::DOUBLE) AS n_neg_inf,
-       count(*) FILTER (WHERE {_finite_sql(chr(34) + c + chr(34))}) AS n_finite
+       count(*) FILTER (WHERE {finite_sql(chr(34) + c + chr(34))}) AS n_finite
 FROM track_records""" for c in _DBL)
 
 
@@ -216,13 +190,13 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _corr_sql(a: str, b: str) -> str:
-    fa, fb = _clean_sql(a), _clean_sql(b)
-    cond = f"{_finite_sql(fa)} AND {_finite_sql(fb)}"
+    fa, fb = clean_sql(a), clean_sql(b)
+    cond = f"{finite_sql(fa)} AND {finite_sql(fb)}"
     r = f"corr({fa}, {fb}) FILTER (WHERE {cond})"
     sa = f"var_pop({fa}) FILTER (WHERE {cond})"
     sb = f"var_pop({fb}) FILTER (WHERE {cond})"
     return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {sa} > 0 AND {sb} > 0 "
-            f"THEN {_r(f'greatest(least({r}, 1e0), -1e0)', 2)} END AS corr FROM track_records")
+            f"THEN {rounded_sql(f'greatest(least({r}, 1e0), -1e0)', 2)} END AS corr FROM track_records")
 
 
 CORRELATION_MATRIX_SQL = " UNION ALL ".join(_corr_sql(a, b) for a in FEATURES for b in FEATURES)
@@ -235,8 +209,8 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DATASET_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT {i + 1}::INTEGER AS position, '{c}' AS \"column\", '{t}' AS dtype, "
-    f"count(*) FILTER (WHERE {_missing_sql(c)}) AS missing, "
-    f"{_r(f'100e0 * count(*) FILTER (WHERE {_missing_sql(c)}) / nullif(count(*), 0)', 2)} AS pct, "
+    f"count(*) FILTER (WHERE {missing_sql(c)}) AS missing, "
+    f"{rounded_sql(f'100e0 * count(*) FILTER (WHERE {missing_sql(c)}) / nullif(count(*), 0)', 2)} AS pct, "
     f"{_distinct_sql(c)} AS n_unique FROM track_records"
     for i, (c, t) in enumerate(TRACK_COLUMN_TYPES.items()))
 
@@ -247,19 +221,19 @@ def missing_and_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _profile_sql(c: str, t: str) -> str:
-    m = _missing_sql(c)
+    m = missing_sql(c)
     head = (f"SELECT '{c}' AS \"column\", '{t}' AS dtype, count(*) FILTER (WHERE {m}) AS missing, "
-            f"{_r(f'100e0 * count(*) FILTER (WHERE {m}) / nullif(count(*), 0)', 2)} AS pct, ")
+            f"{rounded_sql(f'100e0 * count(*) FILTER (WHERE {m}) / nullif(count(*), 0)', 2)} AS pct, ")
     if c not in _NUM:
         return (head + "CAST(NULL AS BIGINT) AS count, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, "
                 "NULL::DOUBLE AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, "
                 "NULL::DOUBLE AS p75, NULL::DOUBLE AS max FROM track_records")
-    v = _clean_sql(c)
-    return (head + f"count({v}) AS count, {_r(f'avg({v})', 2)} AS mean, "
-            f"{_r(f'stddev_samp({v})', 2)} AS std, {_r(f'min({v})', 2)} AS min, "
-            f"{_r(f'quantile_cont({v}, 0.25)', 2)} AS p25, "
-            f"{_r(f'quantile_cont({v}, 0.5)', 2)} AS p50, "
-            f"{_r(f'quantile_cont({v}, 0.75)', 2)} AS p75, {_r(f'max({v})', 2)} AS max "
+    v = clean_sql(c)
+    return (head + f"count({v}) AS count, {rounded_sql(f'avg({v})', 2)} AS mean, "
+            f"{rounded_sql(f'stddev_samp({v})', 2)} AS std, {rounded_sql(f'min({v})', 2)} AS min, "
+            f"{rounded_sql(f'quantile_cont({v}, 0.25)', 2)} AS p25, "
+            f"{rounded_sql(f'quantile_cont({v}, 0.5)', 2)} AS p50, "
+            f"{rounded_sql(f'quantile_cont({v}, 0.75)', 2)} AS p75, {rounded_sql(f'max({v})', 2)} AS max "
             "FROM track_records")
 
 

@@ -63,14 +63,16 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
 
 
 def assert_same(spark_df, sql: str, tables_dir: str, key=None, rel=1e-9, abs_=1e-9,
-                tie_digits: int | None = None):
+                tie_digits: int | None = None, ignore=()):
     """Rows equal as multisets; floats within tolerance.
 
     With ``tie_digits``, a rounded float may also differ by one unit in its last kept
     digit, which happens when two summation orders land on either side of a tie.
     """
     got = spark_df.toPandas()
+    got = got.drop(columns=[c for c in ignore if c in got.columns])
     want = duck(sql, tables_dir)
+    want = want.drop(columns=[c for c in ignore if c in want.columns])
     cols = list(got.columns)
     assert list(want.columns) == cols, (list(want.columns), cols)
     g, w = rows(got, cols), rows(want, cols)
