@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, finite, present
-from prepkit.operators.stats import percentile_array, value_counts_long
+from prepkit.operators.stats import exact_quantiles, value_counts_long
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -203,8 +203,7 @@ def boxplot_stats(df: DataFrame, names: Sequence[str], k: float = 1.5,
     """
     names = present(df, names)
     counts = counts if counts is not None else value_counts_long(df, names, finite_only=True)
-    q = counts.groupBy("column").agg(
-        percentile_array(F.col("value"), (0.25, 0.5, 0.75), F.col("n")).alias("_q"))
+    q = exact_quantiles(counts, (0.25, 0.5, 0.75)).withColumnRenamed("q", "_q")
     q = q.select("column", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")

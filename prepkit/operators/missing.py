@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, col, is_missing, present, round_half_even
 from prepkit.operators.profile import missing_by_column
-from prepkit.operators.stats import percentile_array, unpivot_values
+from prepkit.operators.stats import exact_quantiles, value_counts_long
 
 STRATEGIES = ("mean", "median")
 
@@ -96,9 +96,8 @@ def fill_values(df: DataFrame, names: Sequence[str], strategy: str = "mean",
                        for i, n in enumerate(names)]).collect()[0]
         return {n: row[f"f{i}"] for i, n in enumerate(names)}
     if strategy == "median":
-        long = unpivot_values(df, names)
-        med = long.groupBy("column").agg(
-            round_half_even(percentile_array(F.col("value"), (0.5,))[0], digits).alias("f"))
+        med = exact_quantiles(value_counts_long(df, names), (0.5,)).select(
+            "column", round_half_even(F.col("q")[0], digits).alias("f"))
         got = {r["column"]: r["f"] for r in med.collect()}
         return {n: got.get(n) for n in names}
     raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, col, present, round_half_even
-from prepkit.operators.stats import percentile_array, value_counts_long
+from prepkit.operators.stats import exact_quantiles, value_counts_long
 
 
 def _column_list(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,9 +27,7 @@ def _column_list(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def fences_from_counts(counts: DataFrame, group: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """``group..., column, n_values, q1, q3, iqr, lower, upper`` from a value-count table."""
-    q = percentile_array(F.col("value"), (0.25, 0.75), F.col("n"))
-    out = counts.groupBy(*[col(g) for g in group], "column").agg(
-        F.sum("n").alias("n_values"), q.alias("_q"))
+    out = exact_quantiles(counts, (0.25, 0.75), group).withColumnRenamed("q", "_q")
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     return (out.select(*[col(g) for g in group], "column", "n_values", q1.alias("q1"),
                        q3.alias("q3"))

@@ -4,19 +4,21 @@ Columns are unpivoted into ``(group..., column, value)`` rows and aggregated per
 ``(group..., column)``. Every aggregate is partial-aggregated on the map side, so the
 shuffle carries one small buffer per task and column, never the rows themselves.
 
-Exact quantiles use Spark's ``percentile``, which interpolates at ``p * (n - 1)`` of the
-sorted values like ``numpy.percentile`` and ``quantile_cont``. Its buffer is a map from
-distinct value to count: each task keeps the distinct values of its own split, and the
-final merge for one ``(group, column)`` keeps that column's distinct values, not its rows.
-For features measured at fixed precision this stays small at any row count; for columns
-whose distinct values grow with the data, use the ``approx`` operators instead.
+Exact quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted values,
+as ``a + (b - a) * t`` between the order statistics ``a`` and ``b`` around it (the form
+DuckDB's ``quantile_cont`` and NumPy use). They are read from the value-count table
+``(group..., column, value, n)``: a window sorted by value gives each distinct value the
+range of ranks it covers, and the two order statistics are picked by rank. The sort is
+external (it spills), works per ``(group, column)`` over distinct values rather than
+rows, and never holds a column in memory; for columns whose distinct values grow with
+the data, the ``approx`` operators bound the work instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import col, null_if_nan, unpivot_values
@@ -32,22 +34,59 @@ def percentile_array(value: Column, probs: Sequence[float], weight: Column | Non
     return F.percentile(value, ps, weight)
 
 
+def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
+    """``group..., column, n_values, q``: exact interpolated quantiles from value counts.
+
+    ``counts`` holds ``group..., column, value, n`` with present values only; ``q`` is an
+    array aligned with ``probs`` (nulls when the column has no value).
+    """
+    keys = [*[col(g) for g in group], F.col("column")]
+    part = Window.partitionBy(*keys)
+    upto = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("_cum", F.sum("n").over(upto))
+              .withColumn("_total", F.sum("n").over(part)))
+    first = F.col("_cum") - F.col("n")
+
+    def covers(rank):
+        return (first <= rank) & (rank < F.col("_cum"))
+
+    picks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_total") - F.lit(1)).cast("double")
+        k = F.floor(pos)
+        picks += [F.max(F.when(covers(k), F.col("value"))).alias(f"_a{i}"),
+                  F.max(F.when(covers(k + 1), F.col("value"))).alias(f"_b{i}"),
+                  F.max(pos - k).alias(f"_t{i}")]
+    agg = ranked.groupBy(*keys).agg(F.max("_total").alias("n_values"), *picks)
+    qs = []
+    for i in range(len(probs)):
+        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
+        qs.append(F.when((t == 0) | b.isNull(), a).otherwise(a + (b - a) * t))
+    return agg.select(*keys, "n_values", F.array(*qs).alias("q"))
+
+
 def describe_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = (),
                   probs: Sequence[float] = QUARTILES) -> DataFrame:
     """``group..., column, count, mean, std, min, q, max`` over present, non-NaN values.
 
     ``std`` is the sample deviation (null below two values); ``q`` holds the exact
-    percentiles at ``probs``. Infinite values take part; undefined results are null.
+    quantiles at ``probs``. Infinite values take part; undefined results are null.
     """
     long = unpivot_values(df, names, keep=group)
     v = F.col("value")
-    return (long.groupBy(*[col(g) for g in group], "column")
-            .agg(F.count(v).alias("count"),
-                 null_if_nan(F.avg(v)).alias("mean"),
-                 null_if_nan(F.stddev_samp(v)).alias("std"),
-                 F.min(v).alias("min"),
-                 percentile_array(v, probs).alias("q"),
-                 F.max(v).alias("max")))
+    keys = [*[col(g) for g in group], "column"]
+    moments = (long.groupBy(*keys)
+               .agg(F.count(v).alias("count"),
+                    null_if_nan(F.avg(v)).alias("mean"),
+                    null_if_nan(F.stddev_samp(v)).alias("std"),
+                    F.min(v).alias("min"),
+                    F.max(v).alias("max")))
+    counts = (long.filter(v.isNotNull()).groupBy(*keys, "value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    qs = exact_quantiles(counts, probs, group).drop("n_values")
+    join_keys = [*group, "column"]
+    return (moments.join(qs, join_keys, "left")
+            .select(*[col(g) for g in group], "column", "count", "mean", "std", "min", "q", "max"))
 
 
 def value_counts_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = (),
