@@ -42,16 +42,23 @@ def one_hot_encode(df: DataFrame, name: str, keep: Sequence[str], split_col: str
     vocabulary, else null with ``n_hot`` 0. The index form holds any vocabulary size;
     :func:`one_hot_columns` expands it into one 0/1 column per feature.
     """
+    return add_one_hot(df, name, split_col, missing_label).select(
+        *[col(k) for k in keep], "hot_feature", "n_hot", "n_features")
+
+
+def add_one_hot(df: DataFrame, name: str, split_col: str = "split",
+                missing_label: str = "Missing") -> DataFrame:
+    """Adds ``hot_feature, n_hot, n_features`` (see :func:`one_hot_encode`)."""
     vocab = vocabulary(df, name, split_col, missing_label)
     size = vocab.count()
-    marked = vocab.withColumn("_seen", F.lit(True))
+    marked = vocab.select(F.col("category").alias("_oh_cat"), F.lit(True).alias("_seen"))
     cat = category(name, missing_label)
-    joined = df.withColumn("_cat", cat).join(marked, F.col("_cat") == F.col("category"), "left")
+    joined = df.join(marked, cat == F.col("_oh_cat"), "left")
     seen = F.col("_seen").isNotNull()
-    return joined.select(*[col(k) for k in keep],
-                         F.when(seen, F.concat(F.lit(f"{name}_"), F.col("_cat"))).alias("hot_feature"),
-                         seen.cast("int").alias("n_hot"),
-                         F.lit(size).cast("int").alias("n_features"))
+    return (joined.withColumn("hot_feature", F.when(seen, F.concat(F.lit(f"{name}_"), cat)))
+            .withColumn("n_hot", seen.cast("int"))
+            .withColumn("n_features", F.lit(size).cast("int"))
+            .drop("_oh_cat", "_seen"))
 
 
 def one_hot_columns(df: DataFrame, name: str, categories: Sequence[str],
@@ -76,12 +83,19 @@ def ordinal_fit(df: DataFrame, name: str, split_col: str = "split",
 def ordinal_encode(df: DataFrame, name: str, keep: Sequence[str], split_col: str = "split",
                    missing_label: str = "Missing", unseen: float = -1.0) -> DataFrame:
     """``keep..., <name>_ordinal``: the category's rank as double, ``unseen`` when new."""
-    fit = ordinal_fit(df, name, split_col, missing_label)
-    joined = df.withColumn("_cat", category(name, missing_label)).join(
-        fit, F.col("_cat") == F.col("category"), "left")
-    return joined.select(*[col(k) for k in keep],
-                         F.coalesce(F.col("rank").cast("double"), F.lit(unseen))
-                         .alias(f"{name}_ordinal"))
+    return add_ordinal(df, name, split_col, missing_label, unseen).select(
+        *[col(k) for k in keep], f"{name}_ordinal")
+
+
+def add_ordinal(df: DataFrame, name: str, split_col: str = "split",
+                missing_label: str = "Missing", unseen: float = -1.0) -> DataFrame:
+    """Adds ``<name>_ordinal`` (see :func:`ordinal_encode`)."""
+    fit = ordinal_fit(df, name, split_col, missing_label).select(
+        F.col("category").alias("_ord_cat"), F.col("rank").alias("_rank"))
+    joined = df.join(fit, category(name, missing_label) == F.col("_ord_cat"), "left")
+    return (joined.withColumn(f"{name}_ordinal",
+                              F.coalesce(F.col("_rank").cast("double"), F.lit(unseen)))
+            .drop("_ord_cat", "_rank"))
 
 
 def _target_value(name: str) -> Column:
@@ -117,18 +131,24 @@ def target_encode(df: DataFrame, name: str, targets: Sequence[str], keep: Sequen
     A null, unseen or all-null-target category gets the target's mean over all train
     rows (no smoothing; a train row's own target counts in its category's mean).
     """
+    return add_target(df, name, targets, split_col).select(
+        *[col(k) for k in keep], *[f"{name}_target_{t}" for t in targets])
+
+
+def add_target(df: DataFrame, name: str, targets: Sequence[str],
+               split_col: str = "split") -> DataFrame:
+    """Adds ``<name>_target_<t>`` per target (see :func:`target_encode`)."""
     train = _train(df, split_col)
     overall = train.agg(*[F.avg(_target_value(t)).alias(t) for t in targets]).collect()[0]
     cat = col(name).cast("string")
     g = (train.filter(col(name).isNotNull())
          .groupBy(cat.alias("_fit_cat"))
          .agg(*[F.avg(_target_value(t)).alias(f"_m{i}") for i, t in enumerate(targets)]))
-    joined = df.join(g, cat == F.col("_fit_cat"), "left")
-    outs = []
+    out = df.join(g, cat == F.col("_fit_cat"), "left")
     for i, t in enumerate(targets):
         default = F.lit(overall[t]).cast("double")
-        outs.append(F.coalesce(F.col(f"_m{i}"), default).alias(f"{name}_target_{t}"))
-    return joined.select(*[col(k) for k in keep], *outs)
+        out = out.withColumn(f"{name}_target_{t}", F.coalesce(F.col(f"_m{i}"), default))
+    return out.drop("_fit_cat", *[f"_m{i}" for i in range(len(targets))])
 
 
 def embedding_vocab(df: DataFrame, name: str, split_col: str = "split",
@@ -148,10 +168,16 @@ def embedding_vocab(df: DataFrame, name: str, split_col: str = "split",
 def embedding_ids(df: DataFrame, name: str, keep: Sequence[str], split_col: str = "split",
                   missing_label: str = "Missing", unseen: int = -1) -> DataFrame:
     """``keep..., <name>_embedding_id``: the vocabulary id, ``unseen`` for new categories."""
+    return add_embedding_id(df, name, split_col, missing_label, unseen).select(
+        *[col(k) for k in keep], f"{name}_embedding_id")
+
+
+def add_embedding_id(df: DataFrame, name: str, split_col: str = "split",
+                     missing_label: str = "Missing", unseen: int = -1) -> DataFrame:
+    """Adds ``<name>_embedding_id`` (see :func:`embedding_ids`)."""
     vocab = embedding_vocab(df, name, split_col, missing_label).select(
-        F.col("category").alias("_vcat"), "id")
-    joined = df.withColumn("_cat", category(name, missing_label)).join(
-        vocab, F.col("_cat") == F.col("_vcat"), "left")
-    return joined.select(*[col(k) for k in keep],
-                         F.coalesce(F.col("id"), F.lit(unseen)).cast("bigint")
-                         .alias(f"{name}_embedding_id"))
+        F.col("category").alias("_vcat"), F.col("id").alias("_vid"))
+    joined = df.join(vocab, category(name, missing_label) == F.col("_vcat"), "left")
+    return (joined.withColumn(f"{name}_embedding_id",
+                              F.coalesce(F.col("_vid"), F.lit(unseen)).cast("bigint"))
+            .drop("_vcat", "_vid"))

@@ -98,3 +98,12 @@ def scaled_stats(scaled: dict[str, DataFrame], names: Sequence[str], split_col:
                       r(F.col("min")).alias("min"), r(F.col("q")[0]).alias("p25"),
                       r(F.col("q")[1]).alias("p50"), r(F.col("q")[2]).alias("p75"),
                       r(F.col("max")).alias("max"))
+
+
+def add_scaled(df: DataFrame, params: dict[str, tuple[float, float]], prefix: str,
+               digits: int = 4) -> DataFrame:
+    """Adds ``<prefix><column>`` scaled with fitted ``params`` to every row of ``df``."""
+    return df.withColumns({
+        f"{prefix}{n}": round_half_even((zero_filled(df, n) - F.lit(float(o))) / F.lit(float(d)),
+                                        digits)
+        for n, (o, d) in params.items()})
