@@ -22,15 +22,19 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str] | None = None,
                            rsd: float = 0.01) -> DataFrame:
     """``column, n_unique_approx``: distinct values that are not null or NaN."""
     names = list(names) if names is not None else df.columns
-    aggs = []
-    for i, n in enumerate(names):
+    entries = []
+    for n in names:
         c = col(n)
         if kind_of(df.schema[n].dataType) in ("floating", "decimal"):
             c = nan_to_null(c.cast("double"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    return wide.select(long_table([{"column": F.lit(n), "n_unique_approx": F.col(f"d{i}")}
-                                   for i, n in enumerate(names)]))
+        # A 64-bit hash of the typed value gives every column one sketch input type.
+        entries.append(F.struct(F.lit(n).alias("column"),
+                                F.when(c.isNotNull(), F.xxhash64(c)).alias("h")))
+    sketches = (df.select(F.inline(F.array(*entries)))
+                .groupBy("column").agg(F.approx_count_distinct("h", rsd).alias("n_unique_approx")))
+    cols = df.sparkSession.createDataFrame([(n,) for n in names], "column string")
+    return cols.join(sketches, "column", "left").select(
+        "column", F.coalesce("n_unique_approx", F.lit(0)).cast("bigint").alias("n_unique_approx"))
 
 
 def approx_quantiles(df: DataFrame, names: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),

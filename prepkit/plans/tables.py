@@ -24,9 +24,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer input splits than the session has cores.
+
+    A small file stored as one parquet row group is read by a single task, which then
+    runs every per-row step of the job alone. Such a scan is redistributed round-robin
+    over the cores; a scan with enough splits, as any large table has, is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One catalogue table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ from prepkit.config import FILE_COLUMN_TYPES, FILE_COLUMNS
 from prepkit.functions.exprs import NULL_TOKENS
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
-_INT = r"^[+-]?[0-9]+$"
-_DEC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INF = r"(?i)^[+-]?(inf|infinity)$"
+INT_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INF_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
 _LONG_MAX = 9.223372036854775e18
 
 
@@ -56,7 +56,7 @@ def is_null_token(c: Column, trim: bool = True) -> Column:
 def to_double(c: Column) -> Column:
     """A trimmed decimal, exponent or infinity text as double; other text gives null."""
     t = _trimmed(c)
-    ok = t.rlike(_DEC) | t.rlike(_INF)
+    ok = t.rlike(DECIMAL_PATTERN) | t.rlike(INF_PATTERN)
     return F.when(ok, t.try_cast("double"))
 
 
@@ -65,7 +65,7 @@ def to_long(c: Column) -> Column:
     t = _trimmed(c)
     d = to_double(c)
     whole = (F.abs(d) < F.lit(_LONG_MAX)) & (d == F.floor(d))
-    return F.when(t.rlike(_INT), t.try_cast("bigint")).when(whole, d.try_cast("bigint"))
+    return F.when(t.rlike(INT_PATTERN), t.try_cast("bigint")).when(whole, d.try_cast("bigint"))
 
 
 def to_boolean(c: Column) -> Column:
@@ -196,8 +196,8 @@ def inferred_types(lines: DataFrame) -> DataFrame:
         present_ = (F.col("n_fields") > F.lit(i)) & ~is_null_token(f, trim=False) & (f != "")
         t = _trimmed(f)
         aggs += [F.count_if(present_).alias(f"n{i}"),
-                 F.count_if(present_ & ~t.rlike(_INT)).alias(f"i{i}"),
-                 F.count_if(present_ & ~(t.rlike(_DEC) | t.rlike(_INF))).alias(f"d{i}"),
+                 F.count_if(present_ & ~t.rlike(INT_PATTERN)).alias(f"i{i}"),
+                 F.count_if(present_ & ~(t.rlike(DECIMAL_PATTERN) | t.rlike(INF_PATTERN))).alias(f"d{i}"),
                  F.count_if(present_ & ~t.isin("True", "False")).alias(f"b{i}")]
     per_export = good.groupBy("export_id").agg(*aggs)
     entries = F.array(*[F.struct(F.lit(i).alias("position"), F.col(f"n{i}").alias("n"),
