@@ -5,8 +5,9 @@ Columns are unpivoted into ``(group..., column, value)`` rows and aggregated per
 shuffle carries one small buffer per task and column, never the rows themselves.
 
 Exact quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted values,
-as ``a + (b - a) * t`` between the order statistics ``a`` and ``b`` around it (the form
-DuckDB's ``quantile_cont`` and NumPy use). They are read from the value-count table
+as ``a * (1 - t) + b * t`` between the order statistics ``a`` and ``b`` around it, with
+the multiply-add fused into one rounding as DuckDB's ``quantile_cont`` computes it, so
+rounded results agree with it to the last bit. They are read from the value-count table
 ``(group..., column, value, n)``: a window sorted by value gives each distinct value the
 range of ranks it covers, and the two order statistics are picked by rank. The sort is
 external (it spills), works per ``(group, column)`` over distinct values rather than
@@ -34,21 +35,56 @@ def percentile_array(value: Column, probs: Sequence[float], weight: Column | Non
     return F.percentile(value, ps, weight)
 
 
-def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
-    """``group..., column, n_values, q``: exact interpolated quantiles from value counts.
+_SPLIT = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
+
+
+def _two_product_error(a: Column, b: Column, p: Column) -> Column:
+    """The rounding error of ``p = a * b`` (Dekker), so ``a * b == p + error`` exactly."""
+    ca, cb = F.lit(_SPLIT) * a, F.lit(_SPLIT) * b
+    a_hi, b_hi = ca - (ca - a), cb - (cb - b)
+    a_lo, b_lo = a - a_hi, b - b_hi
+    return ((a_hi * b_hi - p) + a_hi * b_lo + a_lo * b_hi) + a_lo * b_lo
+
 
-    ``counts`` holds ``group..., column, value, n`` with present values only; ``q`` is an
-    array aligned with ``probs`` (nulls when the column has no value).
+def fused_multiply_add(a: Column, b: Column, c: Column) -> Column:
+    """``a * b + c`` rounded once, as a fused multiply-add gives it.
+
+    Built from error-free transformations (Dekker's product, Knuth's sum) in plain
+    double arithmetic; non-finite inputs fall back to the unfused form.
     """
-    keys = [*[col(g) for g in group], F.col("column")]
+    p = a * b
+    err = _two_product_error(a, b, p)
+    s = p + c
+    bb = s - p
+    sum_err = (p - (s - bb)) + (c - bb)
+    fused = s + (err + sum_err)
+    ok = (F.abs(a) < F.lit(1e150)) & (F.abs(b) < F.lit(1e150)) & (F.abs(c) < F.lit(1e300))
+    return F.when(ok, fused).otherwise(p + c)
+
+
+def _ranked(counts: DataFrame, keys: list) -> DataFrame:
+    """Per ``(group, column)`` window columns over the value-count rows: the rank range
+    of each value (``_cum - n .. _cum - 1``), the total, and shifted moments."""
     part = Window.partitionBy(*keys)
     upto = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_cum", F.sum("n").over(upto))
-              .withColumn("_total", F.sum("n").over(part)))
-    first = F.col("_cum") - F.col("n")
+    present_n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    ranked = (counts.withColumn("_n", present_n)
+              .withColumn("_cum", F.sum("_n").over(upto))
+              .withColumn("_total", F.sum("_n").over(part))
+              .withColumn("_min", F.min("value").over(part)))
+    # Sums of value - min keep the moments exact for large values with a small spread.
+    shifted = F.col("_n") * (F.col("value") - F.col("_min"))
+    ranked = ranked.withColumn("_mean", F.col("_min") + F.try_divide(
+        F.sum(F.when(F.col("_n") > 0, shifted)).over(part), F.col("_total")))
+    dev = F.col("value") - F.col("_mean")
+    return ranked.withColumn("_m2", F.sum(F.when(F.col("_n") > 0, F.col("_n") * dev * dev)).over(part))
+
+
+def _quantile_picks(probs: Sequence[float]) -> tuple[list, list]:
+    first = F.col("_cum") - F.col("_n")
 
     def covers(rank):
-        return (first <= rank) & (rank < F.col("_cum"))
+        return (F.col("_n") > 0) & (first <= rank) & (rank < F.col("_cum"))
 
     picks = []
     for i, p in enumerate(probs):
@@ -57,11 +93,36 @@ def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[s
         picks += [F.max(F.when(covers(k), F.col("value"))).alias(f"_a{i}"),
                   F.max(F.when(covers(k + 1), F.col("value"))).alias(f"_b{i}"),
                   F.max(pos - k).alias(f"_t{i}")]
-    agg = ranked.groupBy(*keys).agg(F.max("_total").alias("n_values"), *picks)
     qs = []
     for i in range(len(probs)):
         a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
-        qs.append(F.when((t == 0) | b.isNull(), a).otherwise(a + (b - a) * t))
+        qs.append(F.when((t == 0) | b.isNull(), a)
+                  .otherwise(fused_multiply_add(a, F.lit(1.0) - t, b * t)))
+    return picks, qs
+
+
+def describe_counts(counts: DataFrame, probs: Sequence[float] = QUARTILES,
+                    group: Sequence[str] = ()) -> DataFrame:
+    """``group..., column, count, mean, std, min, q, max`` from ``group..., column, value,
+    n`` rows (a null ``value`` row counts missing cells and only keeps the group)."""
+    keys = [*[col(g) for g in group], F.col("column")]
+    picks, qs = _quantile_picks(probs)
+    agg = _ranked(counts, keys).groupBy(*keys).agg(
+        F.max("_total").alias("count"), F.max("_mean").alias("_mean"), F.max("_m2").alias("_m2"),
+        F.min("value").alias("min"), F.max("value").alias("max"), *picks)
+    var = F.try_divide(F.col("_m2"), (F.col("count") - F.lit(1)).cast("double"))
+    std = F.when(F.col("count") >= 2, F.sqrt(var))
+    return agg.select(*keys, F.col("count").cast("bigint").alias("count"),
+                      null_if_nan(F.col("_mean")).alias("mean"), null_if_nan(std).alias("std"),
+                      "min", F.array(*qs).alias("q"), "max")
+
+
+def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
+    """``group..., column, n_values, q``: exact interpolated quantiles from value counts
+    (``group..., column, value, n`` with present values); ``q`` aligns with ``probs``."""
+    keys = [*[col(g) for g in group], F.col("column")]
+    picks, qs = _quantile_picks(probs)
+    agg = _ranked(counts, keys).groupBy(*keys).agg(F.max("_total").alias("n_values"), *picks)
     return agg.select(*keys, "n_values", F.array(*qs).alias("q"))
 
 
@@ -71,22 +132,12 @@ def describe_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = ()
 
     ``std`` is the sample deviation (null below two values); ``q`` holds the exact
     quantiles at ``probs``. Infinite values take part; undefined results are null.
+    One shuffle builds the value counts; one window pass over them gives everything.
     """
     long = unpivot_values(df, names, keep=group)
-    v = F.col("value")
     keys = [*[col(g) for g in group], "column"]
-    moments = (long.groupBy(*keys)
-               .agg(F.count(v).alias("count"),
-                    null_if_nan(F.avg(v)).alias("mean"),
-                    null_if_nan(F.stddev_samp(v)).alias("std"),
-                    F.min(v).alias("min"),
-                    F.max(v).alias("max")))
-    counts = (long.filter(v.isNotNull()).groupBy(*keys, "value")
-              .agg(F.count(F.lit(1)).alias("n")))
-    qs = exact_quantiles(counts, probs, group).drop("n_values")
-    join_keys = [*group, "column"]
-    return (moments.join(qs, join_keys, "left")
-            .select(*[col(g) for g in group], "column", "count", "mean", "std", "min", "q", "max"))
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    return describe_counts(counts, probs, group)
 
 
 def value_counts_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = (),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.config import FEATURES, FILE_COLUMNS
 from prepkit.operators import grouped
-from prepkit.plans.sqltext import clean_sql, missing_sql, rounded_sql
+from prepkit.plans.sqltext import clean_sql, mean_sql, missing_sql, moments_source, rounded_sql, std_sql
 from prepkit.plans.tables import output_dir, tracks
 from prepkit.sources import snapshot
 
@@ -22,14 +22,12 @@ def genre_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _G = "coalesce(track_genre, 'Unknown')"
 GENRE_FEATURE_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT {_G} AS genre, '{c}' AS \"column\", count({clean_sql(c)}) AS count, "
-    f"{rounded_sql(f'avg({clean_sql(c)})', 2)} AS mean, "
-    f"{rounded_sql(f'stddev_samp({clean_sql(c)})', 2)} AS std, "
-    f"{rounded_sql(f'min({clean_sql(c)})', 2)} AS min, "
-    f"{rounded_sql(f'quantile_cont({clean_sql(c)}, 0.25)', 2)} AS p25, "
-    f"{rounded_sql(f'quantile_cont({clean_sql(c)}, 0.5)', 2)} AS p50, "
-    f"{rounded_sql(f'quantile_cont({clean_sql(c)}, 0.75)', 2)} AS p75, "
-    f"{rounded_sql(f'max({clean_sql(c)})', 2)} AS max FROM track_records GROUP BY 1"
+    f"SELECT g AS genre, '{c}' AS \"column\", count(v) AS count, "
+    f"{rounded_sql(mean_sql(), 2)} AS mean, {rounded_sql(std_sql(), 2)} AS std, "
+    f"{rounded_sql('min(v)', 2)} AS min, {rounded_sql('quantile_cont(v, 0.25)', 2)} AS p25, "
+    f"{rounded_sql('quantile_cont(v, 0.5)', 2)} AS p50, "
+    f"{rounded_sql('quantile_cont(v, 0.75)', 2)} AS p75, {rounded_sql('max(v)', 2)} AS max "
+    f"FROM {moments_source(clean_sql(c), group_sql=_G)} GROUP BY g"
     for c in FEATURES)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepkit.config import FEATURES
 from prepkit.functions.exprs import as_double
 from prepkit.operators import encode, outliers, scale, split
-from prepkit.plans.sqltext import clean_sql, rounded_sql
+from prepkit.plans.sqltext import clean_sql, mean_sql, moments_source, rounded_sql, std_sql
 from prepkit.plans.tables import tracks
 
 _KEY = ("export_id", "row_no")
@@ -214,12 +214,11 @@ MINMAX_SCALE_SQL = _scale_sql("minmax")
 STANDARD_SCALE_SQL = _scale_sql("standard")
 
 SCALED_STATS_SQL = " UNION ALL ".join(
-    f"SELECT '{s}' AS scaler, split, '{c}' AS \"column\", count(\"{c}\") AS count, "
-    f"{rounded_sql(f'avg(\"{c}\")', 4)} AS mean, {rounded_sql(f'stddev_samp(\"{c}\")', 4)} AS std, "
-    f"{rounded_sql(f'min(\"{c}\")', 4)} AS min, "
-    f"{rounded_sql(f'quantile_cont(\"{c}\", 0.25)', 4)} AS p25, "
-    f"{rounded_sql(f'quantile_cont(\"{c}\", 0.5)', 4)} AS p50, "
-    f"{rounded_sql(f'quantile_cont(\"{c}\", 0.75)', 4)} AS p75, "
-    f"{rounded_sql(f'max(\"{c}\")', 4)} AS max FROM ({_scale_sql(s)}) GROUP BY split"
+    f"SELECT '{s}' AS scaler, g AS split, '{c}' AS \"column\", count(v) AS count, "
+    f"{rounded_sql(mean_sql(), 4)} AS mean, {rounded_sql(std_sql(), 4)} AS std, "
+    f"{rounded_sql('min(v)', 4)} AS min, {rounded_sql('quantile_cont(v, 0.25)', 4)} AS p25, "
+    f"{rounded_sql('quantile_cont(v, 0.5)', 4)} AS p50, "
+    f"{rounded_sql('quantile_cont(v, 0.75)', 4)} AS p75, {rounded_sql('max(v)', 4)} AS max "
+    f"FROM {moments_source(chr(34) + c + chr(34), '(' + _scale_sql(s) + ')', 'split')} GROUP BY g"
     for s in ("minmax", "standard") for c in FEATURES)
 

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.config import FEATURES
 from prepkit.operators import profile
-from prepkit.plans.sqltext import clean_sql, finite_sql, missing_sql, nan_sql, rounded_sql
+from prepkit.plans.sqltext import (
+    clean_sql,
+    finite_sql,
+    mean_sql,
+    missing_sql,
+    moments_source,
+    nan_sql,
+    rounded_sql,
+    std_sql,
+)
 from prepkit.plans.tables import TRACK_COLUMN_TYPES, tracks
 
 _NUM = [c for c, t in TRACK_COLUMN_TYPES.items() if t in ("bigint", "double")]
@@ -103,15 +112,18 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.describe_numeric(tracks(spark, tables_dir))
 
 
-def _describe_sql(c: str, d: int, source: str = "track_records", group: str = "") -> str:
-    v = clean_sql(c)
-    return (f"SELECT {group}'{c}' AS \"column\", count({v}) AS count, "
-            f"{rounded_sql(f'avg({v})', d)} AS mean, {rounded_sql(f'stddev_samp({v})', d)} AS std, "
-            f"{rounded_sql(f'min({v})', d)} AS min, "
-            f"{rounded_sql(f'quantile_cont({v}, 0.25)', d)} AS p25, "
-            f"{rounded_sql(f'quantile_cont({v}, 0.5)', d)} AS p50, "
-            f"{rounded_sql(f'quantile_cont({v}, 0.75)', d)} AS p75, "
-            f"{rounded_sql(f'max({v})', d)} AS max FROM {source}")
+def _stats_sql(d: int) -> str:
+    """Statistics over a ``moments_source`` table, rounded at ``d`` decimals."""
+    return (f"count(v) AS count, {rounded_sql(mean_sql(), d)} AS mean, "
+            f"{rounded_sql(std_sql(), d)} AS std, {rounded_sql('min(v)', d)} AS min, "
+            f"{rounded_sql('quantile_cont(v, 0.25)', d)} AS p25, "
+            f"{rounded_sql('quantile_cont(v, 0.5)', d)} AS p50, "
+            f"{rounded_sql('quantile_cont(v, 0.75)', d)} AS p75, "
+            f"{rounded_sql('max(v)', d)} AS max")
+
+
+def _describe_sql(c: str, d: int) -> str:
+    return f"SELECT '{c}' AS \"column\", {_stats_sql(d)} FROM {moments_source(clean_sql(c))}"
 
 
 DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(_describe_sql(c, 2) for c in _NUM)
@@ -228,13 +240,10 @@ def _profile_sql(c: str, t: str) -> str:
         return (head + "CAST(NULL AS BIGINT) AS count, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, "
                 "NULL::DOUBLE AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, "
                 "NULL::DOUBLE AS p75, NULL::DOUBLE AS max FROM track_records")
-    v = clean_sql(c)
-    return (head + f"count({v}) AS count, {rounded_sql(f'avg({v})', 2)} AS mean, "
-            f"{rounded_sql(f'stddev_samp({v})', 2)} AS std, {rounded_sql(f'min({v})', 2)} AS min, "
-            f"{rounded_sql(f'quantile_cont({v}, 0.25)', 2)} AS p25, "
-            f"{rounded_sql(f'quantile_cont({v}, 0.5)', 2)} AS p50, "
-            f"{rounded_sql(f'quantile_cont({v}, 0.75)', 2)} AS p75, {rounded_sql(f'max({v})', 2)} AS max "
-            "FROM track_records")
+    return (f"SELECT '{c}' AS \"column\", '{t}' AS dtype, missing, pct, s.* FROM "
+            f"(SELECT count(*) FILTER (WHERE {m}) AS missing, "
+            f"{rounded_sql(f'100e0 * count(*) FILTER (WHERE {m}) / nullif(count(*), 0)', 2)} AS pct "
+            f"FROM track_records), (SELECT {_stats_sql(2)} FROM {moments_source(clean_sql(c))}) s")
 
 
 MISSING_AND_NUMERIC_PROFILE_SQL = " UNION ALL ".join(

@@ -34,3 +34,20 @@ def rounded_sql(expr: str, d: int) -> str:
 
 def quantiles_sql(expr: str, probs=(0.25, 0.5, 0.75)) -> list[str]:
     return [f"quantile_cont({expr}, {p})" for p in probs]
+
+
+def moments_source(value_sql: str, table: str = "track_records", group_sql: str | None = None) -> str:
+    """A derived table ``(g, v, m)``: each value with the minimum of its group, so means
+    and deviations are taken over ``v - m`` and stay exact for large, narrow values."""
+    g = f"{group_sql} AS g, " if group_sql else ""
+    part = "PARTITION BY g" if group_sql else ""
+    return (f"(SELECT *, min(v) OVER ({part}) AS m FROM "
+            f"(SELECT {g}{value_sql} AS v FROM {table}))")
+
+
+def mean_sql() -> str:
+    return "(any_value(m) + avg(v - m))"
+
+
+def std_sql(kind: str = "samp") -> str:
+    return f"stddev_{kind}(v - m)"
