@@ -301,7 +301,9 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], digits: int = 2) ->
                                  F.regr_syy("y", "x").alias("syy")))
     sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
     r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    r = round_half_even(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), digits)
+    # greatest/least skip nulls, so the clamp must not see an undefined coefficient.
+    r = F.when(r.isNotNull(), round_half_even(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)),
+                                              digits))
     rows = [(p, names[i], names[j]) for p, (i, j) in enumerate(pairs)]
     rows += [(p, names[j], names[i]) for p, (i, j) in enumerate(pairs) if i != j]
     grid = spark.createDataFrame(rows, "p int, col_a string, col_b string")

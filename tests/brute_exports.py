@@ -1,4 +1,4 @@
-"""Brute-force reference for the export-line jobs, with Python's csv module."""
+"""Brute-force reference for the export-line jobs, built on Python's csv module."""
 import csv, math, re, sys, collections
 import pyarrow.parquet as pq
 
@@ -52,3 +52,31 @@ def good_lines(files):
             if no == 1 or line == "": continue
             f = split(line)
             yield e, no, line, f, len(f) == n
+
+
+def inferred(files):
+    out = {}
+    for e, ls in files.items():
+        if 1 not in ls:
+            continue
+        names = [h[3] for h in headers({e: ls})]
+        cols = [[] for _ in names]
+        for _, no, line, f, ok in good_lines({e: ls}):
+            if not ok:
+                continue
+            for i, v in enumerate(f):
+                if v != "" and v not in TOKENS:
+                    cols[i].append(v.strip())
+        for name, vals in zip(names, cols):
+            if not vals:
+                kind = "double"
+            elif all(INT.match(v) for v in vals):
+                kind = "bigint"
+            elif all(DEC.match(v) or INF.match(v) for v in vals):
+                kind = "double"
+            elif all(v in ("True", "False") for v in vals):
+                kind = "boolean"
+            else:
+                kind = "string"
+            out[(e, name)] = kind
+    return out
