@@ -290,10 +290,15 @@ def chart_manifest(df: DataFrame, names: Sequence[str], flag: str = "explicit",
     return [(i + 1, c, k) for i, (c, k) in enumerate(out)]
 
 
-def write_chart_data(series: DataFrame, chart_dir: str) -> None:
-    """Writes one data set per chart under ``chart_dir/chart_id=<id>``, replacing the
-    previous run's data sets."""
-    series.write.mode("overwrite").partitionBy("chart_id").parquet(chart_dir)
+def write_chart_data(series: DataFrame, chart_root: str) -> str:
+    """Writes one data set per chart, ``<version>/charts/chart_id=<id>``, as a new version
+    of ``chart_root`` that replaces the previous run's data sets for readers; returns the
+    chart folder."""
+    from prepkit.sources import versioned
+
+    target = versioned.publish(series.sparkSession, chart_root, {"charts": series},
+                               partition_by={"charts": ["chart_id"]})
+    return f"{target}/charts"
 
 
 __all__ = [

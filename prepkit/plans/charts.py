@@ -178,9 +178,7 @@ def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every chart series as one long table, also written one data set per chart."""
     df = tracks(spark, tables_dir)
-    series = eda_series(df)
-    chart_dir = f"{output_dir(spark, 'eda_report', tables_dir)}/charts"
-    dist.write_chart_data(series, chart_dir)
+    chart_dir = dist.write_chart_data(eda_series(df), output_dir(spark, "eda_report", tables_dir))
     return spark.read.parquet(chart_dir)
 
 
@@ -190,6 +188,5 @@ def chart_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = tracks(spark, tables_dir)
     stats = dist.finite_stats(df, FEATURES)
     rows = dist.chart_manifest(df, FEATURES, stats=stats)
-    chart_dir = f"{output_dir(spark, 'chart_manifest', tables_dir)}/charts"
-    dist.write_chart_data(eda_series(df), chart_dir)
+    dist.write_chart_data(eda_series(df), output_dir(spark, "chart_manifest", tables_dir))
     return spark.createDataFrame(rows, "position int, chart_id string, kind string")

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.plans.tables import EXPORTS_TABLE, LINES_TABLE, output_dir, read_table, tracks
-from prepkit.sources import export_files
+from prepkit.sources import export_files, versioned
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def export_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts against the declared row count. Malformed lines are written to a quarantine
     table with their export, line number and text."""
     lines = _lines(spark, tables_dir)
-    out = output_dir(spark, "export_validation", tables_dir)
-    export_files.quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    versioned.publish(spark, output_dir(spark, "export_validation", tables_dir),
+                      {"quarantine": export_files.quarantine(lines)})
     return export_files.validation(_exports(spark, tables_dir), tracks(spark, tables_dir), lines)
 
 
@@ -48,9 +48,10 @@ def ingest_track_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     malformed lines quarantined and listed exports without any data reported."""
     lines = _lines(spark, tables_dir)
     exports = _exports(spark, tables_dir)
-    out = output_dir(spark, "ingest_track_exports", tables_dir)
-    export_files.ingest(lines, exports).write.mode("overwrite").parquet(f"{out}/tracks")
-    export_files.quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     status = export_files.validation(exports, tracks(spark, tables_dir), lines)
-    status.filter("status = 'lost'").write.mode("overwrite").parquet(f"{out}/lost_exports")
-    return spark.read.parquet(f"{out}/tracks")
+    target = versioned.publish(spark, output_dir(spark, "ingest_track_exports", tables_dir), {
+        "tracks": export_files.ingest(lines, exports),
+        "quarantine": export_files.quarantine(lines),
+        "lost_exports": status.filter("status = 'lost'"),
+    })
+    return spark.read.parquet(f"{target}/tracks")

@@ -31,21 +31,21 @@ def stream_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running null counts per column over arriving rows."""
     out = output_dir(spark, "stream_missing_counts", tables_dir)
     st.missing_counts_stream(_stream(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return st.read_result(spark, f"{out}/result")
 
 
 def stream_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running genre counts over arriving rows, each delivered row counted once."""
     out = output_dir(spark, "stream_genre_counts", tables_dir)
     st.category_counts_stream(_stream(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return st.read_result(spark, f"{out}/result")
 
 
 def stream_daily_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export day: on-time rows, late rows and mean popularity of on-time rows."""
     out = output_dir(spark, "stream_daily_export_counts", tables_dir)
     st.daily_counts_stream(_stream(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return st.read_result(spark, f"{out}/result")
 
 
 STREAM_INGEST_TRACK_RECORDS_SQL = "SELECT DISTINCT ON (export_id, row_no) * FROM track_records"

@@ -22,29 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.sources import versioned
+
 KEY = ("track_id", "track_genre")
 ROW_KEY = ("export_id", "row_no")
 VERSION = ("exported_at", "export_id", "row_no")
 PAYLOAD = ("popularity", "duration_ms", "explicit")
-_COMMIT = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _COMMIT)):
-            out.append(int(name[2:]))
-    return sorted(out)
 
 
 def _candidates(updates: DataFrame) -> DataFrame:
@@ -55,20 +38,16 @@ def _candidates(updates: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}/state")
+    return versioned.read_part(spark, table_dir, "state")
 
 
-def merge_exports(spark: SparkSession, updates: DataFrame, table_dir: str) -> int:
-    """Merges the rows of ``updates`` into the table; returns the committed version."""
-    versions = committed_versions(spark, table_dir)
+def merge_exports(spark: SparkSession, updates: DataFrame, table_dir: str) -> str:
+    """Merges the rows of ``updates`` into the table; returns the committed version folder."""
+    last = versioned.latest(spark, table_dir)
     new = updates
     state = None
     ledger = None
-    if versions:
-        last = f"{table_dir}/v={versions[-1]}"
+    if last:
         state = spark.read.parquet(f"{last}/state")
         ledger = spark.read.parquet(f"{last}/ledger")
         new = updates.join(ledger, "export_id", "left_anti")
@@ -78,13 +57,7 @@ def merge_exports(spark: SparkSession, updates: DataFrame, table_dir: str) -> in
         cand = (state.unionByName(cand).groupBy(*KEY)
                 .agg(F.max("latest").alias("latest"), F.sum("n_versions").alias("n_versions")))
         applied = ledger.unionByName(applied).distinct()
-    version = (versions[-1] + 1) if versions else 0
-    target = f"{table_dir}/v={version}"
-    cand.write.mode("overwrite").parquet(f"{target}/state")
-    applied.write.mode("overwrite").parquet(f"{target}/ledger")
-    fs, _, jvm = _fs(spark, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(target, _COMMIT), True).close()
-    return version
+    return versioned.publish(spark, table_dir, {"state": cand, "ledger": applied})
 
 
 def current_table(state: DataFrame) -> DataFrame:

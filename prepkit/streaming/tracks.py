@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prepkit.functions.exprs import col, is_missing, long_table
+from prepkit.sources import versioned
 
 ROW_KEY = ("export_id", "row_no")
 
@@ -65,15 +66,22 @@ def ingest_stream(stream: DataFrame, target_dir: str, checkpoint_dir: str,
     return _run(w, trigger_once)
 
 
-def _overwrite_result(result_dir: str):
+def _publish_result(result_dir: str):
+    """Each batch's full result becomes version ``batch_id`` of the result table; a
+    replayed batch rewrites its own version, so readers never see a half result."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        versioned.publish(batch.sparkSession, result_dir, {"result": batch}, version=batch_id)
     return write
 
 
+def read_result(spark: SparkSession, result_dir: str) -> DataFrame | None:
+    """The newest committed result of a running-count stream."""
+    return versioned.read_part(spark, result_dir, "result")
+
+
 def _complete(agg: DataFrame, result_dir: str, checkpoint_dir: str,
               trigger_once: bool) -> StreamingQuery:
-    w = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_result(result_dir))
+    w = (agg.writeStream.outputMode("complete").foreachBatch(_publish_result(result_dir))
          .option("checkpointLocation", checkpoint_dir))
     return _run(w, trigger_once)
 

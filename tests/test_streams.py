@@ -55,7 +55,7 @@ def test_running_counts_survive_restart(spark, sf0001, scratch_dir):
     for f in files:
         os.link(f, os.path.join(src, os.path.basename(f)))
         st.category_counts_stream(st.read_stream(spark, src, "*.parquet"), result, cp)
-    got = dict(spark.read.parquet(result).collect())
+    got = dict(st.read_result(spark, result).collect())
     raw = pq.read_table(os.path.join(sf0001, "track_records.parquet")).to_pandas()
     want = raw.drop_duplicates(["export_id", "row_no"])["track_genre"].fillna("Unknown").value_counts()
     assert got == want.to_dict()
