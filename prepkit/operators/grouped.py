@@ -105,3 +105,32 @@ def profile_by_source(df: DataFrame, source: str = "export_id", row_key: str = "
                  F.count_if(F.col("_m") > 0).alias("rows_with_missing"),
                  F.count_if(F.col("_late")).alias("n_late"),
                  F.count_distinct("_key").alias("n_tracks")))
+
+
+def quality_by_feed(exports: DataFrame, status: DataFrame, per_export: DataFrame,
+                    feed: str = "source", n_file_columns: int = 21) -> DataFrame:
+    """Per feed: exports by status, data rows, missing-cell and late-row shares of the
+    typed rows, and exports whose declared row count is wrong or missing.
+
+    ``status`` is the per-export validation (one row per listed export) and
+    ``per_export`` the per-export profile of typed rows; both join the export list by
+    ``export_id`` and reduce per feed with partial aggregation.
+    """
+    e = exports.select("export_id", col(feed).alias(feed))
+    j = (e.join(status.select("export_id", "status", "data_rows", "malformed_lines",
+                              "declared_rows", "declared_match"), "export_id", "left")
+         .join(per_export.select("export_id", "n_rows", "missing_cells", "n_late"),
+               "export_id", "left"))
+    return j.groupBy(feed).agg(
+        F.count(F.lit(1)).alias("n_exports"),
+        F.count_if(F.col("status") == "loaded").alias("n_loaded"),
+        F.count_if(F.col("status") == "raw").alias("n_raw"),
+        F.count_if(F.col("status") == "lost").alias("n_lost"),
+        F.sum("data_rows").cast("bigint").alias("data_rows"),
+        F.coalesce(F.sum("missing_cells"), F.lit(0)).cast("bigint").alias("missing_cells"),
+        F.try_divide(F.sum("missing_cells").cast("double"),
+                     F.sum("n_rows") * F.lit(n_file_columns)).alias("missing_share"),
+        F.coalesce(F.sum("n_late"), F.lit(0)).cast("bigint").alias("late_rows"),
+        F.try_divide(F.sum("n_late").cast("double"), F.sum("n_rows")).alias("late_share"),
+        F.count_if(F.col("declared_match") == F.lit(False)).alias("n_declared_wrong"),
+        F.count_if(F.col("declared_rows").isNull()).alias("n_declared_missing"))
