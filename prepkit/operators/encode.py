@@ -47,10 +47,11 @@ def one_hot_encode(df: DataFrame, name: str, keep: Sequence[str], split_col: str
 
 
 def add_one_hot(df: DataFrame, name: str, split_col: str = "split",
-                missing_label: str = "Missing") -> DataFrame:
-    """Adds ``hot_feature, n_hot, n_features`` (see :func:`one_hot_encode`)."""
+                missing_label: str = "Missing", size: int | None = None) -> DataFrame:
+    """Adds ``hot_feature, n_hot, n_features`` (see :func:`one_hot_encode`); ``size``,
+    the train vocabulary size, is counted when not given."""
     vocab = vocabulary(df, name, split_col, missing_label)
-    size = vocab.count()
+    size = vocab.count() if size is None else size
     marked = vocab.select(F.col("category").alias("_oh_cat"), F.lit(True).alias("_seen"))
     cat = category(name, missing_label)
     joined = df.join(marked, cat == F.col("_oh_cat"), "left")
@@ -135,11 +136,22 @@ def target_encode(df: DataFrame, name: str, targets: Sequence[str], keep: Sequen
         *[col(k) for k in keep], *[f"{name}_target_{t}" for t in targets])
 
 
+def train_figures(df: DataFrame, name: str, targets: Sequence[str], split_col: str = "split",
+                  missing_label: str = "Missing") -> dict:
+    """One aggregation over train rows: the vocabulary size and each target's mean."""
+    train = _train(df, split_col)
+    row = train.agg(F.count_distinct(category(name, missing_label)).alias("_size"),
+                    *[F.avg(_target_value(t)).alias(t) for t in targets]).collect()[0]
+    return {"size": row["_size"], "overall": {t: row[t] for t in targets}}
+
+
 def add_target(df: DataFrame, name: str, targets: Sequence[str],
-               split_col: str = "split") -> DataFrame:
-    """Adds ``<name>_target_<t>`` per target (see :func:`target_encode`)."""
+               split_col: str = "split", overall: dict | None = None) -> DataFrame:
+    """Adds ``<name>_target_<t>`` per target (see :func:`target_encode`); ``overall``
+    holds the train-wide target means, computed when not given."""
     train = _train(df, split_col)
-    overall = train.agg(*[F.avg(_target_value(t)).alias(t) for t in targets]).collect()[0]
+    if overall is None:
+        overall = train.agg(*[F.avg(_target_value(t)).alias(t) for t in targets]).collect()[0]
     cat = col(name).cast("string")
     g = (train.filter(col(name).isNotNull())
          .groupBy(cat.alias("_fit_cat"))

@@ -154,7 +154,7 @@ def missing_value_analysis(df: DataFrame, names: Sequence[str], threshold_pct: f
     fills = df.sparkSession.createDataFrame(
         [(n, means.get(n), medians.get(n)) for n in names],
         "column string, mean_fill double, median_fill double")
-    return (miss.join(fills, "column", "left").orderBy("position")
+    return (miss.join(fills, "column", "left").coalesce(1).sortWithinPartitions("position")
             .select("column", "missing", "pct",
                     (F.col("pct") > F.lit(float(threshold_pct))).alias("drop"),
                     "mean_fill", "median_fill"))

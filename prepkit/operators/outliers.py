@@ -40,7 +40,8 @@ def iqr_bounds(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame
     """``column, q1, q3, iqr, lower, upper`` (unrounded); an all-null column gives nulls."""
     names = present(df, names)
     fences = fences_from_counts(value_counts_long(df, names), k=k)
-    return (_column_list(df, names).join(fences, "column", "left").orderBy("_i")
+    return (_column_list(df, names).join(fences, "column", "left")
+            .coalesce(1).sortWithinPartitions("_i")
             .select("column", "q1", "q3", "iqr", "lower", "upper"))
 
 
@@ -63,7 +64,8 @@ def iqr_outlier_counts(df: DataFrame, names: Sequence[str], k: float = 1.5) -> D
     counts = value_counts_long(df, names)
     fences = F.broadcast(fences_from_counts(counts, k=k))
     out = outlier_counts_from_counts(counts, fences)
-    return (_column_list(df, names).join(out, "column", "left").orderBy("_i")
+    return (_column_list(df, names).join(out, "column", "left")
+            .coalesce(1).sortWithinPartitions("_i")
             .select("column", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers")))
 
 

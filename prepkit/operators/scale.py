@@ -61,6 +61,32 @@ def fit(prepared: DataFrame, names: Sequence[str], scaler: str,
     return out
 
 
+def fit_all(prepared: DataFrame, names: Sequence[str], scalers: Sequence[str] = SCALERS,
+            split_col: str = "split") -> dict[str, dict[str, tuple[float, float]]]:
+    """``{scaler: {column: (offset, divisor)}}`` for several scalers from one aggregation."""
+    train = prepared.filter(F.col(split_col) == "train")
+    aggs = []
+    for i, n in enumerate(names):
+        c = col(n)
+        aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), F.avg(c).alias(f"mu{i}"),
+                 F.stddev_pop(c).alias(f"sd{i}")]
+    row = train.agg(*aggs).collect()[0] if aggs else {}
+    out: dict[str, dict[str, tuple[float, float]]] = {}
+    for s in scalers:
+        params = {}
+        for i, n in enumerate(names):
+            if s == "minmax":
+                lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+                params[n] = (0.0, 1.0) if lo is None else (lo, 1.0 if hi == lo else hi - lo)
+            elif s == "standard":
+                mu, sd = row[f"mu{i}"], row[f"sd{i}"]
+                params[n] = (mu if mu is not None else 0.0, 1.0 if sd is None or sd == 0.0 else sd)
+            else:
+                raise ValueError(f"unknown scaler {s!r}; expected one of {SCALERS}")
+        out[s] = params
+    return out
+
+
 def transform(prepared: DataFrame, params: dict[str, tuple[float, float]],
               keep: Sequence[str], digits: int = 4) -> DataFrame:
     """``keep...`` and ``(x - offset) / divisor`` rounded half to even per column."""
@@ -79,6 +105,17 @@ def scale(split_df: DataFrame, names: Sequence[str], scaler: str,
     return transform(prepared, fit(prepared, names, scaler, split_col), keep, digits)
 
 
+def scale_all(split_df: DataFrame, names: Sequence[str], scalers: Sequence[str] = SCALERS,
+              keep: Sequence[str] = ("export_id", "row_no", "split"), split_col: str = "split",
+              digits: int = 4) -> dict[str, DataFrame]:
+    """Every scaler's output table, fitted together in one pass over the train rows."""
+    names = present(split_df, names)
+    keep = list(dict.fromkeys([*keep, split_col]))
+    prepared = prepare(split_df, names, keep)
+    params = fit_all(prepared, names, scalers, split_col)
+    return {s: transform(prepared, params[s], keep, digits) for s in scalers}
+
+
 def scaled_stats(scaled: dict[str, DataFrame], names: Sequence[str], split_col: str = "split",
                  digits: int = 4) -> DataFrame:
     """``scaler, split, column, count, mean, std, min, p25, p50, p75, max`` per scaler."""

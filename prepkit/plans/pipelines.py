@@ -18,35 +18,47 @@ from prepkit.operators import encode, missing, outliers, profile, scale, split
 from prepkit.plans.tables import tracks
 
 
-def preprocessing_pipeline(df: DataFrame, cfg: TrackConfig = TrackConfig()) -> dict[str, DataFrame]:
-    """All tables of a preparation run; ``prepared`` holds one row per input row."""
-    key = list(cfg.key)
-    feats = present(df, cfg.features)
-    cat = cfg.category
-    out: dict[str, DataFrame] = {"shape": profile.table_shape(df)}
-    out["outliers"] = outliers.iqr_outlier_counts(df, cfg.outlier_columns, cfg.iqr_k)
-    out["outlier_summary"] = outliers.iqr_outlier_summary(df, cfg.outlier_columns, cfg.iqr_k)
-    out["clip_report"] = outliers.iqr_clip_report(df, cfg.clip_column, cfg.iqr_k)
+def _split_rows(df: DataFrame, cfg: TrackConfig) -> DataFrame:
     lo, hi = outliers.collect_fences(df, [cfg.clip_column], cfg.iqr_k)[cfg.clip_column]
     clipped = df.withColumn(cfg.clip_column,
                             outliers.clip_expr(as_double(df, cfg.clip_column), lo, hi))
-    rows = split.train_test_split(clipped, key, cfg.test_size, cfg.seed)
-    out["split_summary"] = split.split_summary(df, cfg.test_size)
-    out["target_mapping"] = encode.target_mapping(rows, cat, cfg.targets)
-    out["embedding_vocab"] = encode.embedding_vocab(rows, cat, output_dim=cfg.embedding_dim)
+    return split.train_test_split(clipped, list(cfg.key), cfg.test_size, cfg.seed)
+
+
+def prepared_rows(rows: DataFrame, cfg: TrackConfig = TrackConfig()) -> DataFrame:
+    """One row per split row with every encoding and both scalings added in one pass.
 
-    zero = scale.prepare(rows, feats, ["split"])
-    params = {s: scale.fit(zero, feats, s) for s in scale.SCALERS}
-    enc = encode.add_one_hot(rows, cat, missing_label=cfg.missing_label)
+    The train-side figures come from two aggregations: one for the vocabulary size and
+    target means, one for both scalers' fits.
+    """
+    feats = present(rows, cfg.features)
+    cat = cfg.category
+    figures = encode.train_figures(rows, cat, cfg.targets, missing_label=cfg.missing_label)
+    params = scale.fit_all(scale.prepare(rows, feats, ["split"]), feats)
+    enc = encode.add_one_hot(rows, cat, missing_label=cfg.missing_label, size=figures["size"])
     enc = encode.add_ordinal(enc, cat, missing_label=cfg.missing_label)
-    enc = encode.add_target(enc, cat, cfg.targets)
+    enc = encode.add_target(enc, cat, cfg.targets, overall=figures["overall"])
     enc = encode.add_embedding_id(enc, cat, missing_label=cfg.missing_label)
     for s in scale.SCALERS:
         enc = scale.add_scaled(enc, params[s], f"{s}_")
     encoded = ["hot_feature", "n_hot", f"{cat}_ordinal",
                *[f"{cat}_target_{t}" for t in cfg.targets], f"{cat}_embedding_id"]
     scaled = [f"{s}_{f}" for s in scale.SCALERS for f in feats]
-    out["prepared"] = enc.select(*[col(k) for k in key], "split", *encoded, *scaled)
+    return enc.select(*[col(k) for k in cfg.key], "split", *encoded, *scaled)
+
+
+def preprocessing_pipeline(df: DataFrame, cfg: TrackConfig = TrackConfig()) -> dict[str, DataFrame]:
+    """All tables of a preparation run; ``prepared`` holds one row per input row."""
+    feats = present(df, cfg.features)
+    out: dict[str, DataFrame] = {"shape": profile.table_shape(df)}
+    out["outliers"] = outliers.iqr_outlier_counts(df, cfg.outlier_columns, cfg.iqr_k)
+    out["outlier_summary"] = outliers.iqr_outlier_summary(df, cfg.outlier_columns, cfg.iqr_k)
+    out["clip_report"] = outliers.iqr_clip_report(df, cfg.clip_column, cfg.iqr_k)
+    rows = _split_rows(df, cfg)
+    out["split_summary"] = split.split_summary(df, cfg.test_size)
+    out["target_mapping"] = encode.target_mapping(rows, cfg.category, cfg.targets)
+    out["embedding_vocab"] = encode.embedding_vocab(rows, cfg.category, output_dim=cfg.embedding_dim)
+    out["prepared"] = prepared_rows(rows, cfg)
     per_scaler = {s: out["prepared"].select("split", *[F.col(f"{s}_{f}").alias(f) for f in feats])
                   for s in scale.SCALERS}
     out["scaled_stats"] = scale.scaled_stats(per_scaler, feats)
@@ -56,4 +68,5 @@ def preprocessing_pipeline(df: DataFrame, cfg: TrackConfig = TrackConfig()) -> d
 
 def preprocess_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared track rows: split, encodings and both scalings of every row."""
-    return preprocessing_pipeline(tracks(spark, tables_dir))["prepared"]
+    cfg = TrackConfig()
+    return prepared_rows(_split_rows(tracks(spark, tables_dir), cfg), cfg)
