@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, finite, present
-from prepkit.operators.stats import exact_quantiles, value_counts_long
+from prepkit.operators.stats import value_counts_long, with_quantiles
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -194,6 +194,20 @@ def binned_kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bin
     return _density(weighted, rows, points)
 
 
+def _box_rows(counts: DataFrame, k: float) -> DataFrame:
+    """Value-count rows with their column's quartiles, whiskers and a flier flag, all as
+    window columns over one partitioning by column."""
+    part = Window.partitionBy("column")
+    r = with_quantiles(counts, (0.25, 0.5, 0.75))
+    iqr = F.col("_q2") - F.col("_q0")
+    v = F.col("value")
+    hi = F.max(F.when(v <= F.col("_q2") + F.lit(k) * iqr, v)).over(part)
+    lo = F.min(F.when(v >= F.col("_q0") - F.lit(k) * iqr, v)).over(part)
+    r = (r.withColumn("whisker_hi", F.greatest(F.col("_q2"), hi))
+         .withColumn("whisker_lo", F.least(F.col("_q0"), lo)))
+    return r.withColumn("_flier", (v > F.col("whisker_hi")) | (v < F.col("whisker_lo")))
+
+
 def boxplot_stats(df: DataFrame, names: Sequence[str], k: float = 1.5,
                   counts: DataFrame | None = None) -> DataFrame:
     """``column, q1, median, q3, whisker_lo, whisker_hi, n_fliers`` over finite values.
@@ -203,37 +217,19 @@ def boxplot_stats(df: DataFrame, names: Sequence[str], k: float = 1.5,
     """
     names = present(df, names)
     counts = counts if counts is not None else value_counts_long(df, names, finite_only=True)
-    q = exact_quantiles(counts, (0.25, 0.5, 0.75)).withColumnRenamed("q", "_q")
-    q = q.select("column", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_lower", F.col("q1") - F.lit(k) * iqr).withColumn(
-        "_upper", F.col("q3") + F.lit(k) * iqr)
-    # One row per column: the quartile table is broadcast.
-    j = counts.join(F.broadcast(q), "column")
-    v = F.col("value")
-    agg = j.groupBy("column", "q1", "median", "q3").agg(
-        F.max(F.when(v <= F.col("_upper"), v)).alias("_hi"),
-        F.min(F.when(v >= F.col("_lower"), v)).alias("_lo"))
-    agg = agg.withColumn("whisker_hi", F.greatest(F.col("q3"), F.col("_hi"))).withColumn(
-        "whisker_lo", F.least(F.col("q1"), F.col("_lo")))
-    fl = counts.join(F.broadcast(agg.select("column", "whisker_lo", "whisker_hi")), "column")
-    n_fl = fl.groupBy("column").agg(F.coalesce(F.sum(F.when(
-        (v > F.col("whisker_hi")) | (v < F.col("whisker_lo")), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("n_fliers"))
-    return agg.join(n_fl, "column").select("column", "q1", "median", "q3", "whisker_lo",
-                                           "whisker_hi", "n_fliers")
+    return _box_rows(counts, k).groupBy("column").agg(
+        F.max("_q0").alias("q1"), F.max("_q1").alias("median"), F.max("_q2").alias("q3"),
+        F.max("whisker_lo").alias("whisker_lo"), F.max("whisker_hi").alias("whisker_hi"),
+        F.coalesce(F.sum(F.when(F.col("_flier"), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("n_fliers"))
 
 
 def boxplot_fliers(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame:
     """``column, value, n``: each distinct finite value beyond the whiskers."""
     names = present(df, names)
     counts = value_counts_long(df, names, finite_only=True)
-    box = boxplot_stats(df, names, k, counts)
-    j = counts.join(F.broadcast(box.select("column", "whisker_lo", "whisker_hi")), "column")
-    v = F.col("value")
-    return j.filter((v > F.col("whisker_hi")) | (v < F.col("whisker_lo"))).select(
-        "column", "value", F.col("n").cast("bigint").alias("n"))
+    return (_box_rows(counts, k).filter(F.col("_flier"))
+            .select("column", "value", F.col("n").cast("bigint").alias("n")))
 
 
 def scatter_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import col, is_missing, round_half_even
-from prepkit.operators.outliers import fences_from_counts, outlier_counts_from_counts
+from prepkit.operators.outliers import outlier_counts_from_counts
 from prepkit.operators.stats import describe_long, value_counts_long
 
 
@@ -43,17 +43,14 @@ def outliers_by_group(df: DataFrame, name: str, features: Sequence[str], k: floa
                       alias: str = "genre", unknown: str = "Unknown") -> DataFrame:
     """``genre, column, n_values, n_outliers`` with fences fitted within each group.
 
-    Works on the ``(genre, column, value, n)`` table; the per-group fence table joins it
-    back (broadcast by adaptive execution when small, a shuffle join otherwise).
+    Works on the ``(genre, column, value, n)`` table partitioned by ``(genre, column)``:
+    fences and flags are window columns, so no fence table is joined back.
     """
     g = with_group(df, name, alias, unknown)
-    counts = value_counts_long(g, features, group=(alias,))
-    fences = fences_from_counts(counts, group=(alias,), k=k)
-    out = outlier_counts_from_counts(counts, fences, group=(alias,))
+    out = outlier_counts_from_counts(value_counts_long(g, features, group=(alias,)), (alias,), k)
     groups = g.select(alias).distinct().select(
         alias, F.explode(F.array(*[F.lit(f) for f in features])).alias("column"))
-    return (groups.join(fences.select(alias, "column", "n_values"), [alias, "column"], "left")
-            .join(out, [alias, "column"], "left")
+    return (groups.join(out, [alias, "column"], "left")
             .select(alias, "column", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"),
                     F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers")))
 

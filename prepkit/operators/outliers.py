@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, col, present, round_half_even
-from prepkit.operators.stats import exact_quantiles, value_counts_long
+from prepkit.operators.stats import exact_quantiles, value_counts_long, with_quantiles
 
 
 def _column_list(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -45,25 +45,24 @@ def iqr_bounds(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame
             .select("column", "q1", "q3", "iqr", "lower", "upper"))
 
 
-def outlier_counts_from_counts(counts: DataFrame, fences: DataFrame,
-                               group: Sequence[str] = ()) -> DataFrame:
-    """``group..., column, n_outliers``: value counts strictly outside their fences."""
-    keys = [*group, "column"]
-    joined = counts.join(fences.select(*keys, "lower", "upper"), keys)
-    outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    return joined.groupBy(*[col(g) for g in keys]).agg(
+def outlier_counts_from_counts(counts: DataFrame, group: Sequence[str] = (),
+                               k: float = 1.5) -> DataFrame:
+    """``group..., column, n_values, n_outliers``: value counts strictly outside the fences
+    of their own ``(group, column)``, all in one window pass over the counts."""
+    keys = [*[col(g) for g in group], F.col("column")]
+    r = with_quantiles(counts, (0.25, 0.75), group)
+    iqr = F.col("_q1") - F.col("_q0")
+    lower, upper = F.col("_q0") - F.lit(k) * iqr, F.col("_q1") + F.lit(k) * iqr
+    outside = (F.col("value") < lower) | (F.col("value") > upper)
+    return r.groupBy(*keys).agg(
+        F.max("_total").cast("bigint").alias("n_values"),
         F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("bigint").alias("n_outliers"))
 
 
 def iqr_outlier_counts(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame:
-    """``column, n_outliers`` per column; null and NaN never count, an all-null column gives 0.
-
-    The fence table has one row per column, so it is broadcast.
-    """
+    """``column, n_outliers`` per column; null and NaN never count, an all-null column gives 0."""
     names = present(df, names)
-    counts = value_counts_long(df, names)
-    fences = F.broadcast(fences_from_counts(counts, k=k))
-    out = outlier_counts_from_counts(counts, fences)
+    out = outlier_counts_from_counts(value_counts_long(df, names), k=k)
     return (_column_list(df, names).join(out, "column", "left")
             .coalesce(1).sortWithinPartitions("_i")
             .select("column", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers")))

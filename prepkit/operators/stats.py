@@ -62,43 +62,46 @@ def fused_multiply_add(a: Column, b: Column, c: Column) -> Column:
     return F.when(ok, fused).otherwise(p + c)
 
 
-def _ranked(counts: DataFrame, keys: list) -> DataFrame:
-    """Per ``(group, column)`` window columns over the value-count rows: the rank range
-    of each value (``_cum - n .. _cum - 1``), the total, and shifted moments."""
+def with_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = (),
+                   moments: bool = False) -> DataFrame:
+    """The value-count rows with per-``(group, column)`` window columns added:
+    ``_total`` (present values), ``_q0 .. _q<k>`` (exact quantiles at ``probs``) and, with
+    ``moments``, ``_mean`` and ``_m2`` (sum of squared deviations).
+
+    Everything is computed over one partitioning by ``(group, column)``, sorted by value,
+    so later per-value steps (fences, whiskers, outlier flags) need no join or shuffle.
+    """
+    keys = [*[col(g) for g in group], F.col("column")]
     part = Window.partitionBy(*keys)
     upto = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     present_n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
-    ranked = (counts.withColumn("_n", present_n)
-              .withColumn("_cum", F.sum("_n").over(upto))
-              .withColumn("_total", F.sum("_n").over(part))
-              .withColumn("_min", F.min("value").over(part)))
-    # Sums of value - min keep the moments exact for large values with a small spread.
-    shifted = F.col("_n") * (F.col("value") - F.col("_min"))
-    ranked = ranked.withColumn("_mean", F.col("_min") + F.try_divide(
-        F.sum(F.when(F.col("_n") > 0, shifted)).over(part), F.col("_total")))
-    dev = F.col("value") - F.col("_mean")
-    return ranked.withColumn("_m2", F.sum(F.when(F.col("_n") > 0, F.col("_n") * dev * dev)).over(part))
-
-
-def _quantile_picks(probs: Sequence[float]) -> tuple[list, list]:
+    r = (counts.withColumn("_n", present_n)
+         .withColumn("_cum", F.sum("_n").over(upto))
+         .withColumn("_total", F.sum("_n").over(part)))
     first = F.col("_cum") - F.col("_n")
 
     def covers(rank):
         return (F.col("_n") > 0) & (first <= rank) & (rank < F.col("_cum"))
 
-    picks = []
+    qs = {}
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_total") - F.lit(1)).cast("double")
         k = F.floor(pos)
-        picks += [F.max(F.when(covers(k), F.col("value"))).alias(f"_a{i}"),
-                  F.max(F.when(covers(k + 1), F.col("value"))).alias(f"_b{i}"),
-                  F.max(pos - k).alias(f"_t{i}")]
-    qs = []
-    for i in range(len(probs)):
-        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
-        qs.append(F.when((t == 0) | b.isNull(), a)
-                  .otherwise(fused_multiply_add(a, F.lit(1.0) - t, b * t)))
-    return picks, qs
+        t = pos - k
+        a = F.max(F.when(covers(k), F.col("value"))).over(part)
+        b = F.max(F.when(covers(k + 1), F.col("value"))).over(part)
+        qs[f"_q{i}"] = F.when((t == 0) | b.isNull(), a).otherwise(
+            fused_multiply_add(a, F.lit(1.0) - t, b * t))
+    r = r.withColumns(qs)
+    if moments:
+        # Sums of value - min keep the moments exact for large values with a small spread.
+        r = r.withColumn("_min", F.min("value").over(part))
+        shifted = F.col("_n") * (F.col("value") - F.col("_min"))
+        r = r.withColumn("_mean", F.col("_min") + F.try_divide(
+            F.sum(F.when(F.col("_n") > 0, shifted)).over(part), F.col("_total")))
+        dev = F.col("value") - F.col("_mean")
+        r = r.withColumn("_m2", F.sum(F.when(F.col("_n") > 0, F.col("_n") * dev * dev)).over(part))
+    return r
 
 
 def describe_counts(counts: DataFrame, probs: Sequence[float] = QUARTILES,
@@ -106,24 +109,27 @@ def describe_counts(counts: DataFrame, probs: Sequence[float] = QUARTILES,
     """``group..., column, count, mean, std, min, q, max`` from ``group..., column, value,
     n`` rows (a null ``value`` row counts missing cells and only keeps the group)."""
     keys = [*[col(g) for g in group], F.col("column")]
-    picks, qs = _quantile_picks(probs)
-    agg = _ranked(counts, keys).groupBy(*keys).agg(
+    agg = with_quantiles(counts, probs, group, moments=True).groupBy(*keys).agg(
         F.max("_total").alias("count"), F.max("_mean").alias("_mean"), F.max("_m2").alias("_m2"),
-        F.min("value").alias("min"), F.max("value").alias("max"), *picks)
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        *[F.max(f"_q{i}").alias(f"_q{i}") for i in range(len(probs))])
     var = F.try_divide(F.col("_m2"), (F.col("count") - F.lit(1)).cast("double"))
     std = F.when(F.col("count") >= 2, F.sqrt(var))
     return agg.select(*keys, F.col("count").cast("bigint").alias("count"),
                       null_if_nan(F.col("_mean")).alias("mean"), null_if_nan(std).alias("std"),
-                      "min", F.array(*qs).alias("q"), "max")
+                      "min", F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"),
+                      "max")
 
 
 def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
     """``group..., column, n_values, q``: exact interpolated quantiles from value counts
     (``group..., column, value, n`` with present values); ``q`` aligns with ``probs``."""
     keys = [*[col(g) for g in group], F.col("column")]
-    picks, qs = _quantile_picks(probs)
-    agg = _ranked(counts, keys).groupBy(*keys).agg(F.max("_total").alias("n_values"), *picks)
-    return agg.select(*keys, "n_values", F.array(*qs).alias("q"))
+    agg = with_quantiles(counts, probs, group).groupBy(*keys).agg(
+        F.max("_total").alias("n_values"),
+        *[F.max(f"_q{i}").alias(f"_q{i}") for i in range(len(probs))])
+    return agg.select(*keys, "n_values",
+                      F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"))
 
 
 def describe_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = (),
