@@ -129,3 +129,15 @@ def unpivot_values(df: DataFrame, names: Sequence[str], value: str = "value",
     pairs = F.array(*[F.struct(F.lit(n).alias("column"), as_double(df, n).alias(value))
                       for n in names])
     return df.select(*kept, F.inline(pairs))
+
+
+def small_table(spark, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few driver-side rows (column lists, grids, fitted figures) built
+    from literals in the JVM, so reading it needs no Python worker. ``schema`` is
+    ``"name type, name type, ..."`` with simple types."""
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t.strip()).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t.strip()).alias(n) for v, (n, t) in zip(r, fields)])
+               for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -15,7 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.exprs import as_double, col, kind_of, long_table, nan_to_null, present
+from prepkit.functions.exprs import (
+    as_double,
+    col,
+    kind_of,
+    long_table,
+    nan_to_null,
+    present,
+    small_table,
+)
 
 
 def approx_distinct_counts(df: DataFrame, names: Sequence[str] | None = None,
@@ -32,7 +40,7 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str] | None = None,
                                 F.when(c.isNotNull(), F.xxhash64(c)).alias("h")))
     sketches = (df.select(F.inline(F.array(*entries)))
                 .groupBy("column").agg(F.approx_count_distinct("h", rsd).alias("n_unique_approx")))
-    cols = df.sparkSession.createDataFrame([(n,) for n in names], "column string")
+    cols = small_table(df.sparkSession, [(n,) for n in names], "column string")
     return cols.join(sketches, "column", "left").select(
         "column", F.coalesce("n_unique_approx", F.lit(0)).cast("bigint").alias("n_unique_approx"))
 

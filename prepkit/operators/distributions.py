@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepkit.functions.exprs import as_double, finite, present
+from prepkit.functions.exprs import as_double, finite, present, small_table
 from prepkit.operators.stats import value_counts_long, with_quantiles
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -68,7 +68,7 @@ def histogram(df: DataFrame, names: Sequence[str], bins: int = 25,
     kept = histogram_columns(stats)
     schema = "column string, bin int, lo double, hi double, n bigint"
     if not kept:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     entries = []
     for c in kept:
         lo, hi = stats[c]["min"], stats[c]["max"]
@@ -83,7 +83,7 @@ def histogram(df: DataFrame, names: Sequence[str], bins: int = 25,
         w = (hi - lo) / bins
         for i in range(bins):
             grid.append((c, i, lo + i * w, hi if i == bins - 1 else lo + (i + 1) * w))
-    grid_df = spark.createDataFrame(grid, "column string, bin int, lo double, hi double")
+    grid_df = small_table(spark, grid, "column string, bin int, lo double, hi double")
     return (grid_df.join(counts, ["column", "bin"], "left")
             .select("column", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
@@ -136,7 +136,7 @@ def _density(weighted: DataFrame, rows: list[tuple], points: int) -> DataFrame:
         _kernel_sums(params, points), "column string, i int, _s double")
     sums = partial.groupBy("column", "i").agg(F.sum("_s").alias("_s"))
     # One row per column: the parameter table is broadcast.
-    p = F.broadcast(spark.createDataFrame(rows, _PARAMS))
+    p = F.broadcast(small_table(spark, rows, _PARAMS))
     density = F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(_SQRT_2PI))
     return sums.join(p, "column").select(
         "column", F.col("i").cast("int").alias("i"),
@@ -156,7 +156,7 @@ def kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bins: int
     stats = stats if stats is not None else finite_stats(df, names)
     rows = _kde_params(stats, points, bins)
     if not rows:
-        return spark.createDataFrame([], "column string, i int, x_value double, density double, "
+        return small_table(spark, [], "column string, i int, x_value double, density double, "
                                          "scaled double")
     weighted = value_counts_long(df, [r[0] for r in rows], finite_only=True)
     return _density(weighted, rows, points)
@@ -176,7 +176,7 @@ def binned_kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bin
     stats = stats if stats is not None else finite_stats(df, names)
     rows = _kde_params(stats, points, bins)
     if not rows:
-        return spark.createDataFrame([], "column string, i int, x_value double, density double, "
+        return small_table(spark, [], "column string, i int, x_value double, density double, "
                                          "scaled double")
     entries = []
     for c, n, lo, step, h, w in rows:

@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepkit.functions.exprs import as_double, col, is_missing, present, round_half_even
+from prepkit.functions.exprs import (
+    as_double,
+    col,
+    is_missing,
+    present,
+    round_half_even,
+    small_table,
+)
 from prepkit.operators.profile import missing_by_column
 from prepkit.operators.stats import exact_quantiles, value_counts_long
 
@@ -115,7 +122,7 @@ def impute(df: DataFrame, names: Sequence[str], strategy: str = "mean",
 
 
 def _fills_frame(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
-    return df.sparkSession.createDataFrame(list(fills.items()), "column string, fill double")
+    return small_table(df.sparkSession, list(fills.items()), "column string, fill double")
 
 
 def imputation_report(df: DataFrame, names: Sequence[str],
@@ -151,7 +158,7 @@ def missing_value_analysis(df: DataFrame, names: Sequence[str], threshold_pct: f
     miss = missing_by_column(df, digits, only_missing=True)
     means = fill_values(df, names, "mean", digits)
     medians = fill_values(df, names, "median", digits)
-    fills = df.sparkSession.createDataFrame(
+    fills = small_table(df.sparkSession, 
         [(n, means.get(n), medians.get(n)) for n in names],
         "column string, mean_fill double, median_fill double")
     return (miss.join(fills, "column", "left").coalesce(1).sortWithinPartitions("position")

@@ -16,12 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.exprs import as_double, col, present, round_half_even
+from prepkit.functions.exprs import as_double, col, present, round_half_even, small_table
 from prepkit.operators.stats import exact_quantiles, value_counts_long, with_quantiles
 
 
 def _column_list(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
+    return small_table(df.sparkSession, [(n, i) for i, n in enumerate(names)],
                                            "column string, _i int")
 
 
@@ -88,7 +88,7 @@ def iqr_outlier_summary(df: DataFrame, names: Sequence[str], k: float = 1.5) ->
     flags = [outlier_flag(df, n, *fences.get(n, (None, None))).cast("int").alias(f"o{i}")
              for i, n in enumerate(names)]
     if not flags:
-        return df.sparkSession.createDataFrame(
+        return small_table(df.sparkSession, 
             [(0, 0, 0, 0)], "n_outliers bigint, n_rows_with_outlier bigint, max_outliers bigint, "
                             "n_numeric_columns int")
     per_col = [F.coalesce(F.sum(f"o{i}"), F.lit(0)).alias(f"s{i}") for i in range(len(names))]

@@ -23,6 +23,7 @@ from prepkit.functions.exprs import (
     numeric_columns,
     present,
     round_half_even,
+    small_table,
     string_columns,
 )
 from prepkit.operators.stats import describe_long
@@ -35,7 +36,7 @@ def _spark(df: DataFrame) -> SparkSession:
 def schema_profile(df: DataFrame) -> DataFrame:
     """``position, column, dtype``: the columns in table order, numbered from 1."""
     rows = [(i + 1, f.name, dtype_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
-    return _spark(df).createDataFrame(rows, "position int, column string, dtype string")
+    return small_table(_spark(df), rows, "position int, column string, dtype string")
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def distinct_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFr
     names = list(names) if names is not None else df.columns
     freq = value_frequencies(df, names)
     counts = freq.groupBy("column").agg(F.count(F.col("v")).alias("n_unique"))
-    cols = _spark(df).createDataFrame([(n,) for n in names], "column string")
+    cols = small_table(_spark(df), [(n,) for n in names], "column string")
     return (cols.join(counts, "column", "left")
             .select("column", F.coalesce("n_unique", F.lit(0)).alias("n_unique")))
 
@@ -185,7 +186,7 @@ def describe_numeric(df: DataFrame, names: Sequence[str] | None = None,
     """
     names = list(names) if names is not None else numeric_columns(df)
     if not names:
-        return _spark(df).createDataFrame(
+        return small_table(_spark(df), 
             [], "column string, count bigint, mean double, std double, min double, "
                 "p25 double, p50 double, p75 double, max double")
     d = describe_long(df, names)
@@ -196,7 +197,7 @@ def describe_numeric(df: DataFrame, names: Sequence[str] | None = None,
                      r(F.col("std")).alias("std"), r(F.col("min")).alias("min"),
                      r(F.col("q")[0]).alias("p25"), r(F.col("q")[1]).alias("p50"),
                      r(F.col("q")[2]).alias("p75"), r(F.col("max")).alias("max"))
-    cols = _spark(df).createDataFrame([(n, i) for i, n in enumerate(names)], "column string, _i int")
+    cols = small_table(_spark(df), [(n, i) for i, n in enumerate(names)], "column string, _i int")
     # Every listed column gets a row, also when it holds no value at all.
     return (cols.join(stats, "column", "left").coalesce(1).sortWithinPartitions("_i")
             .select("column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
@@ -210,7 +211,7 @@ def describe_categorical(df: DataFrame, names: Sequence[str] | None = None) -> D
     """
     names = list(names) if names is not None else string_columns(df)
     if not names:
-        return _spark(df).createDataFrame(
+        return small_table(_spark(df), 
             [], "column string, count bigint, n_unique bigint, top string, freq bigint")
     freq = value_frequencies(df, names).filter(F.col("v").isNotNull())
     s = F.col("v.s")
@@ -219,7 +220,7 @@ def describe_categorical(df: DataFrame, names: Sequence[str] | None = None) -> D
         F.count(F.lit(1)).alias("n_unique"),
         F.min_by(s, F.struct(-F.col("n"), s)).alias("top"),
         F.max("n").alias("freq"))
-    cols = _spark(df).createDataFrame([(n,) for n in names], "column string")
+    cols = small_table(_spark(df), [(n,) for n in names], "column string")
     return cols.join(stats, "column", "left").select(
         "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         F.coalesce("n_unique", F.lit(0)).cast("bigint").alias("n_unique"), "top", "freq")
@@ -230,7 +231,7 @@ def nonfinite_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataF
     if names is None:
         names = [f.name for f in df.schema.fields if kind_of(f.dataType) == "floating"]
     if not names:
-        return _spark(df).createDataFrame(
+        return small_table(_spark(df), 
             [], "column string, n_null bigint, n_nan bigint, n_pos_inf bigint, "
                 "n_neg_inf bigint, n_finite bigint")
     inf = F.lit(float("inf"))
@@ -288,7 +289,7 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], digits: int = 2) ->
     names = present(df, names)
     spark = _spark(df)
     if not names:
-        return spark.createDataFrame([], "col_a string, col_b string, corr double")
+        return small_table(spark, [], "col_a string, col_b string, corr double")
     clean = df.select(*[F.when(finite(col(n).cast("double")), col(n).cast("double"))
                         .alias(f"x{i}") for i, n in enumerate(names)])
     k = len(names)
@@ -306,7 +307,7 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], digits: int = 2) ->
                                               digits))
     rows = [(p, names[i], names[j]) for p, (i, j) in enumerate(pairs)]
     rows += [(p, names[j], names[i]) for p, (i, j) in enumerate(pairs) if i != j]
-    grid = spark.createDataFrame(rows, "p int, col_a string, col_b string")
+    grid = small_table(spark, rows, "p int, col_a string, col_b string")
     # The grid lists every ordered pair, so pairs without any complete row still appear.
     return (grid.join(moments.select("p", r.alias("corr")), "p", "left")
             .select("col_a", "col_b", "corr"))

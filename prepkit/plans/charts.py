@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.config import FEATURES
+from prepkit.functions.exprs import small_table
 from prepkit.operators import distributions as dist
 from prepkit.operators import profile
 from prepkit.plans.sqltext import clean_sql, finite_sql
@@ -189,4 +190,4 @@ def chart_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = dist.finite_stats(df, FEATURES)
     rows = dist.chart_manifest(df, FEATURES, stats=stats)
     dist.write_chart_data(eda_series(df), output_dir(spark, "chart_manifest", tables_dir))
-    return spark.createDataFrame(rows, "position int, chart_id string, kind string")
+    return small_table(spark, rows, "position int, chart_id string, kind string")

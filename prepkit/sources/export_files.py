@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.config import FILE_COLUMN_TYPES, FILE_COLUMNS
-from prepkit.functions.exprs import NULL_TOKENS
+from prepkit.functions.exprs import NULL_TOKENS, small_table
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -95,7 +95,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     h = headers(lines)
     width = h.agg(F.max("n_fields")).collect()[0][0] or 0
     if width == 0:
-        return lines.sparkSession.createDataFrame(
+        return small_table(lines.sparkSession, 
             [], "export_id bigint, position int, raw_name string, column_name string, "
                 "stripped_name string")
     parsed = h.select("export_id", "n_fields",
@@ -185,7 +185,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     names = header_names(lines)
     width = names.agg(F.max("position")).collect()[0][0]
     if width is None:
-        return lines.sparkSession.createDataFrame(
+        return small_table(lines.sparkSession, 
             [], "export_id bigint, column_name string, inferred_type string")
     width += 1
     good = classified_lines(lines).filter(F.col("well_formed"))
