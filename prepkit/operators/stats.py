@@ -104,32 +104,72 @@ def with_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[st
     return r
 
 
+def _running_counts(counts: DataFrame, keys: list) -> DataFrame:
+    """Adds ``_n`` (count of present values), ``_cum`` (running count in value order),
+    ``_total`` and ``_min`` per ``(group, column)``."""
+    part = Window.partitionBy(*keys)
+    upto = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present_n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    return (counts.withColumn("_n", present_n)
+            .withColumn("_cum", F.sum("_n").over(upto))
+            .withColumn("_total", F.sum("_n").over(part))
+            .withColumn("_min", F.min("value").over(part)))
+
+
+def _picks(probs: Sequence[float]) -> tuple[list, list]:
+    """Aggregates picking the order statistics around each quantile's position, and the
+    interpolated quantiles computed from them."""
+    first = F.col("_cum") - F.col("_n")
+
+    def covers(rank):
+        return (F.col("_n") > 0) & (first <= rank) & (rank < F.col("_cum"))
+
+    aggs, qs = [], []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_total") - F.lit(1)).cast("double")
+        k = F.floor(pos)
+        aggs += [F.max(F.when(covers(k), F.col("value"))).alias(f"_a{i}"),
+                 F.max(F.when(covers(k + 1), F.col("value"))).alias(f"_b{i}"),
+                 F.max(pos - k).alias(f"_t{i}")]
+        a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
+        qs.append(F.when((t == 0) | b.isNull(), a)
+                  .otherwise(fused_multiply_add(a, F.lit(1.0) - t, b * t)))
+    return aggs, qs
+
+
 def describe_counts(counts: DataFrame, probs: Sequence[float] = QUARTILES,
                     group: Sequence[str] = ()) -> DataFrame:
     """``group..., column, count, mean, std, min, q, max`` from ``group..., column, value,
-    n`` rows (a null ``value`` row counts missing cells and only keeps the group)."""
+    n`` rows (a null ``value`` row counts missing cells and only keeps the group).
+
+    One window gives running counts; one aggregation picks the order statistics and sums
+    the moments of ``value - min``, which stay exact for large values with a small spread.
+    """
     keys = [*[col(g) for g in group], F.col("column")]
-    agg = with_quantiles(counts, probs, group, moments=True).groupBy(*keys).agg(
-        F.max("_total").alias("count"), F.max("_mean").alias("_mean"), F.max("_m2").alias("_m2"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-        *[F.max(f"_q{i}").alias(f"_q{i}") for i in range(len(probs))])
-    var = F.try_divide(F.col("_m2"), (F.col("count") - F.lit(1)).cast("double"))
+    aggs, qs = _picks(probs)
+    present_ = F.col("_n") > 0
+    d = F.col("value") - F.col("_min")
+    agg = _running_counts(counts, keys).groupBy(*keys).agg(
+        F.max("_total").alias("count"), F.max("_min").alias("min"), F.max("value").alias("max"),
+        F.sum(F.when(present_, F.col("_n") * d)).alias("_s1"),
+        F.sum(F.when(present_, F.col("_n") * d * d)).alias("_s2"), *aggs)
+    n = F.col("count").cast("double")
+    mean = F.col("min") + F.try_divide(F.col("_s1"), n)
+    m2 = F.col("_s2") - F.try_divide(F.col("_s1") * F.col("_s1"), n)
+    var = F.try_divide(F.greatest(m2, F.lit(0.0)), n - F.lit(1.0))
     std = F.when(F.col("count") >= 2, F.sqrt(var))
     return agg.select(*keys, F.col("count").cast("bigint").alias("count"),
-                      null_if_nan(F.col("_mean")).alias("mean"), null_if_nan(std).alias("std"),
-                      "min", F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"),
-                      "max")
+                      null_if_nan(mean).alias("mean"), null_if_nan(std).alias("std"),
+                      "min", F.array(*qs).alias("q"), "max")
 
 
 def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
     """``group..., column, n_values, q``: exact interpolated quantiles from value counts
     (``group..., column, value, n`` with present values); ``q`` aligns with ``probs``."""
     keys = [*[col(g) for g in group], F.col("column")]
-    agg = with_quantiles(counts, probs, group).groupBy(*keys).agg(
-        F.max("_total").alias("n_values"),
-        *[F.max(f"_q{i}").alias(f"_q{i}") for i in range(len(probs))])
-    return agg.select(*keys, "n_values",
-                      F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias("q"))
+    aggs, qs = _picks(probs)
+    agg = _running_counts(counts, keys).groupBy(*keys).agg(F.max("_total").alias("n_values"), *aggs)
+    return agg.select(*keys, "n_values", F.array(*qs).alias("q"))
 
 
 def describe_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = (),
