@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import (
@@ -277,39 +277,100 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ("export_id",
     return df.orderBy(*[col(c).asc_nulls_last() for c in order_by]).limit(n)
 
 
+def _co_moments(k: int):
+    """Per partition, pairwise-complete co-moments of ``k`` columns with NumPy.
+
+    For every pair ``(i, j)``, over rows where both values are finite: the count, both
+    means, both sums of squared deviations and the sum of co-deviations. Batches are
+    merged with the parallel formulas (Chan et al.), values centred per batch first.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        n = mx = my = m2x = m2y = cxy = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            ok = np.isfinite(x)
+            if not ok.any():
+                continue
+            m = ok.astype("float64")
+            shift = np.where(ok.any(axis=0), np.nanmean(np.where(ok, x, np.nan), axis=0), 0.0)
+            xc = np.where(ok, x - shift, 0.0)
+            bn = m.T @ m
+            sx = xc.T @ m
+            sxx = (xc * xc).T @ m
+            sxy = xc.T @ xc
+            with np.errstate(invalid="ignore", divide="ignore"):
+                bmx = shift[:, None] + sx / bn
+                bmy = shift[None, :] + sx.T / bn
+                bm2x = sxx - sx * sx / bn
+                bm2y = sxx.T - sx.T * sx.T / bn
+                bc = sxy - sx * sx.T / bn
+            if n is None:
+                n, mx, my, m2x, m2y, cxy = bn, bmx, bmy, bm2x, bm2y, bc
+                continue
+            tot = n + bn
+            with np.errstate(invalid="ignore", divide="ignore"):
+                dx, dy = bmx - mx, bmy - my
+                w = np.where(tot > 0, n * bn / tot, 0.0)
+                new_mx = np.where(bn > 0, mx + dx * bn / tot, mx)
+                new_my = np.where(bn > 0, my + dy * bn / tot, my)
+                m2x = np.where(bn > 0, np.where(n > 0, m2x + bm2x + dx * dx * w, bm2x), m2x)
+                m2y = np.where(bn > 0, np.where(n > 0, m2y + bm2y + dy * dy * w, bm2y), m2y)
+                cxy = np.where(bn > 0, np.where(n > 0, cxy + bc + dx * dy * w, bc), cxy)
+            mx = np.where(n > 0, new_mx, bmx)
+            my = np.where(n > 0, new_my, bmy)
+            n = tot
+        if n is None:
+            return
+        i, j = np.triu_indices(k)
+        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "n": n[i, j],
+                            "mx": mx[i, j], "my": my[i, j], "m2x": m2x[i, j], "m2y": m2y[i, j],
+                            "cxy": cxy[i, j]})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, names: Sequence[str], digits: int = 2) -> DataFrame:
     """``col_a, col_b, corr``: Pearson correlation over pairwise-complete finite values.
 
-    Every row is expanded into one ``(pair, x, y)`` entry per column pair of the upper
-    triangle; the expansion feeds a map-side partial aggregate keyed by the pair, so
-    only one buffer per pair and task is shuffled. Spark's numerically stable ``regr_*``
-    co-moments give the coefficient; the matrix is mirrored. A constant column, or
-    fewer than two complete rows, gives null, on the diagonal too.
+    Each task computes the co-moments of every column pair over its rows with NumPy
+    (matrix products, no per-pair expansion of the rows); Spark merges the per-task
+    partials per pair with the exact parallel formulas. The matrix is mirrored. A
+    constant column, or fewer than two complete rows, gives null, on the diagonal too.
     """
     names = present(df, names)
     spark = _spark(df)
     if not names:
         return small_table(spark, [], "col_a string, col_b string, corr double")
+    k = len(names)
     clean = df.select(*[F.when(finite(col(n).cast("double")), col(n).cast("double"))
                         .alias(f"x{i}") for i, n in enumerate(names)])
-    k = len(names)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    entries = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"x{i}").alias("y"),
-                                 F.col(f"x{j}").alias("x")) for p, (i, j) in enumerate(pairs)])
-    moments = (clean.select(F.inline(entries))
-               .groupBy("p").agg(F.regr_sxy("y", "x").alias("sxy"),
-                                 F.regr_sxx("y", "x").alias("sxx"),
-                                 F.regr_syy("y", "x").alias("syy")))
+    partial = clean.mapInPandas(_co_moments(k), "i int, j int, n double, mx double, my double, "
+                                                "m2x double, m2y double, cxy double")
+    partial = partial.filter(F.col("n") > 0)
+    pair = Window.partitionBy("i", "j")
+    tot = F.sum("n").over(pair)
+    gx = F.sum(F.col("n") * F.col("mx")).over(pair) / tot
+    gy = F.sum(F.col("n") * F.col("my")).over(pair) / tot
+    spread = partial.withColumn("_gx", gx).withColumn("_gy", gy)
+    dx, dy = F.col("mx") - F.col("_gx"), F.col("my") - F.col("_gy")
+    merged = spread.groupBy("i", "j").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("m2x") + F.col("n") * dx * dx).alias("sxx"),
+        F.sum(F.col("m2y") + F.col("n") * dy * dy).alias("syy"),
+        F.sum(F.col("cxy") + F.col("n") * dx * dy).alias("sxy"))
     sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
-    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    r = F.when((F.col("n") >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
     # greatest/least skip nulls, so the clamp must not see an undefined coefficient.
     r = F.when(r.isNotNull(), round_half_even(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)),
                                               digits))
-    rows = [(p, names[i], names[j]) for p, (i, j) in enumerate(pairs)]
-    rows += [(p, names[j], names[i]) for p, (i, j) in enumerate(pairs) if i != j]
-    grid = small_table(spark, rows, "p int, col_a string, col_b string")
+    rows = [(i, j, names[i], names[j]) for i in range(k) for j in range(i, k)]
+    rows += [(i, j, names[j], names[i]) for i in range(k) for j in range(i + 1, k)]
+    grid = small_table(spark, rows, "i int, j int, col_a string, col_b string")
     # The grid lists every ordered pair, so pairs without any complete row still appear.
-    return (grid.join(moments.select("p", r.alias("corr")), "p", "left")
+    return (grid.join(merged.select("i", "j", r.alias("corr")), ["i", "j"], "left")
             .select("col_a", "col_b", "corr"))
 
 
