@@ -15,7 +15,10 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request, data_root):
-    return os.path.join(data_root, request.param)
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def _lines(spark, folder):

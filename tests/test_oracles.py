@@ -24,6 +24,8 @@ FOLDERS = ("sf0.01", "odd")
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_sql(spark, data_root, folder, module, name):
     tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same(job(spark, tables), sql, tables, ignore=("reason",))
