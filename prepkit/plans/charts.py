@@ -121,9 +121,10 @@ SCATTER_PAIRS_SQL = " UNION ALL ".join(
 
 
 def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
-               category: str = "track_genre", pairs=_PAIRS, top_k: int = 20) -> DataFrame:
+               category: str = "track_genre", pairs=_PAIRS, top_k: int = 20,
+               stats: dict | None = None) -> DataFrame:
     """Every chart's data as one long table ``chart_id, kind, series, label, x, y``."""
-    stats = dist.finite_stats(df, features)
+    stats = stats if stats is not None else dist.finite_stats(df, features)
     parts = []
     h = dist.histogram(df, features, stats=stats)
     parts.append(h.select(F.concat(F.lit("hist_"), "column").alias("chart_id"),
@@ -189,5 +190,5 @@ def chart_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = tracks(spark, tables_dir)
     stats = dist.finite_stats(df, FEATURES)
     rows = dist.chart_manifest(df, FEATURES, stats=stats)
-    dist.write_chart_data(eda_series(df), output_dir(spark, "chart_manifest", tables_dir))
+    dist.write_chart_data(eda_series(df, stats=stats), output_dir(spark, "chart_manifest", tables_dir))
     return small_table(spark, rows, "position int, chart_id string, kind string")
