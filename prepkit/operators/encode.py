@@ -70,15 +70,36 @@ def one_hot_columns(df: DataFrame, name: str, categories: Sequence[str],
                             for c in categories])
 
 
+def positions(df: DataFrame, order: Sequence[str], out: str = "rank",
+              total: str | None = None) -> DataFrame:
+    """Adds ``out``: each row's zero-based position in ``order`` (rows distinct in it),
+    and with ``total`` the number of rows.
+
+    The rows are range-partitioned on ``order``, numbered inside each partition, and
+    shifted by the sizes of the partitions before them, so no task holds more than one
+    range of the table; the offset table has one row per partition.
+    """
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(parts, *[F.col(c) for c in order]).withColumn(
+        "_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part").orderBy(*[F.col(c) for c in order])
+    local = ranged.withColumn("_local", F.row_number().over(inside) - 1)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy()).alias("_total"))
+    out_df = (local.join(F.broadcast(offsets), "_part")
+              .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")))
+    if total:
+        out_df = out_df.withColumn(total, F.col("_total").cast("bigint"))
+    return out_df.drop("_part", "_local", "_offset", "_total")
+
+
 def ordinal_fit(df: DataFrame, name: str, split_col: str = "split",
                 missing_label: str = "Missing") -> DataFrame:
-    """``category, rank``: zero-based position among the train categories in binary order.
-
-    The vocabulary (one row per category) is ranked by one ordered window.
-    """
-    vocab = vocabulary(df, name, split_col, missing_label)
-    return vocab.select("category",
-                        (F.row_number().over(Window.orderBy("category")) - 1).alias("rank"))
+    """``category, rank``: zero-based position among the train categories in binary order."""
+    return positions(vocabulary(df, name, split_col, missing_label), ["category"])
 
 
 def ordinal_encode(df: DataFrame, name: str, keep: Sequence[str], split_col: str = "split",
@@ -169,12 +190,9 @@ def embedding_vocab(df: DataFrame, name: str, split_col: str = "split",
     appearance in the shuffled train order (``shuffle_key``, then the row's key)."""
     train = _train(df, split_col).withColumn("_cat", category(name, missing_label))
     first = train.groupBy("_cat").agg(F.min(F.col(HASH_COL)).alias("_first"))
-    # One row per category: the ordered window runs over the vocabulary only.
-    w = Window.orderBy("_first", "_cat")
-    return first.select(F.lit(name).alias("column"), F.col("_cat").alias("category"),
-                        (F.row_number().over(w) - 1).cast("bigint").alias("id"),
-                        F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias("input_dim"),
-                        F.lit(output_dim).cast("int").alias("output_dim"))
+    ranked = positions(first, ["_first", "_cat"], "id", total="input_dim")
+    return ranked.select(F.lit(name).alias("column"), F.col("_cat").alias("category"), "id",
+                         "input_dim", F.lit(output_dim).cast("int").alias("output_dim"))
 
 
 def embedding_ids(df: DataFrame, name: str, keep: Sequence[str], split_col: str = "split",

@@ -109,3 +109,12 @@ def test_split_key_is_md5_of_seed_and_key(spark):
     got = train_test_split(df).select("shuffle_key").collect()[0][0]
     want = spark.range(1).select(F.md5(F.lit("42:1:2"))).collect()[0][0]
     assert got == want
+
+
+def test_positions_match_sorted_order(spark):
+    # Made-up category labels, in scrambled order, spread over several partitions.
+    labels = [f"c{(i * 7919) % 1000:04d}" for i in range(1000)] + ["", "Z", "é", "a b"]
+    df = spark.createDataFrame([(v,) for v in labels], "category string").repartition(5)
+    got = {r.category: r["rank"] for r in encode.positions(df, ["category"]).collect()}
+    want = {v: i for i, v in enumerate(sorted(labels, key=lambda s: s.encode("utf-8")))}
+    assert got == want
