@@ -20,6 +20,13 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.read_stream(spark, tables_dir, _GLOB)
 
 
+def _result(spark: SparkSession, out: str) -> DataFrame:
+    df = st.read_result(spark, f"{out}/result")
+    if df is None:
+        raise RuntimeError(f"the stream checkpoint at {out}/checkpoint has no committed result")
+    return df
+
+
 def stream_ingest_track_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track rows loaded into a target table as they arrive, repeated deliveries dropped."""
     out = output_dir(spark, "stream_ingest_track_records", tables_dir)
@@ -31,21 +38,21 @@ def stream_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running null counts per column over arriving rows."""
     out = output_dir(spark, "stream_missing_counts", tables_dir)
     st.missing_counts_stream(_stream(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
-    return st.read_result(spark, f"{out}/result")
+    return _result(spark, out)
 
 
 def stream_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running genre counts over arriving rows, each delivered row counted once."""
     out = output_dir(spark, "stream_genre_counts", tables_dir)
     st.category_counts_stream(_stream(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
-    return st.read_result(spark, f"{out}/result")
+    return _result(spark, out)
 
 
 def stream_daily_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export day: on-time rows, late rows and mean popularity of on-time rows."""
     out = output_dir(spark, "stream_daily_export_counts", tables_dir)
     st.daily_counts_stream(_stream(spark, tables_dir), f"{out}/result", f"{out}/checkpoint")
-    return st.read_result(spark, f"{out}/result")
+    return _result(spark, out)
 
 
 STREAM_INGEST_TRACK_RECORDS_SQL = "SELECT DISTINCT ON (export_id, row_no) * FROM track_records"

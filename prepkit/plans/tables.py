@@ -67,7 +67,12 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+# Storage layout of the jobs' written tables; a new layout gets a new folder, so state
+# written in an older layout is never read as if it were current.
+LAYOUT = "jobs-v2"
+
+
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable folder for one job's written tables over one input folder."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/prepkit/{job}/{tag}"
+    return f"{shared_dir(spark)}/prepkit/{LAYOUT}/{job}/{tag}"
