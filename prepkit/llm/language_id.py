@@ -28,7 +28,10 @@ WORD_LETTERS = 32
 REMEMBERED_WORDS = 300_000
 TEXT_CHUNK = 1 << 20
 
-_LETTERS = regex.compile(r"\p{L}+")
+# Lines of letters that a forward pass takes at once.
+LINES_AT_ONCE = 5_000
+
+_WORDS = regex.compile(r"\p{L}+|\n")
 # Probability of a letter that the training texts lack: equal for all languages.
 _UNKNOWN = 1e-7
 
@@ -70,20 +73,35 @@ class Lattice:
             piece_at[nodes[p]] = i
         return cls(letter_of, following, piece_at, max(map(len, kept)))
 
-    def pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For words sorted from long to short: lengths, letters, and pieces by length and start."""
-        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        width = int(lengths.max(initial=0))
-        text = "".join(w.ljust(width, "\0") for w in words)
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        letters = self.letter_of[codes].reshape(len(words), width)
-        found = np.empty((self.depth, len(words), width), dtype=np.int32)
-        node = np.ones((len(words), width), dtype=np.int32)
-        for k in range(self.depth):
-            node[:, width - k:] = 0
+    def parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' letters in lines of ``WORD_LETTERS``, from the longest line to the shortest.
+
+        Each word begins with the start mark, and a long one goes on in the next line. Returns
+        the word that each line belongs to, the lines' lengths, and a matrix of letters.
+        """
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        lines = sizes // WORD_LETTERS + 1
+        first = np.cumsum(lines) - lines
+        place = np.arange(1, len(codes) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        line = np.repeat(first, sizes) + place // WORD_LETTERS
+        letters = np.zeros((int(lines.sum()), WORD_LETTERS), dtype=np.int16)
+        letters[first, 0] = self.letter_of[ord(WORD_START)]
+        letters[line, place % WORD_LETTERS] = self.letter_of[codes]
+        lengths = np.bincount(line, minlength=len(letters))
+        lengths[first] += 1
+        order = np.argsort(-lengths, kind="stable")
+        return np.repeat(np.arange(len(words)), lines)[order], lengths[order], letters[order]
+
+    def pieces(self, letters: np.ndarray) -> np.ndarray:
+        """The piece of each length that starts at each letter, by length, line and start."""
+        n, width = letters.shape
+        found = np.full((self.depth, n, width), self.piece_at[0], dtype=np.int32)
+        node = np.ones((n, width), dtype=np.int32)
+        for k in range(min(self.depth, width)):
             node[:, :width - k] = self.following[node[:, :width - k], letters[:, k:]]
-            found[k] = self.piece_at[node]
-        return lengths, letters, found
+            found[k, :, :width - k] = self.piece_at[node[:, :width - k]]
+        return found
 
     def forward(self, found: np.ndarray, letters: np.ndarray, lengths: np.ndarray,
                 chance: np.ndarray) -> np.ndarray:
@@ -99,11 +117,6 @@ class Lattice:
         return total
 
 
-def _cut(word: str) -> list[str]:
-    word = WORD_START + word
-    return [word[i:i + WORD_LETTERS] for i in range(0, len(word), WORD_LETTERS)]
-
-
 @dataclass
 class LanguageModel:
     """Languages and their piece probabilities; a few MB, whatever the corpus."""
@@ -114,14 +127,17 @@ class LanguageModel:
 
     def log_chances(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (without its start mark) per language."""
-        cut = [(i, part) for i, w in enumerate(words) for part in _cut(w)]
-        cut.sort(key=lambda x: -len(x[1]))
+        owner, lengths, letters = self.lattice.parts(words)
         out = np.zeros((len(words), len(self.languages)))
-        for k in range(0, len(cut), 20_000):
-            owners, parts = zip(*cut[k:k + 20_000], strict=True)
-            lengths, letters, found = self.lattice.pieces(list(parts))
-            total = self.lattice.forward(found, letters, lengths, self.chance)
-            np.add.at(out, np.array(owners), np.log(total[lengths, np.arange(len(parts))]))
+        for k in range(0, len(owner), LINES_AT_ONCE):
+            own = lengths[k:k + LINES_AT_ONCE]
+            text = letters[k:k + LINES_AT_ONCE, :own[0]]
+            total = self.lattice.forward(self.lattice.pieces(text), text, own, self.chance)
+            chance = np.log(total[own, np.arange(len(own))])
+            if len(owner) == len(words):
+                out[owner[k:k + LINES_AT_ONCE]] = chance
+            else:
+                np.add.at(out, owner[k:k + LINES_AT_ONCE], chance)
         return out
 
 
@@ -132,10 +148,10 @@ def learn(words: dict[str, dict[str, int]], pieces: list[str], rounds: int = 4)
     n_pieces = int(lattice.piece_at.max(initial=0)) + 1
     chance = np.zeros((n_pieces, len(languages)))
     for j, language in enumerate(languages):
-        parts = [(p, n) for w, n in words[language].items() for p in _cut(w)]
-        parts.sort(key=lambda x: -len(x[0]))
-        counts = np.array([n for _, n in parts], dtype=float)
-        lengths, letters, found = lattice.pieces([p for p, _ in parts])
+        owner, lengths, letters = lattice.parts(list(words[language]))
+        letters = letters[:, :lengths.max(initial=0)]
+        found = lattice.pieces(letters)
+        counts = np.array(list(words[language].values()), dtype=float)[owner]
         own = np.full((n_pieces, 1), 1.0)
         for _ in range(rounds + 1):
             own[-1] = 0.0
@@ -143,8 +159,8 @@ def learn(words: dict[str, dict[str, int]], pieces: list[str], rounds: int = 4)
             ahead = lattice.forward(found, letters, lengths, own)[..., 0]
             # The pass from the right: probability of what follows each position.
             behind = np.zeros_like(ahead)
-            behind[lengths, np.arange(len(parts))] = 1.0
-            weight = counts / ahead[lengths, np.arange(len(parts))]
+            behind[lengths, np.arange(len(counts))] = 1.0
+            weight = counts / ahead[lengths, np.arange(len(counts))]
             expected = np.full(n_pieces, 1e-2)
             for t in range(letters.shape[1] - 1, -1, -1):
                 m = int(np.searchsorted(-lengths, -(t + 1), side="right"))
@@ -204,14 +220,12 @@ class _Scorer:
         if len(self._slots) > REMEMBERED_WORDS:
             self._forget()
         if new := list(set(chunks).difference(self._slots)):
-            found = [_LETTERS.findall(c.lower()) for c in new]
-            words = sorted({w for own in found for w in own})
-            place = {w: i for i, w in enumerate(words)}
-            chance = self._model.log_chances(words)
-            own = np.zeros((len(new), len(self._model.languages) + 1))
-            at = np.repeat(np.arange(len(new)), [len(x) for x in found])
-            np.add.at(own[:, :-1], at, chance[[place[w] for x in found for w in x]])
-            np.add.at(own[:, -1], at, 1)
+            # Line ends part the chunks, and count as words without letters.
+            words = _WORDS.findall("\n".join(new).lower() + "\n")
+            ends = np.fromiter(map("\n".__eq__, words), dtype=bool, count=len(words))
+            chance = np.column_stack([self._model.log_chances(words), np.ones(len(words))])
+            chance[ends] = 0
+            own = np.diff(np.cumsum(chance, axis=0)[ends], axis=0, prepend=0)
             self._slots.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
             self._known = np.concatenate([self._known, own])
         slots = np.fromiter(map(self._slots.__getitem__, chunks), dtype=np.int64, count=len(chunks))
