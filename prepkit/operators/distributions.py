@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, finite, present, small_table
-from prepkit.operators.stats import value_counts_long, with_quantiles
+from prepkit.operators.stats import beside, value_counts_long, with_quantiles
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -163,13 +163,13 @@ def kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bins: int
 
 
 def binned_kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bins: int = 25,
-                     per_bandwidth: int = 10, max_bins: int = 1 << 20,
+                     per_bandwidth: int = 10,
                      stats: dict[str, dict] | None = None) -> DataFrame:
     """The density curve from pre-binned values, for columns with many distinct values.
 
     Values are counted in equal-width bins no wider than ``h / per_bandwidth`` and each
-    bin's count sits at the mean of its values. The kernel then runs over at most
-    ``max_bins`` bins per column whatever the row count. Keeping each bin's mean makes the
+    bin's count sits at the mean of its values. Only bins that hold values take part in the
+    kernel sums. Keeping each bin's mean makes the
     error second order in ``bin width / h``, about 0.1% of the peak at the default.
     """
     spark = df.sparkSession
@@ -181,7 +181,7 @@ def binned_kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bin
     entries = []
     for c, n, lo, step, h, w in rows:
         hi = stats[c]["max"]
-        k = int(min(max_bins, max(256, math.ceil(per_bandwidth * (hi - lo) / h))))
+        k = max(256, math.ceil(per_bandwidth * (hi - lo) / h))
         delta = (hi - lo) / k
         v = as_double(df, c)
         j = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(delta)), F.lit(0)), F.lit(k - 1))
@@ -195,16 +195,16 @@ def binned_kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bin
 
 
 def _box_rows(counts: DataFrame, k: float) -> DataFrame:
-    """Value-count rows with their column's quartiles, whiskers and a flier flag, all as
-    window columns over one partitioning by column."""
-    part = Window.partitionBy("column")
+    """Value-count rows with their column's quartiles, whiskers and a flier flag."""
     r = with_quantiles(counts, (0.25, 0.5, 0.75))
     iqr = F.col("_q2") - F.col("_q0")
     v = F.col("value")
-    hi = F.max(F.when(v <= F.col("_q2") + F.lit(k) * iqr, v)).over(part)
-    lo = F.min(F.when(v >= F.col("_q0") - F.lit(k) * iqr, v)).over(part)
-    r = (r.withColumn("whisker_hi", F.greatest(F.col("_q2"), hi))
-         .withColumn("whisker_lo", F.least(F.col("_q0"), lo)))
+    inside = r.groupBy("column").agg(
+        F.max(F.when(v <= F.col("_q2") + F.lit(k) * iqr, v)).alias("_hi"),
+        F.min(F.when(v >= F.col("_q0") - F.lit(k) * iqr, v)).alias("_lo"))
+    r = (beside(r, inside, ["column"])
+         .withColumn("whisker_hi", F.greatest("_q2", "_hi"))
+         .withColumn("whisker_lo", F.least("_q0", "_lo")))
     return r.withColumn("_flier", (v > F.col("whisker_hi")) | (v < F.col("whisker_lo")))
 
 
@@ -246,15 +246,6 @@ def scatter_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return out
 
 
-def chart_id(text: str) -> str:
-    """A file-safe chart name: trimmed; spaces and slashes to ``_``; ``%`` to ``Percent``;
-    parentheses removed."""
-    t = text.strip()
-    for a in (" ", "/", "\\"):
-        t = t.replace(a, "_")
-    return t.replace("%", "Percent").replace("(", "").replace(")", "")
-
-
 def chart_manifest(df: DataFrame, names: Sequence[str], flag: str = "explicit",
                    category: str = "track_genre",
                    pairs: Sequence[tuple[str, str]] = (("danceability", "popularity"),
@@ -267,22 +258,22 @@ def chart_manifest(df: DataFrame, names: Sequence[str], flag: str = "explicit",
     for c in names:
         s = stats[c]
         if s["n"] and s["min"] < s["max"]:
-            out.append((chart_id(f"hist_{c}"), "histogram"))
+            out.append((f"hist_{c}", "histogram"))
     for c in names:
         if stats[c]["n"]:
-            out.append((chart_id(f"box_{c}"), "boxplot"))
+            out.append((f"box_{c}", "boxplot"))
     if len(names) >= 2:
         out.append(("correlation_heatmap", "heatmap"))
     for c in (flag, category):
         if c in df.columns:
-            out.append((chart_id(f"count_{c}"), "count"))
+            out.append((f"count_{c}", "count"))
     usable = [(x, y) for x, y in pairs if x in df.columns and y in df.columns]
     if usable:
         row = df.agg(*[F.count_if(as_double(df, x).isNotNull() & as_double(df, y).isNotNull())
                        .alias(f"p{i}") for i, (x, y) in enumerate(usable)]).collect()[0]
         for i, (x, y) in enumerate(usable):
             if row[f"p{i}"]:
-                out.append((chart_id(f"relationship_{y}_{x}"), "scatter"))
+                out.append((f"relationship_{y}_{x}", "scatter"))
     return [(i + 1, c, k) for i, (c, k) in enumerate(out)]
 
 
@@ -298,7 +289,7 @@ def write_chart_data(series: DataFrame, chart_root: str) -> str:
 
 
 __all__ = [
-    "binned_kde_curve", "bin_index", "boxplot_fliers", "boxplot_stats", "chart_id",
+    "binned_kde_curve", "bin_index", "boxplot_fliers", "boxplot_stats",
     "chart_manifest", "finite_stats", "histogram", "kde_curve", "scatter_pairs",
     "write_chart_data",
 ]

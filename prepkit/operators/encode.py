@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import col, round_half_even
+from prepkit.sources.versioned import written
 from prepkit.operators.split import HASH_COL
 
 
@@ -80,8 +81,9 @@ def positions(df: DataFrame, order: Sequence[str], out: str = "rank",
     range of the table; the offset table has one row per partition.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in order]).withColumn(
-        "_part", F.spark_partition_id())
+    # Range boundaries are sampled, so the partitions are written down once for both uses.
+    ranged = written(df.repartitionByRange(parts, *[F.col(c) for c in order]).withColumn(
+        "_part", F.spark_partition_id()))
     inside = Window.partitionBy("_part").orderBy(*[F.col(c) for c in order])
     local = ranged.withColumn("_local", F.row_number().over(inside) - 1)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -41,14 +41,14 @@ def iqr_bounds(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame
     names = present(df, names)
     fences = fences_from_counts(value_counts_long(df, names), k=k)
     return (_column_list(df, names).join(fences, "column", "left")
-            .coalesce(1).sortWithinPartitions("_i")
+            .repartition(1).sortWithinPartitions("_i")
             .select("column", "q1", "q3", "iqr", "lower", "upper"))
 
 
 def outlier_counts_from_counts(counts: DataFrame, group: Sequence[str] = (),
                                k: float = 1.5) -> DataFrame:
     """``group..., column, n_values, n_outliers``: value counts strictly outside the fences
-    of their own ``(group, column)``, all in one window pass over the counts."""
+    of their own ``(group, column)``."""
     keys = [*[col(g) for g in group], F.col("column")]
     r = with_quantiles(counts, (0.25, 0.75), group)
     iqr = F.col("_q1") - F.col("_q0")
@@ -64,7 +64,7 @@ def iqr_outlier_counts(df: DataFrame, names: Sequence[str], k: float = 1.5) -> D
     names = present(df, names)
     out = outlier_counts_from_counts(value_counts_long(df, names), k=k)
     return (_column_list(df, names).join(out, "column", "left")
-            .coalesce(1).sortWithinPartitions("_i")
+            .repartition(1).sortWithinPartitions("_i")
             .select("column", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers")))
 
 

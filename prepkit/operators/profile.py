@@ -199,7 +199,7 @@ def describe_numeric(df: DataFrame, names: Sequence[str] | None = None,
                      r(F.col("q")[2]).alias("p75"), r(F.col("max")).alias("max"))
     cols = small_table(_spark(df), [(n, i) for i, n in enumerate(names)], "column string, _i int")
     # Every listed column gets a row, also when it holds no value at all.
-    return (cols.join(stats, "column", "left").coalesce(1).sortWithinPartitions("_i")
+    return (cols.join(stats, "column", "left").repartition(1).sortWithinPartitions("_i")
             .select("column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                     "mean", "std", "min", "p25", "p50", "p75", "max"))
 
@@ -392,7 +392,7 @@ def dataset_summary(df: DataFrame, digits: int = 2) -> DataFrame:
                     round_half_even(F.try_divide(F.col("missing") * F.lit(100.0), F.col("_rows")),
                                     digits).alias("pct"),
                     F.coalesce("n_unique", F.lit(0)).cast("bigint").alias("n_unique"))
-            .coalesce(1).sortWithinPartitions("position"))
+            .repartition(1).sortWithinPartitions("position"))
 
 
 def missing_and_numeric_profile(df: DataFrame, digits: int = 2) -> DataFrame:
@@ -400,7 +400,7 @@ def missing_and_numeric_profile(df: DataFrame, digits: int = 2) -> DataFrame:
     miss = missing_by_column(df, digits)
     desc = describe_numeric(df, digits=digits)
     out = miss.join(desc, "column", "left")
-    return out.coalesce(1).sortWithinPartitions("position").select(
+    return out.repartition(1).sortWithinPartitions("position").select(
         "column", "dtype", "missing", "pct", "count", "mean", "std", "min", "p25", "p50",
         "p75", "max")
 

@@ -8,11 +8,10 @@ Exact quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted v
 as ``a * (1 - t) + b * t`` between the order statistics ``a`` and ``b`` around it, with
 the multiply-add fused into one rounding as DuckDB's ``quantile_cont`` computes it, so
 rounded results agree with it to the last bit. They are read from the value-count table
-``(group..., column, value, n)``: a window sorted by value gives each distinct value the
-range of ranks it covers, and the two order statistics are picked by rank. The sort is
-external (it spills), works per ``(group, column)`` over distinct values rather than
-rows, and never holds a column in memory; for columns whose distinct values grow with
-the data, the ``approx`` operators bound the work instead.
+``(group..., column, value, n)``: running counts in value order give each distinct value the
+range of ranks it covers, and the two order statistics are picked by rank. Each column is
+cut into parts that different tasks sort, so the work spreads however many distinct values
+a column or a group has.
 """
 
 from __future__ import annotations
@@ -25,14 +24,8 @@ from pyspark.sql import functions as F
 from prepkit.functions.exprs import col, null_if_nan, unpivot_values
 
 QUARTILES = (0.25, 0.5, 0.75)
-
-
-def percentile_array(value: Column, probs: Sequence[float], weight: Column | None = None) -> Column:
-    """Exact interpolated percentiles of ``value`` (optionally weighted by a count)."""
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    if weight is None:
-        return F.percentile(value, ps)
-    return F.percentile(value, ps, weight)
+# Parts of a column's distinct values that are sorted separately.
+VALUE_PARTS = 64
 
 
 _SPLIT = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
@@ -62,58 +55,51 @@ def fused_multiply_add(a: Column, b: Column, c: Column) -> Column:
     return F.when(ok, fused).otherwise(p + c)
 
 
-def with_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = (),
-                   moments: bool = False) -> DataFrame:
-    """The value-count rows with per-``(group, column)`` window columns added:
-    ``_total`` (present values), ``_q0 .. _q<k>`` (exact quantiles at ``probs``) and, with
-    ``moments``, ``_mean`` and ``_m2`` (sum of squared deviations).
+def beside(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds the columns of ``figures`` to the rows with equal ``keys``; nulls are equal."""
+    named = figures.select(*[col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                           *[col(c) for c in figures.columns if c not in keys])
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same &= col(k).eqNullSafe(F.col(f"_key{i}"))
+    return rows.join(named, same, "left").drop(*[f"_key{i}" for i in range(len(keys))])
 
-    Everything is computed over one partitioning by ``(group, column)``, sorted by value,
-    so later per-value steps (fences, whiskers, outlier flags) need no join or shuffle.
-    """
-    keys = [*[col(g) for g in group], F.col("column")]
-    part = Window.partitionBy(*keys)
-    upto = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    present_n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
-    r = (counts.withColumn("_n", present_n)
-         .withColumn("_cum", F.sum("_n").over(upto))
-         .withColumn("_total", F.sum("_n").over(part)))
-    first = F.col("_cum") - F.col("_n")
 
-    def covers(rank):
-        return (F.col("_n") > 0) & (first <= rank) & (rank < F.col("_cum"))
+def with_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
+    """The value-count rows with ``_total`` (present values) and ``_q0 .. _q<k>`` (exact
+    quantiles at ``probs``) of their ``(group, column)``."""
+    found = exact_quantiles(counts, probs, group)
+    keys = [*group, "column"]
+    return beside(counts, found.select(
+        *[col(k) for k in keys], F.col("n_values").alias("_total"),
+        *[F.col("q")[i].alias(f"_q{i}") for i in range(len(probs))]), keys)
 
-    qs = {}
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_total") - F.lit(1)).cast("double")
-        k = F.floor(pos)
-        t = pos - k
-        a = F.max(F.when(covers(k), F.col("value"))).over(part)
-        b = F.max(F.when(covers(k + 1), F.col("value"))).over(part)
-        qs[f"_q{i}"] = F.when((t == 0) | b.isNull(), a).otherwise(
-            fused_multiply_add(a, F.lit(1.0) - t, b * t))
-    r = r.withColumns(qs)
-    if moments:
-        # Sums of value - min keep the moments exact for large values with a small spread.
-        r = r.withColumn("_min", F.min("value").over(part))
-        shifted = F.col("_n") * (F.col("value") - F.col("_min"))
-        r = r.withColumn("_mean", F.col("_min") + F.try_divide(
-            F.sum(F.when(F.col("_n") > 0, shifted)).over(part), F.col("_total")))
-        dev = F.col("value") - F.col("_mean")
-        r = r.withColumn("_m2", F.sum(F.when(F.col("_n") > 0, F.col("_n") * dev * dev)).over(part))
-    return r
-
-
-def _running_counts(counts: DataFrame, keys: list) -> DataFrame:
+
+def _running_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds ``_n`` (count of present values), ``_cum`` (running count in value order),
-    ``_total`` and ``_min`` per ``(group, column)``."""
-    part = Window.partitionBy(*keys)
-    upto = part.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ``_total`` and ``_shift`` (the smallest finite value, or 0) per ``(group, column)``.
+
+    Approximate quantiles of the distinct values cut each column into ``VALUE_PARTS`` parts.
+    Each part is sorted on its own and starts from the exact count of the parts before it, so
+    that no task sorts a whole column.
+    """
+    names = [col(k) for k in keys]
+    shares = [i / VALUE_PARTS for i in range(1, VALUE_PARTS)]
+    points = counts.groupBy(*names).agg(F.percentile_approx("value", shares, 1000).alias("_points"))
+    part = F.size(F.filter(F.coalesce("_points", F.array()), lambda p: p < F.col("value")))
     present_n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
-    return (counts.withColumn("_n", present_n)
-            .withColumn("_cum", F.sum("_n").over(upto))
-            .withColumn("_total", F.sum("_n").over(part))
-            .withColumn("_min", F.min("value").over(part)))
+    placed = beside(counts, points, keys).withColumn("_part", part).withColumn("_n", present_n).drop("_points")
+    finite_value = F.when(F.abs("value") < F.lit(float("inf")), F.col("value"))
+    parts = placed.groupBy(*names, "_part").agg(F.sum("_n").alias("_in"), F.min(finite_value).alias("_least"))
+    whole = Window.partitionBy(*names)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*names, "_part", F.coalesce(F.sum("_in").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_in").over(whole).alias("_total"),
+                         F.coalesce(F.min("_least").over(whole), F.lit(0.0)).alias("_shift"))
+    upto = Window.partitionBy(*names, "_part").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (beside(placed, parts, [*keys, "_part"])
+            .withColumn("_cum", F.sum("_n").over(upto) + F.col("_before")))
 
 
 def _picks(probs: Sequence[float]) -> tuple[list, list]:
@@ -143,18 +129,20 @@ def describe_counts(counts: DataFrame, probs: Sequence[float] = QUARTILES,
     n`` rows (a null ``value`` row counts missing cells and only keeps the group).
 
     One window gives running counts; one aggregation picks the order statistics and sums
-    the moments of ``value - min``, which stay exact for large values with a small spread.
+    the moments of the values less the smallest finite one, which stay exact for large values
+    with a small spread.
     """
     keys = [*[col(g) for g in group], F.col("column")]
     aggs, qs = _picks(probs)
     present_ = F.col("_n") > 0
-    d = F.col("value") - F.col("_min")
-    agg = _running_counts(counts, keys).groupBy(*keys).agg(
-        F.max("_total").alias("count"), F.max("_min").alias("min"), F.max("value").alias("max"),
+    d = F.col("value") - F.col("_shift")
+    agg = _running_counts(counts, [*group, "column"]).groupBy(*keys).agg(
+        F.max("_total").alias("count"), F.max("_shift").alias("_shift"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
         F.sum(F.when(present_, F.col("_n") * d)).alias("_s1"),
         F.sum(F.when(present_, F.col("_n") * d * d)).alias("_s2"), *aggs)
     n = F.col("count").cast("double")
-    mean = F.col("min") + F.try_divide(F.col("_s1"), n)
+    mean = F.col("_shift") + F.try_divide(F.col("_s1"), n)
     m2 = F.col("_s2") - F.try_divide(F.col("_s1") * F.col("_s1"), n)
     var = F.try_divide(F.greatest(m2, F.lit(0.0)), n - F.lit(1.0))
     std = F.when(F.col("count") >= 2, F.sqrt(var))
@@ -168,7 +156,7 @@ def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[s
     (``group..., column, value, n`` with present values); ``q`` aligns with ``probs``."""
     keys = [*[col(g) for g in group], F.col("column")]
     aggs, qs = _picks(probs)
-    agg = _running_counts(counts, keys).groupBy(*keys).agg(F.max("_total").alias("n_values"), *aggs)
+    agg = _running_counts(counts, [*group, "column"]).groupBy(*keys).agg(F.max("_total").alias("n_values"), *aggs)
     return agg.select(*keys, "n_values", F.array(*qs).alias("q"))
 
 

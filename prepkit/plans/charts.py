@@ -157,13 +157,13 @@ def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
                           F.col("corr").alias("y")))
     if flag in df.columns:
         fc = profile.flag_counts(df, flag)
-        parts.append(fc.select(F.lit(dist.chart_id(f"count_{flag}")).alias("chart_id"),
+        parts.append(fc.select(F.lit(f"count_{flag}").alias("chart_id"),
                                F.lit("count").alias("kind"), F.lit("count").alias("series"),
                                F.col("label"), F.lit(None).cast("double").alias("x"),
                                F.col("n").cast("double").alias("y")))
     if category in df.columns:
         tc = profile.top_categories(df, category, top_k)
-        parts.append(tc.select(F.lit(dist.chart_id(f"count_{category}")).alias("chart_id"),
+        parts.append(tc.select(F.lit(f"count_{category}").alias("chart_id"),
                                F.lit("count").alias("kind"), F.lit("count").alias("series"),
                                F.col("value").alias("label"), F.lit(None).cast("double").alias("x"),
                                F.col("n").cast("double").alias("y")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from prepkit.config import TrackConfig
 from prepkit.functions.exprs import as_double, col, present
 from prepkit.operators import encode, missing, outliers, profile, scale, split
-from prepkit.plans.tables import tracks
+from prepkit.plans.tables import output_dir, tracks
+from prepkit.sources import versioned
 
 
 def _split_rows(df: DataFrame, cfg: TrackConfig) -> DataFrame:
@@ -66,7 +67,15 @@ def preprocessing_pipeline(df: DataFrame, cfg: TrackConfig = TrackConfig()) -> d
     return out
 
 
+# Tables of a preparation run that are published beside the prepared rows.
+PUBLISHED = ("outliers", "outlier_summary", "prepared", "missing_analysis")
+
+
 def preprocess_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prepared track rows: split, encodings and both scalings of every row."""
-    cfg = TrackConfig()
-    return prepared_rows(_split_rows(tracks(spark, tables_dir), cfg), cfg)
+    """The full preparation run. Publishes outlier counts and summary, the prepared rows and the
+    missing-value analysis as one version, and returns the prepared rows: split, encodings
+    and both scalings of every row."""
+    tables = preprocessing_pipeline(tracks(spark, tables_dir))
+    out = output_dir(spark, "preprocess_tracks", tables_dir)
+    version = versioned.publish(spark, out, {name: tables[name] for name in PUBLISHED})
+    return spark.read.parquet(f"{version}/prepared")

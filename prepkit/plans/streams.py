@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.plans.sqltext import missing_sql
-from prepkit.plans.tables import TRACK_COLUMN_TYPES, TRACK_TABLE, output_dir
+from prepkit.plans.tables import TRACK_COLUMN_TYPES, TRACK_TABLE, output_dir, table_path
+from prepkit.sources import versioned
 from prepkit.streaming import tracks as st
 
-_GLOB = f"{TRACK_TABLE}.parquet"
-
-
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.read_stream(spark, tables_dir, _GLOB)
+    """The track table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(tables_dir, TRACK_TABLE)
+    if versioned.is_folder(spark, path):
+        return st.read_stream(spark, path)
+    return st.read_stream(spark, tables_dir, f"{TRACK_TABLE}.parquet")
 
 
 def _result(spark: SparkSession, out: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,22 +23,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer input splits than the session has cores.
-
-    A small file stored as one parquet row group is read by a single task, which then
-    runs every per-row step of the job alone. Such a scan is redistributed round-robin
-    over the cores; a scan with enough splits, as any large table has, is left as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One catalogue table stored as ``<tables_dir>/<name>.parquet``."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,29 +33,15 @@ def tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
-
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local session without one gets a fresh private folder, which is then registered as
-    the session's checkpoint folder so later jobs share it.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jdir.get() if jdir.isDefined() else None
-    if d:
-        return d.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="prepkit-")
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``, else the
+    session's warehouse folder."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return d.rstrip("/")
 
 
 # Storage layout of the jobs' written tables; a new layout gets a new folder, so state
 # written in an older layout is never read as if it were current.
-LAYOUT = "jobs-v2"
+LAYOUT = "jobs-v3"
 
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:

@@ -4,8 +4,8 @@ The table holds, per ``(track_id, track_genre)``, the newest exported version (l
 ``exported_at``, then larger ``export_id``, then larger ``row_no``) and the number of
 distinct ``(export_id, row_no)`` rows seen for it. A merge:
 
-1. drops exports already applied (a ledger of export ids is stored with the table), so
-   re-applying an export changes nothing;
+1. drops rows already applied (a ledger of their ``(export_id, row_no)`` is stored with the
+   table), so re-applying an export changes nothing and its late rows still count;
 2. reduces the new rows to one candidate per key with a ``max`` over a version struct,
    which aggregates map-side and so tolerates keys that repeat in many exports;
 3. unions the candidates with the current state and reduces again;
@@ -14,7 +14,7 @@ distinct ``(export_id, row_no)`` rows seen for it. A merge:
 
 Readers take the newest committed version, so a merge that stops half way leaves the
 previous version in place. Because the reduction is a ``max`` and a sum over disjoint
-exports, applying exports in any order, or in any batches, gives the same table.
+rows, applying exports in any order, or in any batches, gives the same table.
 """
 
 from __future__ import annotations
@@ -50,13 +50,14 @@ def merge_exports(spark: SparkSession, updates: DataFrame, table_dir: str) -> st
     if last:
         state = spark.read.parquet(f"{last}/state")
         ledger = spark.read.parquet(f"{last}/ledger")
-        new = updates.join(ledger, "export_id", "left_anti")
+        seen = ledger.select(*[F.col(c).alias(f"_{c}") for c in ROW_KEY])
+        new = updates.join(seen, F.expr(" and ".join(f"{c} <=> _{c}" for c in ROW_KEY)), "left_anti")
     cand = _candidates(new)
-    applied = new.select("export_id").distinct()
+    applied = new.select(*ROW_KEY).distinct()
     if state is not None:
         cand = (state.unionByName(cand).groupBy(*KEY)
                 .agg(F.max("latest").alias("latest"), F.sum("n_versions").alias("n_versions")))
-        applied = ledger.unionByName(applied).distinct()
+        applied = ledger.unionByName(applied)
     return versioned.publish(spark, table_dir, {"state": cand, "ledger": applied})
 
 

@@ -8,6 +8,7 @@ way leaves the previous version current. Works on any Hadoop file system.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Writes the rows once to the cluster's shared folder and reads them back.
+
+    What follows sees the same rows however often it reads them, also after an executor is
+    lost. The folder is ``spark.checkpoint.dir``, else the session's warehouse folder.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{root.rstrip('/')}/prepkit-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers with a commit marker, ascending."""
     fs, root, jvm = _fs(spark, table_dir)
