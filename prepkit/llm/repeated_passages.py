@@ -31,17 +31,20 @@ PHRASES_IN_TASK = 256
 # Texts are parsed in pieces that fit a processor's cache.
 PARSED_BYTES = 1 << 16
 
-_PHRASE = "trigger bigint, phrase bigint, start int, strings int"
+_PHRASE = "trigger bigint, phrase bigint, start int, strings int, lead int"
+# Successive strings that are compared by their common bytes first.
+STEP = 8
 
 
 def parse(text: FlatText, length: int) -> tuple[np.ndarray, ...]:
-    """The phrases of each text: row, trigger, phrase, first string's start, and strings.
+    """The phrases of each text: row, trigger, phrase, first string's start, strings, and lead.
 
-    ``trigger`` and ``phrase`` are fingerprints of the bytes that belong to them.
+    ``trigger`` and ``phrase`` are fingerprints of the bytes that belong to them, and ``lead``
+    is the distance from the phrase's start to the trigger.
     """
     n, pieces = len(text.data), length - TRIGGER_BYTES + 1
     if n < length:
-        return (np.zeros(0, dtype=np.int64),) * 5
+        return (np.zeros(0, dtype=np.int64),) * 6
     prints = text.fingerprints()
     hashes = prints.all_of(TRIGGER_BYTES)
     # The place in the low bits makes the first of equal hashes the lowest.
@@ -66,7 +69,7 @@ def parse(text: FlatText, length: int) -> tuple[np.ndarray, ...]:
     trigger = (lowest[begin] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     row = text.row_of(begin)
     return row, hashes[trigger], prints.of(begin, begin + strings - 1 + length), \
-        begin - text.bounds[row], strings
+        begin - text.bounds[row], strings, trigger - begin
 
 
 def phrases(text: Column, length: int) -> Column:
@@ -77,10 +80,10 @@ def phrases(text: Column, length: int) -> Column:
             row, *columns = parse(own, length)
             parts.append(columns)
             counts.append(np.bincount(row, minlength=own.rows))
-        columns = [np.concatenate([p[i] for p in parts] or [[]]) for i in range(4)]
-        kinds = (np.int64, np.int64, np.int32, np.int32)
+        columns = [np.concatenate([p[i] for p in parts] or [[]]) for i in range(5)]
+        kinds = (np.int64, np.int64, np.int32, np.int32, np.int32)
         structs = pa.StructArray.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)],
-                                             ["trigger", "phrase", "start", "strings"])
+                                             ["trigger", "phrase", "start", "strings", "lead"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), structs)
 
     return F.arrow_udf(of, f"array<struct<{_PHRASE.replace(' ', ':').replace(',:', ',')}>>")(text)
@@ -131,6 +134,27 @@ def _ordered(length: int):
     return repeated
 
 
+def _pieces(length: int):
+    def of(phrases: pa.Array, leads: pa.Array) -> pa.Array:
+        """Cuts phrases into pieces of up to ``STEP`` strings, at equal distances from the trigger.
+
+        ``core`` is the fingerprint of the bytes that all strings of a whole piece share. If it
+        occurs once, so do they.
+        """
+        out = []
+        for data, lead in zip(phrases.to_pylist(), leads.to_pylist(), strict=True):
+            strings = len(data) - length + 1
+            last = np.arange(lead % STEP, strings + STEP - 1, STEP)
+            first = np.maximum(last - STEP + 1, 0)
+            prints = Fingerprints(mix(np.frombuffer(data, dtype=np.uint8)))
+            cores = prints.of(last, last - STEP + 1 + length).view(np.int64)
+            ends = np.minimum(last, strings - 1) + length
+            out.append([{"core": c, "place": a, "bytes": data[a:b]} for c, a, b in
+                        zip(cores.tolist(), first.tolist(), ends.tolist(), strict=True)])
+        return pa.array(out, pa.list_(pa.struct([("core", pa.int64()), ("place", pa.int32()), ("bytes", pa.binary())])))
+    return of
+
+
 def _all_suffixes(length: int):
     def of(phrases: pa.Array) -> pa.Array:
         out = []
@@ -151,14 +175,15 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     triggers = parsed.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
     shared = written(parsed.join(triggers, "trigger", "left_semi"))
     kinds = written(shared.groupBy("trigger", "phrase").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "start", "strings")).alias("one")))
+        F.count("*").alias("n"), F.min(F.struct("text_key", "start", "strings", "lead")).alias("one")))
     settled = shared.join(kinds.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi") \
         .select("text_key", "start", "strings").distinct()
 
     edges = kinds.groupBy("trigger").agg(F.count("*").alias("kinds"), F.min("n").alias("least")) \
         .where("kinds > 1 and least = 1").select("trigger", "kinds")
     wanted = kinds.join(edges, "trigger").select("trigger", "kinds", (F.col("n") == 1).alias("once"), "one.*")
-    by_text = wanted.groupBy("text_key").agg(F.collect_list(F.struct("start", "strings", "trigger", "kinds", "once")).alias("own"))
+    by_text = wanted.groupBy("text_key").agg(
+        F.collect_list(F.struct("start", "strings", "lead", "trigger", "kinds", "once")).alias("own"))
     cut = F.arrow_udf(_cut_out, "array<binary>")
     texts = docs.join(by_text, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("own").alias("own"))
     edge = written(texts.select("text_key", F.explode(F.arrays_zip("own", cut(
@@ -169,7 +194,13 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
            .agg(F.collect_list(F.struct("text_key", "start", "once", "bytes")).alias("members"))
            .select(F.explode(F.arrow_udf(_ordered(length), "array<struct<text_key:bigint,start:int,strings:int>>")(
                "members")).alias("r")).select("r.*"))
+    # Most strings of a common trigger reach into bytes that no other text has.
     many = (edge.where(F.col("kinds") > PHRASES_IN_TASK)
+            .select("text_key", "start", "once", "trigger", F.explode(
+                F.arrow_udf(_pieces(length), "array<struct<core:bigint,place:int,bytes:binary>>")("bytes", "lead")).alias("s"))
+            .select("text_key", (F.col("start") + F.col("s.place")).alias("start"), "once", "trigger", "s.core", "s.bytes"))
+    cores = many.groupBy("trigger", "core").agg(F.count("*").alias("n")).where("n > 1").select("trigger", "core")
+    many = (many.join(cores, ["trigger", "core"], "left_semi")
             .select("text_key", "start", "once", "trigger", F.explode(
                 F.arrow_udf(_all_suffixes(length), "array<struct<suffix:bigint,place:int>>")("bytes")).alias("s"))
             .select("text_key", (F.col("start") + F.col("s.place")).alias("start"), "once", "trigger", "s.suffix"))
