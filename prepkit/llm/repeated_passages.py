@@ -199,15 +199,22 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
             .select("text_key", "start", "once", "trigger", F.explode(
                 F.arrow_udf(_pieces(length), "array<struct<core:bigint,place:int,bytes:binary>>")("bytes", "lead")).alias("s"))
             .select("text_key", (F.col("start") + F.col("s.place")).alias("start"), "once", "trigger", "s.core", "s.bytes"))
-    cores = many.groupBy("trigger", "core").agg(F.count("*").alias("n")).where("n > 1").select("trigger", "core")
-    many = (many.join(cores, ["trigger", "core"], "left_semi")
+    pieces = many.withColumn("piece", F.xxhash64("bytes"))
+    alike = ["trigger", "core", "piece"]
+    shapes = written(pieces.groupBy(*alike).agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "start", "once", "bytes")).alias("one")))
+    whole = pieces.where("once").join(shapes.where("n > 1").select(*alike), alike, "left_semi") \
+        .select("text_key", "start", (F.length("bytes") - (length - 1)).alias("strings"))
+    cores = shapes.groupBy("trigger", "core").agg(F.count("*").alias("n")).where("n > 1").select("trigger", "core")
+    many = (shapes.join(cores, ["trigger", "core"], "left_semi")
+            .select("trigger", "one.text_key", "one.start", "one.bytes", (F.col("one.once") & (F.col("n") == 1)).alias("once"))
             .select("text_key", "start", "once", "trigger", F.explode(
                 F.arrow_udf(_all_suffixes(length), "array<struct<suffix:bigint,place:int>>")("bytes")).alias("s"))
             .select("text_key", (F.col("start") + F.col("s.place")).alias("start"), "once", "trigger", "s.suffix"))
     twice = many.groupBy("trigger", "suffix").agg(F.count("*").alias("n")).where("n > 1").select("trigger", "suffix")
     many = many.where("once").join(twice, ["trigger", "suffix"], "left_semi") \
         .select("text_key", "start", F.lit(1).alias("strings"))
-    return settled.unionByName(few).unionByName(many)
+    return settled.unionByName(few).unionByName(whole).unionByName(many)
 
 
 def _remove(length: int):
