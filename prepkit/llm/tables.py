@@ -2,24 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from prepkit.sources.versioned import written
 
-def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
+__all__ = ["read", "written"]
 
-def written(df: DataFrame) -> DataFrame:
-    """Writes the rows to the cluster's shared folder and reads them back.
 
-    What follows starts from files that every executor can read, so a lost executor costs
-    only its running tasks. The folder is ``spark.checkpoint.dir``; a session without one
-    writes below its warehouse folder.
-    """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{root.rstrip('/')}/prepkit-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
