@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.exprs import col, is_missing, round_half_even
+from prepkit.functions.exprs import col, finite, is_missing, round_half_even, unpivot_values
 from prepkit.operators.outliers import outlier_counts_from_counts
-from prepkit.operators.stats import describe_long, value_counts_long
+from prepkit.operators.stats import beside, describe_counts, describe_long, value_counts_long
+from prepkit.sources.versioned import written
 
 
 def with_group(df: DataFrame, name: str, alias: str = "genre", unknown: str = "Unknown") -> DataFrame:
@@ -104,6 +105,48 @@ def profile_by_source(df: DataFrame, source: str = "export_id", row_key: str = "
                  F.count_distinct("_key").alias("n_tracks")))
 
 
+def feature_drift(df: DataFrame, features: Sequence[str], group: str = "export_id") -> DataFrame:
+    """``export_id, column, count, mean, p25, p50, p75`` of the finite values of each group,
+    beside the whole table's figures, whose names start with ``all_``.
+
+    Both come from one table of value counts, so the rows are read once. A group without
+    finite values of a feature has count 0 and null figures there.
+    """
+    value = F.when(finite(F.col("value")), F.col("value")).alias("value")
+    counts = written(unpivot_values(df, features, keep=(group,)).select(col(group), "column", value)
+                     .groupBy(col(group), "column", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    def figures(d: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame:
+        quartiles = [F.col("q")[i].alias(f"{prefix}{p}") for i, p in enumerate(("p25", "p50", "p75"))]
+        return d.select(*[col(k) for k in keys], F.col("count").alias(f"{prefix}count"),
+                        F.col("mean").alias(f"{prefix}mean"), *quartiles)
+
+    own = figures(describe_counts(counts, group=(group,)), (group, "column"))
+    whole = describe_counts(counts.groupBy("column", "value").agg(F.sum("n").alias("n")))
+    return beside(own, figures(whole, ("column",), "all_"), ("column",))
+
+
+def load_delays(df: DataFrame, exports: DataFrame, row_key: Sequence[str] = ("export_id", "row_no"),
+                feed: str = "source") -> DataFrame:
+    """``source, day, n_rows, p25_hours, p50_hours, p75_hours, max_hours``: hours from export to
+    arrival, per feed and UTC day of the export.
+
+    Repeated deliveries of a row count once. Delays are counted per export before the feeds
+    are joined, so the join sees distinct delays only.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
+    hours = (F.unix_micros("loaded_at") - F.unix_micros("exported_at")) / F.lit(3.6e9)
+    delays = (df.dropDuplicates(list(row_key)).groupBy("export_id", day.alias("day"), hours.alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    counts = written(delays.join(exports.select("export_id", col(feed)), "export_id", "left")
+                     .groupBy(col(feed), "day", F.lit("delay").alias("column"), "value")
+                     .agg(F.sum("n").alias("n")))
+    found = describe_counts(counts, group=(feed, "day"))
+    return found.select(col(feed), "day", F.col("count").alias("n_rows"), F.col("q")[0].alias("p25_hours"),
+                        F.col("q")[1].alias("p50_hours"), F.col("q")[2].alias("p75_hours"),
+                        F.col("max").alias("max_hours"))
+
+
 def quality_by_feed(exports: DataFrame, status: DataFrame, per_export: DataFrame,
                     feed: str = "source", n_file_columns: int = 21) -> DataFrame:
     """Per feed: exports by status, data rows, missing-cell and late-row shares of the

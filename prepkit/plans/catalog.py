@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.config import FEATURES, FILE_COLUMNS
 from prepkit.operators import grouped
-from prepkit.plans.sqltext import clean_sql, mean_sql, missing_sql, moments_source, rounded_sql, std_sql
-from prepkit.plans.tables import output_dir, tracks
+from prepkit.plans.sqltext import (
+    clean_sql,
+    finite_sql,
+    mean_sql,
+    missing_sql,
+    moments_source,
+    quantiles_sql,
+    rounded_sql,
+    std_sql,
+)
+from prepkit.plans.tables import EXPORTS_TABLE, output_dir, read_table, tracks
 from prepkit.sources import snapshot
 
 
@@ -93,6 +102,49 @@ FROM track_records GROUP BY export_id
 """
 
 
+def feature_drift_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and quartiles of each feature per export beside the whole table's, to
+    spot feeds or days whose values drift."""
+    exports = read_table(spark, tables_dir, EXPORTS_TABLE).select("export_id", "source", "exported_at")
+    drift = grouped.feature_drift(tracks(spark, tables_dir), FEATURES)
+    return drift.join(exports, "export_id", "left").select(
+        "export_id", "source", "exported_at", *[c for c in drift.columns if c != "export_id"])
+
+
+_FINITE_BY_EXPORT = " UNION ALL ".join(
+    f"SELECT export_id, '{c}' AS \"column\", "
+    f"CASE WHEN {finite_sql(chr(34) + c + chr(34))} THEN CAST(\"{c}\" AS DOUBLE) END AS v FROM track_records"
+    for c in FEATURES)
+_Q1, _Q2, _Q3 = quantiles_sql("v")
+FEATURE_DRIFT_BY_EXPORT_SQL = f"""
+WITH v AS ({_FINITE_BY_EXPORT}),
+own AS (SELECT export_id, "column", count(v) AS count, avg(v) AS mean, {_Q1} AS p25, {_Q2} AS p50, {_Q3} AS p75
+        FROM v GROUP BY 1, 2),
+whole AS (SELECT "column", count(v) AS all_count, avg(v) AS all_mean, {_Q1} AS all_p25, {_Q2} AS all_p50,
+                 {_Q3} AS all_p75 FROM v GROUP BY 1)
+SELECT own.export_id, e.source, e.exported_at, own."column", count, mean, p25, p50, p75,
+       all_count, all_mean, all_p25, all_p50, all_p75
+FROM own JOIN whole ON whole."column" = own."column" LEFT JOIN track_exports e ON e.export_id = own.export_id
+"""
+
+
+def load_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and maximum of the hours between export and arrival, per feed and export
+    day, to size the lateness that streaming jobs allow for."""
+    return grouped.load_delays(tracks(spark, tables_dir), read_table(spark, tables_dir, EXPORTS_TABLE))
+
+
+LOAD_DELAY_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT export_id, row_no, exported_at, loaded_at FROM track_records),
+d AS (SELECT e.source, CAST(r.exported_at AS DATE) AS day,
+             (epoch_us(r.loaded_at) - epoch_us(r.exported_at)) / 3.6e9::DOUBLE AS h
+      FROM r LEFT JOIN track_exports e ON e.export_id = r.export_id)
+SELECT source, day, count(*) AS n_rows, quantile_cont(h, 0.25) AS p25_hours,
+       quantile_cont(h, 0.5) AS p50_hours, quantile_cont(h, 0.75) AS p75_hours, max(h) AS max_hours
+FROM d GROUP BY 1, 2
+"""
+
+
 def current_track_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-track table after merging every export: per track and genre, the
     newest exported version. Re-running merges nothing new and changes nothing."""

@@ -1,16 +1,19 @@
 """Jobs over the raw export files (``export_lines``) and the export list
 (``track_exports``): header naming, type inference, coercion failures, validation and
-the ingest of raw exports into typed track rows."""
+the ingest of raw exports into typed track rows; and the track table as CSV files."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from prepkit.config import FILE_COLUMNS
+from prepkit.config import FILE_COLUMN_TYPES, FILE_COLUMNS
+from prepkit.functions.exprs import NULL_TOKENS
 from prepkit.operators import grouped
 from prepkit.plans.sqltext import missing_sql
-from prepkit.plans.tables import EXPORTS_TABLE, LINES_TABLE, output_dir, read_table, tracks
-from prepkit.sources import export_files, versioned
+from prepkit.plans.tables import EXPORTS_TABLE, LINES_TABLE, output_dir, read_table, shared_dir, tracks
+from prepkit.sources import csv_files, export_files, versioned
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +63,22 @@ def ingest_track_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/tracks")
 
 
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The track table written as headered CSV files, with a blank header for the row number
+    as in the exports, and read back from them with values, types and nulls intact."""
+    path = f"{shared_dir(spark)}/prepkit-{uuid.uuid4().hex}"
+    csv_files.write_csv(tracks(spark, tables_dir).select(*FILE_COLUMNS).withColumnRenamed("row_no", ""), path)
+    row_number = "Unnamed: 0"
+    types = {row_number if c == "row_no" else c: t for c, t in FILE_COLUMN_TYPES.items()}
+    return csv_files.csv_scan(spark, path, multi_line=True, types=types).withColumnRenamed(row_number, "row_no")
+
+
+_TOKENS = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+CSV_SCAN_SQL = "SELECT " + ", ".join(
+    f'CASE WHEN "{c}" NOT IN ({_TOKENS}) THEN "{c}" END AS "{c}"' if t == "string" else f'"{c}"'
+    for c, t in FILE_COLUMN_TYPES.items()) + " FROM track_records"
+
+
 def source_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed that produces exports: exports typed, raw and lost, data rows, the share
     of missing cells and of late rows in typed rows, and exports whose declared row count

@@ -12,7 +12,7 @@ import pytest
 
 from prepkit.config import FEATURES
 from prepkit.operators import approx, profile
-from prepkit.sources.csv_files import csv_scan
+from prepkit.sources.csv_files import csv_scan, write_csv
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,20 @@ def test_csv_scan_reader_conventions(spark, scratch_dir):
         csv_scan(spark, path + ".missing")
 
 
+def test_csv_round_trip(spark, scratch_dir):
+    texts = ['a,b', '"', 'q "z"', "\\", 'end\\', "x\ny", "x\r\ny", "\r", "\n", " pad ", " NA ", "na", "007", "#c",
+             "\t", "'", "é漢😀", ",", '\\"', " "]
+    rows = [(t, i, i / 7, i % 2 == 0) for i, t in enumerate(texts)]
+    rows += [(t, 1, math.inf, None) for t in ("", "NA", "null", "-nan")] + [(None, None, -math.inf, True), (None,) * 4]
+    df = spark.createDataFrame(rows, "t string, ` ` bigint, d double, b boolean").repartition(3)
+    path = os.path.join(scratch_dir, "out")
+    write_csv(df, path, file_rows=4)
+    got = csv_scan(spark, path, multi_line=True, types=dict(df.dtypes))
+    assert got.dtypes == df.dtypes
+    want = [(None if r[0] in ("", "NA", "null", "-nan") else r[0], *r[1:]) for r in rows]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
 def test_infinite_mean_is_reported(spark):
     df = spark.createDataFrame([(1.0,), (math.inf,)], "v double")
     r = profile.describe_numeric(df).collect()[0]
