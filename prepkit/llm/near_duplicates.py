@@ -3,7 +3,7 @@
 A text is the set of its distinct five-word shingles. Several random trees split the
 distinct sets: a node sends each of its sets down the branches of one or two minwise tokens
 that the node chooses, so that similar sets keep meeting and others part. Small nodes are
-compared exhaustively. Links are confirmed on the full sets, and linked texts form groups.
+compared exhaustively, but for pairs that other links join already. Links are confirmed on the full sets, and linked texts form groups.
 
 Texts with equal sets are one entry from the start, whatever their number. In a large node,
 random blocks are compared before it branches: its members share many tokens, so the
@@ -28,9 +28,6 @@ SIMILARITY_PERCENT = 75
 TOKENS = 128
 # Pairs with a lower estimate, about five deviations under the limit, aren't confirmed.
 LEAST_ESTIMATE = 0.56
-# Pairs with this estimate, three deviations over the limit, count as linked when a node
-# chooses which pairs to confirm.
-SURE_ESTIMATE = 0.87
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -82,44 +79,41 @@ def _branches(node: str, tokens: str) -> Column:
     return F.array_compact(F.array(child(1), second))
 
 
-def _pairs_to_confirm(share: np.ndarray, all_pairs: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of members that decide how a node's members hang together.
+def _forest(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a spanning forest of highest similarity among a node's members.
 
-    ``share`` estimates the similarity of every two members. The pairs are those of a
-    spanning forest of highest similarity and, with ``all_pairs``, every other pair that the
-    forest's sure links don't join already.
+    ``share`` estimates the similarity of every two members.
     """
-    n = len(share)
-    parent, nearest = np.zeros(n, dtype=np.int64), share[0].copy()
+    parent, nearest = np.zeros(len(share), dtype=np.int64), share[0].copy()
     nearest[0] = -1.0
-    label, left, right = np.zeros(n, dtype=np.int64), [], []
-    for step in range(1, n):
+    left, right = [], []
+    for _ in range(1, len(share)):
         i = int(nearest.argmax())
-        j, likeness = parent[i], nearest[i]
-        label[i] = label[j] if likeness >= SURE_ESTIMATE else step
-        if likeness >= LEAST_ESTIMATE:
+        if nearest[i] >= LEAST_ESTIMATE:
             left.append(i)
-            right.append(j)
+            right.append(parent[i])
         closer = (share[i] > nearest) & (nearest >= 0)
         nearest[closer], parent[closer] = share[i][closer], i
         nearest[i] = -1.0
-    if all_pairs and n > 2:
-        a, b = np.nonzero(np.triu(share >= LEAST_ESTIMATE, 1) & (label[:, None] != label))
-        return np.r_[left, a].astype(np.int64), np.r_[right, b].astype(np.int64)
     return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
 
 
-def _alike(members: pa.Array, whole: pa.Array) -> pa.Array:
-    """The pairs to confirm among each node's members; ``whole``: the node isn't a block."""
+def _alike(members: pa.Array, apart: bool) -> pa.Array:
+    """Pairs to confirm in each node: a forest, or with ``apart`` all between its ``root`` groups."""
     flat = members.flatten()
     keys = flat.field("set_key")
     tokens = np.frombuffer(b"".join(flat.field("short").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
+    root = flat.field("root").dictionary_encode().indices.to_numpy() if apart else None
     ends = np.r_[0, np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))]
     left, right, shares, counts = [], [], [], [0]
-    for start, end, all_pairs in zip(ends[:-1], ends[1:], whole.to_pylist(), strict=True):
+    for start, end in zip(ends[:-1], ends[1:], strict=True):
         own = tokens[start:end]
         share = np.stack([(own == one).mean(axis=1) for one in own])
-        a, b = _pairs_to_confirm(share, all_pairs)
+        if apart:
+            group = root[start:end]
+            a, b = np.nonzero(np.triu(share >= LEAST_ESTIMATE, 1) & (group[:, None] != group))
+        else:
+            a, b = _forest(share)
         left.append(start + a)
         right.append(start + b)
         shares.append(share[a, b])
@@ -130,35 +124,61 @@ def _alike(members: pa.Array, whole: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pairs)
 
 
-def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct sets that met in a node and look alike.
+def _pairs(nodes: DataFrame, members: Column, apart: bool = False) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` that :func:`_alike` finds in the rows' ``members``."""
+    def alike(own: pa.Array) -> pa.Array:
+        return _alike(own, apart)
 
-    ``sets`` has one row per distinct set: ``set_key`` and ``tokens``.
-    """
-    # The last byte of each token is enough to estimate similarity, and a quarter of the size.
+    found = F.arrow_udf(alike, "array<struct<a:binary,b:binary,estimate:float>>")
+    return (nodes.select(F.explode(found(members)).alias("pair")).select("pair.*")
+            .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+            .agg(F.max("estimate").alias("estimate")))
+
+
+def _short(sets: DataFrame) -> DataFrame:
+    """The last byte of each token: enough to estimate similarity, and a quarter of the size."""
     last_bytes = F.transform("tokens", lambda t: F.lpad(F.hex(t.bitwiseAND(255)), 2, "0"))
-    short = sets.select("set_key", F.unhex(F.array_join(last_bytes, "")).alias("short"))
+    return sets.select("set_key", F.unhex(F.array_join(last_bytes, "")).alias("short"))
+
+
+def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` of distinct sets that hold each node together, and the small nodes.
+
+    ``sets`` has one row per distinct set: ``set_key`` and ``tokens``. The pairs grow with the
+    nodes' members, not with their square. Small nodes have rows ``node``, ``set_key``, for
+    :func:`pairs_apart` to compare what the pairs leave apart.
+    """
+    short = _short(sets)
     nodes = sets.select("set_key", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
-    alike = F.arrow_udf(_alike, "array<struct<a:binary,b:binary,estimate:float>>")
-    found = None
+    found = small = None
     for _ in range(depth):
         nodes = nodes.select("set_key", F.explode(_branches("node", "tokens")).alias("node"))
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = written(nodes.join(sizes, "node"))
         blocks = F.ceil(F.col("size") * 2 / node_size)
         block = F.when(F.col("size") > node_size, F.pmod(F.xxhash64("set_key", "node"), blocks)).otherwise(0)
-        pairs = (nodes.withColumn("block", block).join(short, "set_key")
-                 .groupBy("node", "block").agg(F.collect_list(F.struct("set_key", "short")).alias("members"),
-                      (F.max("size") <= node_size).alias("whole"))
-                 .select(F.explode(alike("members", F.col("whole"))).alias("pair")).select("pair.*")
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "estimate"))
-        pairs = written(pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate")))
+        met = (nodes.withColumn("block", block).join(short, "set_key")
+               .groupBy("node", "block").agg(F.collect_list(F.struct("set_key", "short")).alias("members")))
+        pairs = written(_pairs(met, F.col("members")))
+        own = nodes.where(F.col("size").between(3, node_size)).select("node", "set_key")
         found = pairs if found is None else found.unionByName(pairs)
+        small = own if small is None else small.unionByName(own)
         nodes = nodes.where(F.col("size") > node_size)
         if nodes.isEmpty():
             break
         nodes = nodes.join(sets, "set_key").select("set_key", "tokens", "node")
-    return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
+    return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate")), small
+
+
+def pairs_apart(small: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs that look alike and met in a small node, but are in different ``groups``."""
+    named = small.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
+        .withColumn("root", F.coalesce("root", "set_key"))
+    split = named.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("node")
+    met = (named.join(split, "node").join(_short(sets), "set_key").groupBy("node")
+           .agg(F.collect_list(F.struct("set_key", "short", "root")).alias("members")))
+    return _pairs(met, F.col("members"), apart=True).select("a", "b")
 
 
 def _shingle_sets(texts: pa.Array) -> pa.Array:
@@ -208,7 +228,8 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     some = sketched.where("n_shingles > 0")
     sets = written(some.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"),
                                                F.first("tokens").alias("tokens")))
-    pairs = written(candidates(sets.select("set_key", "tokens"), trees, node_size, depth))
+    found, small = candidates(sets.select("set_key", "tokens"), trees, node_size, depth)
+    pairs = written(found)
 
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = sets.select("set_key", "text_key").join(members, "set_key", "left_semi")
@@ -227,7 +248,11 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
     more = written(confirmed(rest, full))
     if not more.isEmpty():
-        groups = components(links.unionByName(more))
+        links = links.unionByName(more)
+        groups = components(links)
+    last = written(confirmed(pairs_apart(small, sets, groups), full))
+    if not last.isEmpty():
+        groups = components(links.unionByName(last))
 
     roots = sets.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
         .select("set_key", "key", F.coalesce("root", "set_key").alias("root"))
