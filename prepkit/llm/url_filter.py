@@ -90,11 +90,11 @@ def judge(pages: DataFrame, listed: DataFrame, url: str = "url", listed_url: str
         .withColumn("_block", _block(F.col("_url"), blocks)) \
         .join(F.broadcast(bloom), "_block", "left")
     own = _bits(F.col("_url"))
-    # Pages that the filter stops get no key, and so take no part in the join.
-    passed = F.when(F.col("_set").bitwiseAND(own) == own, F.col("_url"))
-    judged = judged.withColumn("_url", passed)
-    hits = judged.join(wanted.withColumn("_listed", F.lit(True)), "_url", "left")
-    return hits.withColumns({
+    passed = F.coalesce(F.col("_set").bitwiseAND(own) == own, F.lit(False))
+    # Only possible hits are joined with the list; in one outer join, all other pages would
+    # be shuffled too, under one null key.
+    hits = judged.where(passed).join(wanted.withColumn("_listed", F.lit(True)), "_url", "left")
+    return hits.unionByName(judged.where(~passed).withColumn("_listed", F.lit(False))).withColumns({
         "rule": F.col("_rule.rule"),
         "verdict": F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block"), F.lit("allow")),
     }).drop("_rule", "_url", "_block", "_set", "_listed")
