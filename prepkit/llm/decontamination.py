@@ -1,8 +1,8 @@
 """Benchmark passages in training texts, copied exactly or with edits.
 
-Short word sequences of the test items that are rare in the corpus are looked up in every
-text. Where one occurs, the passage around it is aligned with the whole item by the
-Smith-Waterman method over words, so that changed, missing and added words cost little.
+Short word sequences of the test items are looked up in every text. Where one occurs and the
+passage around it has enough of the item's words, the passage is aligned with the whole item by
+the Smith-Waterman method over words, so that changed, missing and added words cost little.
 """
 
 from __future__ import annotations
@@ -59,21 +59,9 @@ class Items:
             self.words += np.split(words, first[1:-1])
         order = np.argsort(np.concatenate(seeds), kind="stable")
         self.seeds, self.item, self.place = (np.concatenate(x)[order] for x in (seeds, items, places))
-        self._sift()
-
-    def _sift(self) -> None:
         self._sieve = np.zeros(1 << _SIEVE_BITS, dtype=bool)
         self._sieve[self.seeds >> np.uint64(64 - _SIEVE_BITS)] = True
-
-    def keep_rare(self, counts: dict[int, int], share: float) -> None:
-        """Keeps the ``share`` of each item's sequences that the fewest texts have."""
-        frequency = np.array([counts.get(s, 0) for s in self.seeds.view(np.int64).tolist()])
-        order = np.lexsort((self.place, frequency, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.words))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = np.sort(order[rank < np.ceil(share * sizes)[self.item[order]]])
-        self.seeds, self.item, self.place = self.seeds[kept], self.item[kept], self.place[kept]
-        self._sift()
+        self.word_lists = [words.tolist() for words in self.words]
 
     def find(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where sequences occur: first word in the texts, and the range of equal seeds."""
@@ -119,8 +107,12 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, first, last
 
 
-def _passages(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Row, item, and range of words for each place where an item may have been copied."""
+def _passages(items: Items, least: float, words: np.ndarray,
+              first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item, and range of words for each place where an item may have been copied.
+
+    Passages that have too few of an item's words for a similarity of ``least`` are left out.
+    """
     at, low, high = items.find(words, first)
     repeats = high - low
     seed = np.repeat(low, repeats) + np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
@@ -135,7 +127,11 @@ def _passages(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tu
         if last and last[:2] == (r, i) and b - last[2] <= size // 4:
             continue
         last = (r, i, b)
-        yield r, i, max(int(first[r]), b - size // 4), min(int(first[r + 1]), b + size + size // 2)
+        # As many words as a copy can have besides the item's own.
+        added = int((1 - least) / EDIT_COST * size) + 1
+        start, end = max(int(first[r]), b - added), min(int(first[r + 1]), b + size + size // 4 + added)
+        if sum(map(set(words[start:end].tolist()).__contains__, items.word_lists[i])) >= least * size:
+            yield r, i, start, end
 
 
 def _overlaps(items: Items, least: float, texts: pa.Array) -> list[list[dict]]:
@@ -144,7 +140,7 @@ def _overlaps(items: Items, least: float, texts: pa.Array) -> list[list[dict]]:
     found = []
     for text in flat_texts(pc.utf8_lower(texts)):
         words, starts, ends, first = _words(text)
-        for row, item, a, b in _passages(items, words, first):
+        for row, item, a, b in _passages(items, least, words, first):
             base = int(text.bounds[row])
             found.append((text.first + row, item, words[a:b], starts[a:b] - base, ends[a:b] - base))
     found.sort(key=lambda x: len(items.words[x[1]]))
@@ -162,20 +158,6 @@ def _overlaps(items: Items, least: float, texts: pa.Array) -> list[list[dict]]:
     return [sorted(x.values(), key=lambda o: o["item"]) for x in out]
 
 
-def _sequences_in(items: Broadcast):
-    def sequences(texts: pa.Array) -> pa.Array:
-        """The items' word sequences that each text has, once each."""
-        found = []
-        for text in flat_texts(pc.utf8_lower(texts)):
-            words, _, _, first = _words(text)
-            at, low, _ = items.value.find(words, first)
-            row, low = np.unique(np.stack([np.searchsorted(first, at, side="right") - 1, low]), axis=1)
-            seeds = items.value.seeds[low].view(np.int64)
-            found += [x.tolist() for x in np.split(seeds, np.searchsorted(row, np.arange(1, text.rows)))]
-        return pa.array(found, pa.list_(pa.int64()))
-    return sequences
-
-
 def _copies_in(items: Broadcast, keys: list[str], least: float):
     def copies(texts: pa.Array) -> pa.Array:
         found = [[o | {"item": keys[o["item"]]} for o in own] for own in _overlaps(items.value, least, texts)]
@@ -185,14 +167,14 @@ def _copies_in(items: Broadcast, keys: list[str], least: float):
 
 
 def with_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
-                  item_key: str = "item_id", similarity: float = 0.75, rare_share: float = 0.6,
+                  item_key: str = "item_id", similarity: float = 0.75,
                   block_items: int = 20_000) -> DataFrame:
     """Adds ``overlaps``: the test items that each text copies, as an array of structs.
 
     Fields: ``item``, the item's key; ``similarity``, the alignment score over the item's number
     of words, 1 for an exact copy and 0.75 with a bit under a fifth of the words changed; ``start``
     and ``end``, the passage's bytes in the lower-cased text. Case and punctuation don't count.
-    ``rare_share`` of each item's word sequences, the rarest in the corpus, are looked up.
+    A copy is found if it has three successive words of the item.
 
     Items are worked on in blocks of about ``block_items``, each of which every task holds. Null
     texts and items of fewer than three words match nothing; an item that occurs several times
@@ -210,9 +192,6 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         if not own:
             continue
         known = Items([r.text for r in own])
-        counts = docs.select(F.explode(F.arrow_udf(_sequences_in(context.broadcast(known)), "array<bigint>")(text))
-                             .alias("sequence")).groupBy("sequence").count().collect()
-        known.keep_rare(dict(map(tuple, counts)), rare_share)
         copies = F.arrow_udf(_copies_in(context.broadcast(known), [r.key for r in own], similarity),
                              "array<struct<item:string,similarity:double,start:int,end:int>>")
         found.append(copies(text))

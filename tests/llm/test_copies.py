@@ -110,3 +110,17 @@ def test_exact_and_edited_benchmark_items_are_found(spark, odd_docs, no_docs):
     assert decontamination.overlaps(odd_docs, benchmark).count() == 0
     assert decontamination.overlaps(no_docs, benchmark).count() == 0
     assert decontamination.overlaps(docs, benchmark.where("false")).count() == 0
+
+
+def test_copies_with_few_sequences_left_are_found(spark):
+    # Made up for the test: changed and added words break most sequences of the item.
+    items = [[f"{name}{i}" for i in range(size)] for name, size in (("a", 17), ("b", 22), ("c", 30))]
+    changed = [{3, 7, 11}, {3, 7, 11, 15}]
+    copies = [" ".join("edit" if i in places else w for i, w in enumerate(words))
+              for words, places in zip(items[:2], changed, strict=True)]
+    copies.append(" ".join(w + " more" * (i % 3 == 1 and i < 27) for i, w in enumerate(items[2])))
+    docs = spark.createDataFrame(
+        [*enumerate(copies), *((10 + i, " ".join(words[:9])) for i, words in enumerate(items))], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): round(r.similarity, 2) for r in decontamination.overlaps(docs, benchmark).collect()}
+    assert got == {(0, 0): 0.76, (1, 1): 0.76, (2, 2): 0.9}
