@@ -24,10 +24,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies. Rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    """
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = near_duplicates.near_duplicates(rows.select(key.alias("key"), "doc.text"), key="key")
+    return rows.join(groups.where("kept").select("key.row"), "row", "left_semi").select("doc.*")
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
