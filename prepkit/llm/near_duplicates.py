@@ -7,11 +7,14 @@ compared exhaustively, but for pairs that other links join already. Links are co
 
 Texts with equal sets are one entry from the start, whatever their number. In a large node,
 random blocks are compared before it branches: its members share many tokens, so the
-blocks connect the bulk of them and deeper nodes find the rest.
+blocks connect the bulk of them and deeper nodes find the rest. A large node that branching
+doesn't part is compared block against block, but for what is in one group by then.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +31,8 @@ SIMILARITY_PERCENT = 75
 TOKENS = 128
 # Pairs with a lower estimate, about five deviations under the limit, aren't confirmed.
 LEAST_ESTIMATE = 0.56
+# Members in a block when the blocks of a node are compared with each other.
+BLOCK_SIZE = 512
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -76,7 +81,15 @@ def _branches(node: str, tokens: str) -> Column:
         return F.xxhash64(F.col(node), place, F.get(F.col(tokens), place))
 
     second = F.when(F.pmod(F.xxhash64(F.col(node), F.lit(3)), F.lit(3)) == 0, child(2))
-    return F.array_compact(F.array(child(1), second))
+    return F.array_distinct(F.array_compact(F.array(child(1), second)))
+
+
+def _shares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of equal tokens for each line of ``left`` with each of ``right``."""
+    equal = np.zeros((len(left), len(right)), dtype=np.uint8)
+    for a, b in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T), strict=True):
+        equal += a[:, None] == b
+    return equal / np.float32(TOKENS)
 
 
 def _forest(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +121,7 @@ def _alike(members: pa.Array, apart: bool) -> pa.Array:
     left, right, shares, counts = [], [], [], [0]
     for start, end in zip(ends[:-1], ends[1:], strict=True):
         own = tokens[start:end]
-        share = np.stack([(own == one).mean(axis=1) for one in own])
+        share = _shares(own, own)
         if apart:
             group = root[start:end]
             a, b = np.nonzero(np.triu(share >= LEAST_ESTIMATE, 1) & (group[:, None] != group))
@@ -124,13 +137,32 @@ def _alike(members: pa.Array, apart: bool) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pairs)
 
 
-def _pairs(nodes: DataFrame, members: Column, apart: bool = False) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` that :func:`_alike` finds in the rows' ``members``."""
+def _alike_between(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Pairs to confirm between two blocks: all that look alike and have different ``root`` groups."""
+    out = []
+    for pair in zip(left, right, strict=True):
+        blocks = [x.values for x in pair]
+        tokens = [np.frombuffer(b"".join(x.field("short").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
+                  for x in blocks]
+        root = pa.concat_arrays([x.field("root") for x in blocks]).dictionary_encode().indices.to_numpy()
+        one, other = root[:len(blocks[0])], root[len(blocks[0]):]
+        share = _shares(*tokens)
+        a, b = np.nonzero((share >= LEAST_ESTIMATE) & (one[:, None] != other))
+        keys = [x.field("set_key").take(pa.array(i)) for x, i in zip(blocks, (a, b), strict=True)]
+        out.append(pa.StructArray.from_arrays([*keys, pa.array(share[a, b], pa.float32())], ["a", "b", "estimate"]))
+    kind = pa.struct([("a", pa.binary()), ("b", pa.binary()), ("estimate", pa.float32())])
+    ends = np.cumsum([0, *map(len, out)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], kind), *out]))
+
+
+def _pairs(nodes: DataFrame, *members: Column, apart: bool = False) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` that look alike in the rows' ``members``, or between two such columns."""
     def alike(own: pa.Array) -> pa.Array:
         return _alike(own, apart)
 
-    found = F.arrow_udf(alike, "array<struct<a:binary,b:binary,estimate:float>>")
-    return (nodes.select(F.explode(found(members)).alias("pair")).select("pair.*")
+    found = F.arrow_udf(_alike_between if len(members) == 2 else alike,
+                        "array<struct<a:binary,b:binary,estimate:float>>")
+    return (nodes.select(F.explode(found(*members)).alias("pair")).select("pair.*")
             .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
             .agg(F.max("estimate").alias("estimate")))
 
@@ -141,18 +173,22 @@ def _short(sets: DataFrame) -> DataFrame:
     return sets.select("set_key", F.unhex(F.array_join(last_bytes, "")).alias("short"))
 
 
-def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a``, ``b`` of distinct sets that hold each node together, and the small nodes.
+def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` of distinct sets that hold each node together, the small nodes, and the dense ones.
 
     ``sets`` has one row per distinct set: ``set_key`` and ``tokens``. The pairs grow with the
     nodes' members, not with their square. Small nodes have rows ``node``, ``set_key``, for
-    :func:`pairs_apart` to compare what the pairs leave apart.
+    :func:`pairs_apart` to compare what the pairs leave apart. From level ``depth`` on, a large
+    node is dense if it holds over two thirds of the node above it: more branches would
+    multiply its members instead of parting them. Dense nodes have the columns of small ones
+    and ``size``, for :func:`pairs_between_blocks`.
     """
     short = _short(sets)
-    nodes = sets.select("set_key", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
-    found = small = None
-    for _ in range(depth):
-        nodes = nodes.select("set_key", F.explode(_branches("node", "tokens")).alias("node"))
+    nodes = sets.select("set_key", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"),
+                        F.lit(None).cast("long").alias("above"))
+    found = small = dense = None
+    for level in count(1):
+        nodes = nodes.select("set_key", "above", F.explode(_branches("node", "tokens")).alias("node"))
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = written(nodes.join(sizes, "node"))
         blocks = F.ceil(F.col("size") * 2 / node_size)
@@ -164,23 +200,74 @@ def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple
         found = pairs if found is None else found.unionByName(pairs)
         small = own if small is None else small.unionByName(own)
         nodes = nodes.where(F.col("size") > node_size)
+        unparted = F.coalesce(3 * F.col("size") > 2 * F.col("above"), F.lit(True)) if level >= depth else F.lit(False)
+        own = nodes.where(unparted).select("node", "set_key", "size")
+        dense = own if dense is None else dense.unionByName(own)
+        nodes = nodes.where(~unparted)
         if nodes.isEmpty():
             break
-        nodes = nodes.join(sets, "set_key").select("set_key", "tokens", "node")
-    return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate")), small
+        nodes = nodes.join(sets, "set_key").select("set_key", "tokens", "node", F.col("size").alias("above"))
+    return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate")), small, dense
 
 
-def pairs_apart(small: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs that look alike and met in a small node, but are in different ``groups``."""
-    named = small.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
+def _split(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes whose members are in several ``groups``, with each member's ``root``."""
+    named = nodes.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
         .withColumn("root", F.coalesce("root", "set_key"))
     split = named.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .where("low <> high").select("node")
-    met = (named.join(split, "node").join(_short(sets), "set_key").groupBy("node")
+    return named.join(split, "node")
+
+
+def pairs_apart(small: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs that look alike and met in a small node, but are in different ``groups``."""
+    met = (_split(small, groups).join(_short(sets), "set_key").groupBy("node")
            .agg(F.collect_list(F.struct("set_key", "short", "root")).alias("members")))
     return _pairs(met, F.col("members"), apart=True).select("a", "b")
 
 
+def pairs_with_hubs(dense: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame,
+                    node_size: int) -> DataFrame:
+    """For the members of dense nodes, the most similar of the node's hubs and of a random block.
+
+    Hubs are the members with the most ``links``. Copies that were edited in different places
+    often resemble the original only, which is such a hub.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("links"))
+    split = written(_split(dense, groups).join(_short(sets), "set_key"))
+    member = F.struct("set_key", "short")
+    # The most linked member of each of some random parts; no task sorts a node.
+    hubs = (split.join(degrees, "set_key").groupBy("node", F.pmod(F.xxhash64("set_key"), F.lit(16)).alias("part"))
+            .agg(F.max_by(member, F.struct("links", "set_key")).alias("hub"))
+            .groupBy("node").agg(F.collect_list("hub").alias("hubs")))
+    block = F.pmod(F.xxhash64("set_key", "node"), F.ceil(F.col("size") * 2 / node_size))
+    met = split.groupBy("node", block.alias("block")).agg(F.collect_list(member).alias("members")).join(hubs, "node")
+    pairs = _pairs(met, F.array_union("members", "hubs"))
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
+def pairs_between_blocks(dense: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs that look alike and met in a dense node, but are in different ``groups``.
+
+    A node's largest group has blocks of its own, which aren't compared with each other.
+    """
+    split = written(_split(dense, groups))
+    largest = split.groupBy("node", "root").count().groupBy("node").agg(F.max_by("root", "count").alias("largest"))
+    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
+    met = written(split.join(largest, "node").join(_short(sets), "set_key")
+                  .groupBy("node", (F.col("root") == F.col("largest")).alias("joined"),
+                           F.pmod(F.xxhash64("set_key"), blocks).alias("block"))
+                  .agg(F.collect_list(F.struct("set_key", "short", "root")).alias("members")))
+    one, other = (met.select("node", F.struct("joined", "block").alias(side)) for side in ("one", "other"))
+    both = one.join(other, "node").where("one <= other and not one.joined")
+    for side in ("one", "other"):
+        both = both.join(met.select("node", F.struct("joined", "block").alias(side),
+                                    F.col("members").alias(f"{side}_members")), ["node", side])
+    return _pairs(both, F.col("one_members"), F.col("other_members")).select("a", "b")
+
+
 def _shingle_sets(texts: pa.Array) -> pa.Array:
     out = []
     for text in flat_texts(texts):
@@ -220,7 +307,8 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     group has no other; such rows are kept.
 
     ``trees`` sets the recall: two sets at the limit of similarity meet in a tree with a
-    probability of about one half, and more similar ones more often.
+    probability of about one half, and more similar ones more often. ``depth`` is the number of
+    levels on which every node of more than ``node_size`` sets branches.
     """
     docs = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     sketched = written(docs.select("key", "text_key", sketch(F.col("text")).alias("s"))
@@ -228,10 +316,10 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     some = sketched.where("n_shingles > 0")
     sets = written(some.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"),
                                                F.first("tokens").alias("tokens")))
-    found, small = candidates(sets.select("set_key", "tokens"), trees, node_size, depth)
+    found, small, dense = candidates(sets.select("set_key", "tokens"), trees, node_size, depth)
     pairs = written(found)
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).union(dense.select("set_key")).distinct()
     wanted = sets.select("set_key", "text_key").join(members, "set_key", "left_semi")
     shingles = F.arrow_udf(_shingle_sets, "binary")
     full = written(docs.join(wanted, "text_key").groupBy("set_key").agg(F.first("text").alias("text"))
@@ -250,6 +338,13 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     if not more.isEmpty():
         links = links.unionByName(more)
         groups = components(links)
+    if not dense.isEmpty():
+        for compared in (lambda: pairs_with_hubs(dense, sets, links, groups, node_size),
+                         lambda: pairs_between_blocks(dense, sets, groups)):
+            more = written(confirmed(compared(), full))
+            if not more.isEmpty():
+                links = links.unionByName(more)
+                groups = components(links)
     last = written(confirmed(pairs_apart(small, sets, groups), full))
     if not last.isEmpty():
         groups = components(links.unionByName(last))

@@ -76,6 +76,21 @@ def test_groups_of_near_copies_equal_brute_force(spark, odd_texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_every_copy_of_a_much_edited_original_is_found(spark):
+    # Made up for the test: the copies resemble the original, but hardly each other.
+    rng = random.Random(12)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for i in range(400):
+        words = list(original)
+        for place in range(5):
+            words[20 + 40 * place + rng.randrange(-15, 15)] = f"x{i}_{place}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = near_duplicates.near_duplicates(docs, node_size=16, depth=2)
+    assert [r.doc_id for r in got.where("kept").collect()] == [0]
+
+
 def test_missing_and_repeated_keys_and_empty_tables(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates.near_duplicates(no_docs).count() == 0
