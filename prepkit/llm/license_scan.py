@@ -2,15 +2,21 @@
 
 Case, punctuation, line breaks, copyright lines and spellings that mean the same are levelled
 out. What is left is hashed and looked up among the digests of known licences, for a text as
-a whole and for each of its lines.
+a whole, with or without a title, and for each of its lines.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Licence texts and the notices by which works refer to a licence, by SPDX identifier.
+# Full texts: files named by SPDX identifier, and after "_" what sets a variant apart.
+TEXTS = Path(__file__).parent / "license_texts"
+# Where the terms end; what follows tells how to apply them, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# Short texts and the notices by which works refer to a licence, by SPDX identifier.
 KNOWN_LICENSES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -62,8 +68,14 @@ SPELLINGS = (
     (r"\b(version|ver|v) ?(?=[0-9])", "version "),
     (r"\b([0-9]+)( 0)+\b", "$1"),
     (r"\bgnu gpl\b", "gnu general public license"),
-    (r"\bcopyright owners?\b", "copyright holders"),
+    (r"\bcopyright (owner|holder)s?\b", "copyright holders"),
+    (r"(?m)^ ?all rights reserved ?$", ""),
+    (r"(?m)^ ?[0-9a-c] (?=redistributions |neither the name )", ""),
+    (r"\bneither the name of [^\n]{1,80}\s(?:[^\n]{0,80}\s)?nor the names of its\s+contributors\b",
+     "neither the name of the copyright holders nor the names of its contributors"),
 )
+# A first line that only names the licence, in canonical form.
+TITLE = r"^\s*(?![^\n]*\b(under|licensed|released)\b)([\p{L}\p{N}]+ ){1,8}license( [\p{L}\p{N}]+){0,5} ?\n"
 
 
 def canonical(text: Column) -> Column:
@@ -82,11 +94,27 @@ def _digest(canonical_text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical_text, r"\s+", " ")), 256)
 
 
+def _without_title(canonical_text: Column) -> Column:
+    return F.regexp_replace(canonical_text, TITLE, "")
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and text of each licence in :data:`TEXTS`, also without what follows its terms."""
+    out = []
+    for file in sorted(TEXTS.glob("*.txt")):
+        name, text = file.stem.split("_")[0], file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        out += [(name, text), (name, terms), (name, terms + end)]
+    return out
+
+
 def known_digests(spark: SparkSession, licenses: dict[str, list[str]] | None = None) -> DataFrame:
     """``license`` and ``digest`` of each known text; the first licence wins a shared text."""
     rows = [(name, text) for name, texts in (licenses or KNOWN_LICENSES).items() for text in texts]
+    if licenses is None:
+        rows += full_texts()
     return spark.createDataFrame(rows, "license string, text string") \
-        .select("license", _digest(canonical(F.col("text"))).alias("digest")) \
+        .select("license", _digest(_without_title(canonical(F.col("text")))).alias("digest")) \
         .groupBy("digest").agg(F.min("license").alias("license"))
 
 
@@ -99,7 +127,7 @@ def licenses(df: DataFrame, known: DataFrame, text: str = "text", key: str = "do
     """
     units = df.select(F.col(key).alias("key"), canonical(F.col(text)).alias("text"))
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("unit")))
-    whole = F.when(F.instr("text", "\n") > 0, F.array(F.struct(F.lit(0).alias("line"), F.col("text").alias("unit"))))
+    whole = F.when(F.instr("text", "\n") > 0, F.array(F.struct(F.lit(0).alias("line"), _without_title(F.col("text")).alias("unit"))))
     return (units.select("key", F.explode(F.concat(lines, F.coalesce(whole, F.array().cast(
                 "array<struct<line:int,unit:string>>")))).alias("u"))
             .where(F.trim("u.unit") != "")

@@ -41,6 +41,18 @@ def test_license_texts_match_in_any_layout(spark, odd_docs, no_docs):
     assert license_scan.licenses(odd_docs, known).count() == license_scan.licenses(no_docs, known).count() == 0
 
 
+def test_whole_license_files_match_with_and_without_title(spark):
+    known = license_scan.known_digests(spark)
+    texts = dict(license_scan.full_texts()[::-1])
+    rows = license_scan.full_texts()
+    rows.append(("MIT", "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + license_scan.KNOWN_LICENSES["MIT"][-1]))
+    rows.append(("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n"
+                 + texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Body nor").replace("3. ", "* ")))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    got = {(r.doc_id, r.license) for r in license_scan.licenses(docs, known).where("line = 0").collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_shards_are_exact_and_repeatable(spark, odd_docs, no_docs):
     docs = spark.range(1003).repartition(7, "id")
     shards = sharding.shuffle_to_shards(docs, 16, stretch_rows=20)
