@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prepkit.llm.tables import written
 
 
-def _follow(hooks: DataFrame) -> DataFrame:
+def follow(hooks: DataFrame) -> DataFrame:
     """Points every node of a forest (``id``, ``root``) at the root of its tree."""
     while True:
         above = hooks.select(F.col("id").alias("root"), F.col("root").alias("higher"))
@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
                     .where("high <> low").distinct())
     labels = links.select(F.explode(F.array("high", "low")).alias("id")).distinct().withColumn("root", F.col("id"))
     while not links.isEmpty():
-        hooks = _follow(links.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root")))
+        hooks = follow(links.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root")))
         onward = hooks.select(F.col("id").alias("root"), F.col("root").alias("higher"))
         labels = written(labels.join(onward, "root", "left").select("id", F.coalesce("higher", "root").alias("root")))
         for side in ("high", "low"):
