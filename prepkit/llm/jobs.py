@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``benchmark`` and ``labels``.
+"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``benchmark`` and ``labels``.
 
 Each job takes ``(spark, tables_dir)``, applies one operator to the whole table and returns its
 result with digests in place of long texts.
@@ -16,6 +16,7 @@ from prepkit.llm import (
     decontamination,
     language_id,
     license_scan,
+    main_text,
     near_duplicates,
     quality_rules,
     repeated_passages,
@@ -106,3 +107,10 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that copy a benchmark item, exactly or with edits, and where."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return decontamination.overlaps(docs, read(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages, main_text.fit(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
