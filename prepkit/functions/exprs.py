@@ -108,6 +108,16 @@ def round_half_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
+def utc_day(ts: Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """The first day of a timestamp's month in UTC."""
+    return F.trunc(utc_day(ts), "month")
+
+
 def null_if_nan(c: Column) -> Column:
     """Undefined floating results (NaN) are reported as null."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

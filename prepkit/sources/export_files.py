@@ -235,3 +235,17 @@ def validation(exports: DataFrame, records: DataFrame, lines: DataFrame) -> Data
     match = F.when(F.col("declared_rows").isNotNull(),
                    F.col("data_rows") + F.col("malformed_lines") == F.col("declared_rows"))
     return out.withColumn("declared_match", match)
+
+
+def combined(records: DataFrame, lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """``export_id, origin, exported_at, source`` and the file columns of all exports.
+
+    Typed rows equal in ``export_id`` and ``row_no`` count once. An export with typed rows gives no raw
+    ones, so that none is counted twice. An export that the list lacks has a null time and source.
+    """
+    typed = records.dropDuplicates(["export_id", "row_no"]).select("export_id", F.lit("typed").alias("origin"), *FILE_COLUMNS)
+    unread = lines.join(records.select("export_id").distinct(), "export_id", "left_anti")
+    raw = typed_rows(unread).select("export_id", F.lit("raw").alias("origin"), *FILE_COLUMNS)
+    listed = exports.select("export_id", "exported_at", "source")
+    return typed.unionByName(raw).join(listed, "export_id", "left").select(
+        "export_id", "origin", "exported_at", "source", *FILE_COLUMNS)
