@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import (
@@ -20,6 +20,7 @@ from prepkit.functions.exprs import (
     numeric_columns,
     present,
     round_half_even,
+    small_table,
     string_columns,
 )
 from prepkit.sources.export_files import to_double
@@ -92,6 +93,14 @@ def round_values(df: DataFrame, names: Sequence[str], digits: int) -> DataFrame:
     return df.withColumns({n: round_half_even(as_double(df, n), digits) for n in present(df, names)})
 
 
+def rounded(values: Mapping[str, float], spark: SparkSession, digits: int = 4) -> dict[str, float]:
+    """A few figures rounded as :func:`round_values` rounds columns."""
+    if not values:
+        return {}
+    row = small_table(spark, [tuple(values.values())], ", ".join(f"v{i} double" for i in range(len(values))))
+    return dict(zip(values, round_values(row, row.columns, digits).first(), strict=True))
+
+
 def lookup_default(df: DataFrame, mapping: DataFrame, on: str, value: str, default,
                    out: str | None = None) -> DataFrame:
     """Adds ``out`` (default ``value``): the mapped value of ``df[on]``. An unmatched or

@@ -112,9 +112,9 @@ def ordinal_encode(df: DataFrame, name: str, keep: Sequence[str], split_col: str
 
 
 def add_ordinal(df: DataFrame, name: str, split_col: str = "split",
-                missing_label: str = "Missing", unseen: float = -1.0) -> DataFrame:
-    """Adds ``<name>_ordinal`` (see :func:`ordinal_encode`)."""
-    fit = ordinal_fit(df, name, split_col, missing_label).select(
+                missing_label: str = "Missing", unseen: float = -1.0, fit: DataFrame | None = None) -> DataFrame:
+    """Adds ``<name>_ordinal`` (see :func:`ordinal_encode`); ``fit``, the ranks, is computed when not given."""
+    fit = (ordinal_fit(df, name, split_col, missing_label) if fit is None else fit).select(
         F.col("category").alias("_ord_cat"), F.col("rank").alias("_rank"))
     joined = df.join(fit, category(name, missing_label) == F.col("_ord_cat"), "left")
     return (joined.withColumn(f"{name}_ordinal",
@@ -205,9 +205,9 @@ def embedding_ids(df: DataFrame, name: str, keep: Sequence[str], split_col: str
 
 
 def add_embedding_id(df: DataFrame, name: str, split_col: str = "split",
-                     missing_label: str = "Missing", unseen: int = -1) -> DataFrame:
-    """Adds ``<name>_embedding_id`` (see :func:`embedding_ids`)."""
-    vocab = embedding_vocab(df, name, split_col, missing_label).select(
+                     missing_label: str = "Missing", unseen: int = -1, vocab: DataFrame | None = None) -> DataFrame:
+    """Adds ``<name>_embedding_id`` (see :func:`embedding_ids`); ``vocab`` is computed when not given."""
+    vocab = (embedding_vocab(df, name, split_col, missing_label) if vocab is None else vocab).select(
         F.col("category").alias("_vcat"), F.col("id").alias("_vid"))
     joined = df.join(vocab, category(name, missing_label) == F.col("_vcat"), "left")
     return (joined.withColumn(f"{name}_embedding_id",

@@ -152,12 +152,14 @@ def imputation_report(df: DataFrame, names: Sequence[str],
 
 
 def missing_value_analysis(df: DataFrame, names: Sequence[str], threshold_pct: float = 30.0,
-                           digits: int = 4) -> DataFrame:
-    """``column, missing, pct, drop, mean_fill, median_fill`` per column that has nulls."""
+                           digits: int = 4, medians: dict[str, float | None] | None = None) -> DataFrame:
+    """``column, missing, pct, drop, mean_fill, median_fill`` per column that has nulls.
+
+    The medians are computed unless given, rounded as they are to be reported."""
     names = present(df, names)
     miss = missing_by_column(df, digits, only_missing=True)
     means = fill_values(df, names, "mean", digits)
-    medians = fill_values(df, names, "median", digits)
+    medians = fill_values(df, names, "median", digits) if medians is None else medians
     fills = small_table(df.sparkSession, 
         [(n, means.get(n), medians.get(n)) for n in names],
         "column string, mean_fill double, median_fill double")

@@ -11,7 +11,7 @@ joining it with the per-column fences. Spark reuses the one shuffle for both use
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,25 @@ def collect_fences(df: DataFrame, names: Sequence[str], k: float = 1.5) -> dict[
     return {r["column"]: (r["lower"], r["upper"]) for r in iqr_bounds(df, names, k).collect()}
 
 
+def collect_quartiles(df: DataFrame, names: Sequence[str], k: float = 1.5) -> dict[str, dict[str, float]]:
+    """``{column: {q1, median, q3, iqr, lower, upper}}`` from one pass; columns without values are absent."""
+    names = present(df, names)
+    found = exact_quantiles(value_counts_long(df, names), (0.25, 0.5, 0.75)) if names else None
+    out = {}
+    for r in found.collect() if found is not None else ():
+        q1, median, q3 = r["q"]
+        iqr = q3 - q1
+        out[r["column"]] = {"q1": q1, "median": median, "q3": q3, "iqr": iqr, "lower": q1 - k * iqr, "upper": q3 + k * iqr}
+    return out
+
+
+def outliers_beyond(df: DataFrame, fences: Mapping[str, tuple]) -> DataFrame:
+    """``column, n_outliers`` for known fences ``{column: (lower, upper)}``, in one pass over the rows."""
+    counts = df.agg(*[F.count_if(outlier_flag(df, n, *f)).alias(f"_{i}") for i, (n, f) in enumerate(fences.items())])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"_{i}").alias("n_outliers"))
+                                            for i, n in enumerate(fences)])))
+
+
 def outlier_flag(df: DataFrame, name: str, lower, upper):
     """True when the value lies strictly outside the fences; false for null and NaN."""
     v = as_double(df, name)
@@ -81,10 +100,14 @@ def outlier_flag(df: DataFrame, name: str, lower, upper):
     return F.coalesce((v < F.lit(float(lower))) | (v > F.lit(float(upper))), F.lit(False))
 
 
-def iqr_outlier_summary(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame:
-    """``n_outliers, n_rows_with_outlier, max_outliers, n_numeric_columns`` in one row pass."""
+def iqr_outlier_summary(df: DataFrame, names: Sequence[str], k: float = 1.5,
+                        fences: Mapping[str, tuple] | None = None) -> DataFrame:
+    """``n_outliers, n_rows_with_outlier, max_outliers, n_numeric_columns`` in one row pass.
+
+    Fences are fitted on ``df`` unless given."""
     names = present(df, names)
-    fences = collect_fences(df, names, k) if names else {}
+    if fences is None:
+        fences = collect_fences(df, names, k) if names else {}
     flags = [outlier_flag(df, n, *fences.get(n, (None, None))).cast("int").alias(f"o{i}")
              for i, n in enumerate(names)]
     if not flags:
@@ -126,9 +149,11 @@ def iqr_clip(df: DataFrame, name: str = "danceability", k: float = 1.5,
 
 
 def iqr_clip_report(df: DataFrame, name: str = "danceability", k: float = 1.5,
-                    digits: int = 4) -> DataFrame:
-    """Fences, outlier count and range before and after clipping, rounded for reading."""
-    b = iqr_bounds(df, [name], k).collect()[0]
+                    digits: int = 4, quartiles: Mapping[str, float] | None = None) -> DataFrame:
+    """Fences, outlier count and range before and after clipping, rounded for reading.
+
+    ``quartiles`` are fitted on ``df`` unless given, as :func:`collect_quartiles` gives them."""
+    b = quartiles if quartiles is not None else iqr_bounds(df, [name], k).collect()[0]
     v = as_double(df, name)
     c = clip_expr(v, b["lower"], b["upper"])
     outside = outlier_flag(df, name, b["lower"], b["upper"])

@@ -2,8 +2,9 @@
 
 Besides the numeric columns, the model uses what train rows with the same genre, artists or track had
 on average. These means shrink towards the next wider one where few rows are behind them: a track's
-towards its artists', theirs towards the genre's, and that towards the mean of all. For a train row
-they are taken without the row itself, else the model would trust them too much.
+towards its artists', theirs towards the genre's, and that towards the mean of all. While the model
+learns, a train row's means come from other parts of the rows than its own, else it would trust them
+too much.
 
 A model is a set of small tables. It is saved, read back and applied by joins and one expression.
 """
@@ -23,6 +24,8 @@ from prepkit.sources.versioned import written
 
 # How many rows' worth of weight the wider mean has beside a group's own rows.
 PRIOR_ROWS = 5.0
+# Parts of the train rows, each of which gets its means from the others.
+PARTS = 5
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class Task:
     label: str
     features: tuple[str, ...]
     groups: tuple[str, ...] = ("track_genre", "artists", "track_id")
+    key: tuple[str, ...] = ("export_id", "row_no")
 
 
 def _filled(df: DataFrame, name: str) -> Column:
@@ -44,18 +48,23 @@ def _label(df: DataFrame, name: str) -> Column:
     return F.when(finite(value), value)
 
 
-def _with_means(df: DataFrame, tables: Mapping[str, DataFrame], task: Task, overall: float, without_own: bool) -> DataFrame:
-    """Adds ``_mean0 ..``: each group's mean label, shrunk towards the one before."""
+def _with_means(df: DataFrame, tables: Mapping[str, DataFrame], task: Task, overall: float,
+                parts: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Adds ``_mean0 ..``: each group's mean label, shrunk towards the one before.
+
+    With ``parts``, which has the same sums per ``_part``, a row's own part doesn't count.
+    """
     wider = F.lit(overall)
-    own = _label(df, task.label) if without_own else None
     for i, group in enumerate(task.groups):
-        means = tables[f"mean_{group}"].select(F.col("category").alias(f"_c{i}"), F.col("total").alias(f"_t{i}"), F.col("n").alias(f"_n{i}"))
-        df = df.join(means, col(group) == F.col(f"_c{i}"), "left")
-        total, n = F.coalesce(f"_t{i}", F.lit(0.0)), F.coalesce(f"_n{i}", F.lit(0)).cast("double")
-        if own is not None:
-            seen = F.when(n > 0, 1.0).otherwise(0.0)
-            total, n = total - F.coalesce(own, F.lit(0.0)) * seen, n - seen
-        df = df.withColumn(f"_mean{i}", (total + PRIOR_ROWS * wider) / (n + PRIOR_ROWS)).drop(f"_c{i}", f"_t{i}", f"_n{i}")
+        sums = tables[f"mean_{group}"].select(F.col("category").alias("_c"), F.col("total").alias("_t"), F.col("n").alias("_n"))
+        df = df.join(sums, col(group) == F.col("_c"), "left").drop("_c")
+        total, n = F.coalesce("_t", F.lit(0.0)), F.coalesce("_n", F.lit(0))
+        if parts is not None:
+            own = parts[group].select(F.col("category").alias("_c"), F.col("_part").alias("_p"), F.col("total").alias("_own_t"),
+                                      F.col("n").alias("_own_n"))
+            df = df.join(own, (col(group) == F.col("_c")) & (F.col("_part") == F.col("_p")), "left").drop("_c", "_p")
+            total, n = total - F.coalesce("_own_t", F.lit(0.0)), n - F.coalesce("_own_n", F.lit(0))
+        df = df.withColumn(f"_mean{i}", (total + PRIOR_ROWS * wider) / (n + PRIOR_ROWS)).drop("_t", "_n", "_own_t", "_own_n")
         wider = F.col(f"_mean{i}")
     return df
 
@@ -68,9 +77,12 @@ def fit(rows: DataFrame, task: Task, split_col: str = "split") -> dict[str, Data
     """
     spark = rows.sparkSession
     train = written(rows.where((F.col(split_col) == "train") & _label(rows, task.label).isNotNull())
-                    .select(task.label, *task.features, *task.groups))
-    tables = {f"mean_{g}": written(train.where(col(g).isNotNull()).groupBy(col(g).alias("category")).agg(
+                    .select(task.label, *task.features, *task.groups,
+                            F.pmod(F.xxhash64(*task.key), F.lit(PARTS)).alias("_part")))
+    parts = {g: written(train.where(col(g).isNotNull()).groupBy(col(g).alias("category"), "_part").agg(
         F.sum(_label(train, task.label)).alias("total"), F.count(F.lit(1)).alias("n"))) for g in task.groups}
+    tables = {f"mean_{g}": t.groupBy("category").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+              for g, t in parts.items()}
     value = _label(train, task.label)
     found = train.agg(F.avg(value).alias("mean"), F.min(value).alias("low"), F.max(value).alias("high"),
                       *[f(_filled(train, n)).alias(f"{k}{i}") for i, n in enumerate(task.features)
@@ -81,7 +93,7 @@ def fit(rows: DataFrame, task: Task, split_col: str = "split") -> dict[str, Data
     inputs = [*task.features, *[f"_mean{i}" for i in range(len(task.groups))]]
     weights, intercept = [0.0] * len(inputs), overall
     if low < high:
-        known = written(_with_means(train, tables, task, overall, without_own=True).select(
+        known = written(_with_means(train, tables, task, overall, parts).select(
             *[_filled(train, n).alias(n) for n in task.features], *inputs[len(task.features):], value.alias("_label")))
         model = LinearRegression(labelCol="_label", featuresCol="_inputs", solver="normal", regParam=1e-9).fit(
             VectorAssembler(inputCols=inputs, outputCol="_inputs").transform(known))
@@ -98,7 +110,7 @@ def predict(rows: DataFrame, tables: Mapping[str, DataFrame], task: Task, out: s
     Inputs count up to the range they had in train rows. Equal rows get equal predictions.
     """
     known = {r.input: r for r in tables["coefficients"].collect()}
-    scored = _with_means(rows, tables, task, known["_overall"].low, without_own=False)
+    scored = _with_means(rows, tables, task, known["_overall"].low)
     total = F.lit(known[""].weight)
     for name in task.features:
         own = known[name]

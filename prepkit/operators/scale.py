@@ -106,35 +106,29 @@ def scale(split_df: DataFrame, names: Sequence[str], scaler: str,
 
 
 def scale_all(split_df: DataFrame, names: Sequence[str], scalers: Sequence[str] = SCALERS,
-              keep: Sequence[str] = ("export_id", "row_no", "split"), split_col: str = "split",
-              digits: int = 4) -> dict[str, DataFrame]:
-    """Every scaler's output table, fitted together in one pass over the train rows."""
+              split_col: str = "split", digits: int = 4) -> DataFrame:
+    """Adds ``<scaler>_<column>`` of every scaler, all fitted together in one pass over the train rows."""
     names = present(split_df, names)
-    keep = list(dict.fromkeys([*keep, split_col]))
-    prepared = prepare(split_df, names, keep)
-    params = fit_all(prepared, names, scalers, split_col)
-    return {s: transform(prepared, params[s], keep, digits) for s in scalers}
+    params = fit_all(prepare(split_df, names, [split_col]), names, scalers, split_col)
+    for s in scalers:
+        split_df = add_scaled(split_df, params[s], f"{s}_", digits)
+    return split_df
 
 
-def scaled_stats(scaled: dict[str, DataFrame], names: Sequence[str], split_col: str = "split",
-                 digits: int = 4) -> DataFrame:
-    """``scaler, split, column, count, mean, std, min, p25, p50, p75, max`` per scaler."""
-    parts = []
-    for scaler, df in scaled.items():
-        d = describe_long(df.withColumn("scaler", F.lit(scaler)), names, group=("scaler", split_col))
-        parts.append(d)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def scaled_stats(scaled: DataFrame, names: Sequence[str], scalers: Sequence[str] = SCALERS,
+                 split_col: str = "split", digits: int = 4) -> DataFrame:
+    """``scaler, split, column, count, mean, std, min, p25, p50, p75, max`` of all ``<scaler>_<column>``."""
+    d = describe_long(scaled, [f"{s}_{n}" for s in scalers for n in names], group=(split_col,))
 
     def r(c):
         return round_half_even(c, digits)
 
-    return out.select("scaler", F.col(split_col).alias("split"), "column", "count",
-                      r(F.col("mean")).alias("mean"), r(F.col("std")).alias("std"),
-                      r(F.col("min")).alias("min"), r(F.col("q")[0]).alias("p25"),
-                      r(F.col("q")[1]).alias("p50"), r(F.col("q")[2]).alias("p75"),
-                      r(F.col("max")).alias("max"))
+    return d.select(F.substring_index("column", "_", 1).alias("scaler"), F.col(split_col).alias("split"),
+                    F.regexp_replace("column", "^[^_]*_", "").alias("column"), "count",
+                    r(F.col("mean")).alias("mean"), r(F.col("std")).alias("std"),
+                    r(F.col("min")).alias("min"), r(F.col("q")[0]).alias("p25"),
+                    r(F.col("q")[1]).alias("p50"), r(F.col("q")[2]).alias("p75"),
+                    r(F.col("max")).alias("max"))
 
 
 def add_scaled(df: DataFrame, params: dict[str, tuple[float, float]], prefix: str,

@@ -9,9 +9,8 @@ as ``a * (1 - t) + b * t`` between the order statistics ``a`` and ``b`` around i
 the multiply-add fused into one rounding as DuckDB's ``quantile_cont`` computes it, so
 rounded results agree with it to the last bit. They are read from the value-count table
 ``(group..., column, value, n)``: running counts in value order give each distinct value the
-range of ranks it covers, and the two order statistics are picked by rank. Each column is
-cut into parts that different tasks sort, so the work spreads however many distinct values
-a column or a group has.
+range of ranks it covers, and the two order statistics are picked by rank. A column with very
+many distinct values is cut into parts that different tasks sort.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import col, null_if_nan, unpivot_values
+from prepkit.sources.versioned import written
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Parts of a column's distinct values that are sorted separately.
-VALUE_PARTS = 64
+# Distinct values of one column, and group, that a task sorts.
+VALUES_IN_TASK = 1_000_000
 
 
 _SPLIT = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
@@ -68,29 +68,51 @@ def beside(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFram
 def with_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
     """The value-count rows with ``_total`` (present values) and ``_q0 .. _q<k>`` (exact
     quantiles at ``probs``) of their ``(group, column)``."""
-    found = exact_quantiles(counts, probs, group)
     keys = [*group, "column"]
-    return beside(counts, found.select(
+    running = _running_counts(counts, keys)
+    return beside(running.select(*[col(c) for c in counts.columns]), _picked(running, probs, keys).select(
         *[col(k) for k in keys], F.col("n_values").alias("_total"),
         *[F.col("q")[i].alias(f"_q{i}") for i in range(len(probs))]), keys)
 
 
+def _present_count() -> Column:
+    return F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
+
+
+def _finite_value() -> Column:
+    return F.when(F.abs("value") < F.lit(float("inf")), F.col("value"))
+
+
+def _running_in_task(counts: DataFrame, names: Sequence[Column]) -> DataFrame:
+    """:func:`_running_counts` with each column sorted by one task."""
+    whole = Window.partitionBy(*names)
+    upto = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("_n", _present_count())
+            .withColumns({"_total": F.sum("_n").over(whole),
+                          "_shift": F.coalesce(F.min(_finite_value()).over(whole), F.lit(0.0)),
+                          "_cum": F.sum("_n").over(upto)}))
+
+
 def _running_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds ``_n`` (count of present values), ``_cum`` (running count in value order),
     ``_total`` and ``_shift`` (the smallest finite value, or 0) per ``(group, column)``.
 
-    Approximate quantiles of the distinct values cut each column into ``VALUE_PARTS`` parts.
-    Each part is sorted on its own and starts from the exact count of the parts before it, so
-    that no task sorts a whole column.
+    Columns with more than ``VALUES_IN_TASK`` distinct values are cut into parts at approximate
+    quantiles of these. Each part is sorted on its own and starts from the exact count of the
+    parts before it, so that no task sorts a whole column.
     """
     names = [col(k) for k in keys]
-    shares = [i / VALUE_PARTS for i in range(1, VALUE_PARTS)]
+    # The counts are read several times from here on, and may come from a scan of all rows.
+    counts = written(counts)
+    most = counts.groupBy(*names).count().agg(F.max("count")).first()[0] or 0
+    parts = -(-most // VALUES_IN_TASK)
+    if parts <= 1:
+        return _running_in_task(counts, names)
+    shares = [i / parts for i in range(1, parts)]
     points = counts.groupBy(*names).agg(F.percentile_approx("value", shares, 1000).alias("_points"))
     part = F.size(F.filter(F.coalesce("_points", F.array()), lambda p: p < F.col("value")))
-    present_n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
-    placed = beside(counts, points, keys).withColumn("_part", part).withColumn("_n", present_n).drop("_points")
-    finite_value = F.when(F.abs("value") < F.lit(float("inf")), F.col("value"))
-    parts = placed.groupBy(*names, "_part").agg(F.sum("_n").alias("_in"), F.min(finite_value).alias("_least"))
+    placed = beside(counts, points, keys).withColumn("_part", part).withColumn("_n", _present_count()).drop("_points")
+    parts = placed.groupBy(*names, "_part").agg(F.sum("_n").alias("_in"), F.min(_finite_value()).alias("_least"))
     whole = Window.partitionBy(*names)
     before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(*names, "_part", F.coalesce(F.sum("_in").over(before), F.lit(0)).alias("_before"),
@@ -154,10 +176,15 @@ def describe_counts(counts: DataFrame, probs: Sequence[float] = QUARTILES,
 def exact_quantiles(counts: DataFrame, probs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
     """``group..., column, n_values, q``: exact interpolated quantiles from value counts
     (``group..., column, value, n`` with present values); ``q`` aligns with ``probs``."""
-    keys = [*[col(g) for g in group], F.col("column")]
+    keys = [*group, "column"]
+    return _picked(_running_counts(counts, keys), probs, keys)
+
+
+def _picked(running: DataFrame, probs: Sequence[float], keys: Sequence[str]) -> DataFrame:
     aggs, qs = _picks(probs)
-    agg = _running_counts(counts, [*group, "column"]).groupBy(*keys).agg(F.max("_total").alias("n_values"), *aggs)
-    return agg.select(*keys, "n_values", F.array(*qs).alias("q"))
+    names = [col(k) for k in keys]
+    agg = running.groupBy(*names).agg(F.max("_total").alias("n_values"), *aggs)
+    return agg.select(*names, "n_values", F.array(*qs).alias("q"))
 
 
 def describe_long(df: DataFrame, names: Sequence[str], group: Sequence[str] = (),

@@ -167,6 +167,12 @@ def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
                                F.lit("count").alias("kind"), F.lit("count").alias("series"),
                                F.col("value").alias("label"), F.lit(None).cast("double").alias("x"),
                                F.col("n").cast("double").alias("y")))
+        # The chart shows the most frequent ones; the report holds them all.
+        vc = profile.value_counts(df, category)
+        parts.append(vc.select(F.lit(f"count_{category}").alias("chart_id"),
+                               F.lit("count").alias("kind"), F.lit("all").alias("series"),
+                               F.col("value").alias("label"), F.lit(None).cast("double").alias("x"),
+                               F.col("n").cast("double").alias("y")))
     sp = dist.scatter_pairs(df, pairs)
     parts.append(sp.select("chart_id", F.lit("scatter").alias("kind"),
                            F.lit("point").alias("series"), F.lit(None).cast("string").alias("label"),
@@ -177,10 +183,26 @@ def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
     return out
 
 
+def table_figures(df: DataFrame) -> DataFrame:
+    """Rows, columns, repeated rows, and missing cells of every column, in the form of chart series."""
+    def series(figures: DataFrame, name: str) -> DataFrame:
+        return figures.select(F.lit("table_figures").alias("chart_id"), F.lit("table").alias("kind"),
+                              F.lit(name).alias("series"), "label", F.lit(None).cast("double").alias("x"), "y")
+
+    def entries(row: DataFrame) -> DataFrame:
+        return row.select(F.inline(F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("y"))
+                                             for c in row.columns])))
+
+    missing = profile.missing_by_column(df).select(F.col("column").alias("label"), F.col("missing").cast("double").alias("y"))
+    return (series(entries(profile.table_shape(df)), "shape").unionByName(series(entries(profile.duplicate_rows(df)), "repeats"))
+            .unionByName(series(missing, "missing")))
+
+
 def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every chart series as one long table, also written one data set per chart."""
+    """Every chart series and the table's figures as one long table, also written one data set per chart."""
     df = tracks(spark, tables_dir)
-    chart_dir = dist.write_chart_data(eda_series(df), output_dir(spark, "eda_report", tables_dir))
+    series = eda_series(df).unionByName(table_figures(df))
+    chart_dir = dist.write_chart_data(series, output_dir(spark, "eda_report", tables_dir))
     return spark.read.parquet(chart_dir)
 
 

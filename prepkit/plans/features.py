@@ -168,8 +168,7 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive statistics of both scalers' outputs, per split and feature."""
-    outs = scale.scale_all(split_tracks(spark, tables_dir, clip=True), FEATURES, keep=_KEEP)
-    return scale.scaled_stats(outs, FEATURES)
+    return scale.scaled_stats(scale.scale_all(split_tracks(spark, tables_dir, clip=True), FEATURES), FEATURES)
 
 
 _DC = clean_sql("danceability")

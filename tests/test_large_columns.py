@@ -20,7 +20,9 @@ def test_an_infinite_value_makes_the_mean_infinite(spark):
     assert got["y"]["mean"] == 2.5
 
 
-def test_quartiles_across_the_parts_of_a_column(spark):
+@pytest.mark.parametrize("in_task", [1_000_000, 500])
+def test_quartiles_across_the_parts_of_a_column(spark, monkeypatch, in_task):
+    monkeypatch.setattr(stats, "VALUES_IN_TASK", in_task)
     values = [float((i * 7919) % 10007) for i in range(10007)] + [5.0] * 3000
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
     row = stats.describe_long(df, ["x"]).collect()[0]

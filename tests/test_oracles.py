@@ -11,9 +11,9 @@ import os
 import pytest
 
 from compare import assert_same
-from prepkit.plans import catalog, charts, cleaning, exports, features, profiling, streams
+from prepkit.plans import catalog, charts, cleaning, entities, exports, features, profiling, scheduled, streams
 
-MODULES = (profiling, cleaning, features, charts, catalog, streams, exports)
+MODULES = (profiling, cleaning, features, charts, catalog, streams, exports, scheduled, entities)
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))]
 # Rows with the same key are exact copies, so these multisets compare as wholes.

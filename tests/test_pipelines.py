@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from prepkit.config import FEATURES
 from prepkit.operators import distributions as dist
-from prepkit.plans import charts, features, pipelines
+from prepkit.operators import profile
+from prepkit.plans import charts, cleaning, features, pipelines
 from prepkit.plans.tables import output_dir
 from prepkit.sources import versioned
 
@@ -33,7 +34,12 @@ def test_report_series_cover_every_chart(spark, sf0001):
     got = {r.chart_id for r in series.select("chart_id").distinct().collect()}
     df = spark.read.parquet(os.path.join(sf0001, "track_records.parquet"))
     want = {c for _, c, _ in dist.chart_manifest(df, FEATURES)}
-    assert got == want
+    assert got == want | {"table_figures"}
+    figures = {(r.series, r.label): r.y for r in series.filter("kind = 'table' or series = 'all'").collect()}
+    assert figures["shape", "n_rows"] == df.count()
+    assert figures["missing", "track_genre"] == df.filter("track_genre is null").count()
+    genres = {r.track_genre: r["count"] for r in df.fillna("Unknown", ["track_genre"]).groupBy("track_genre").count().collect()}
+    assert {label: n for (kind, label), n in figures.items() if kind == "all"} == genres
     n_scatter = series.filter(F.col("kind") == "scatter").count()
     assert n_scatter == dist.scatter_pairs(df, (("danceability", "popularity"),
                                                 ("energy", "popularity"))).count()
@@ -58,6 +64,34 @@ def test_pipeline_tables(spark, sf0001):
     raw = spark.read.parquet(os.path.join(sf0001, "track_records.parquet"))
     out = pipelines.preprocessing_pipeline(raw)
     assert {"prepared", "outliers", "clip_report", "split_summary", "target_mapping",
-            "embedding_vocab", "scaled_stats", "missing_analysis"} <= set(out)
+            "embedding_vocab", "scaled_stats", "missing_analysis", "ordinal_mapping"} <= set(out)
     assert out["scaled_stats"].count() == 2 * 2 * len(FEATURES)
     assert out["clip_report"].count() == 1
+
+
+def test_every_table_of_a_run_is_published(spark, sf0001):
+    prepared = pipelines.preprocess_tracks(spark, sf0001)
+    folder = output_dir(spark, "preprocess_tracks", sf0001)
+    assert versioned.read_part(spark, f"{folder}/prepared", "rows").count() == prepared.count()
+    tables = {name: versioned.read_part(spark, f"{folder}/reports", name) for name in (
+        "shape", "outliers", "outlier_summary", "clip_report", "split_summary", "ordinal_mapping", "target_mapping",
+        "embedding_vocab", "scaled_stats", "missing_analysis")}
+    for name, job in (("outliers", cleaning.iqr_outlier_counts), ("outlier_summary", cleaning.iqr_outlier_summary),
+                      ("clip_report", cleaning.iqr_clip_report), ("missing_analysis", cleaning.missing_value_analysis),
+                      ("scaled_stats", features.scaled_stats), ("target_mapping", features.target_mapping)):
+        alone = job(spark, sf0001)
+        assert tables[name].select(alone.columns).exceptAll(alone).isEmpty() and tables[name].count() == alone.count()
+
+
+def test_previews_show_the_first_rows_after_each_step(spark, sf0001):
+    shown = pipelines.preparation_previews(spark, sf0001).collect()
+    raw = spark.read.parquet(os.path.join(sf0001, "track_records.parquet"))
+    first = raw.orderBy("export_id", "row_no").limit(10).collect()
+    assert {r.step for r in shown} == {"loaded", "clipped", "encoded", "scaled"}
+    assert [(r.export_id, r.row_no) for r in sorted(
+        (r for r in shown if r.column == "track_id"), key=lambda r: r.position)] == [(r.export_id, r.row_no) for r in first]
+
+
+def test_preview_puts_missing_keys_last(spark):
+    df = spark.createDataFrame([(None, 1, "a"), (2, None, "b"), (2, 5, "c"), (1, 9, "d")], "export_id int, row_no int, v string")
+    assert [r.v for r in profile.preview(df, 3).collect()] == ["d", "c", "b"]
