@@ -133,10 +133,17 @@ def scan(df: DataFrame, forest: Forest, text: str = "text", path: str | None = "
 
 def redact(df: DataFrame, forest: Forest, text: str = "text", path: str | None = "source",
            least_score: float = 0.5, mask: str = "<secret>") -> DataFrame:
-    """The same rows with ``mask`` in place of every secret; texts without one don't change."""
-    masked = F.expr(f"""aggregate(filter(findings, f -> f.score >= {least_score}), `{text}`,
+    """The same rows with ``mask`` in place of every secret; texts without one don't change.
+
+    Longer secrets are masked first, so that none is cut by a shorter one that it begins with. All other
+    columns stay as they are, whatever their names.
+    """
+    longest_first = "(a, b) -> length(b.value) - length(a.value)"
+    masked = F.expr(f"""aggregate(array_sort(filter(findings, f -> f.score >= {least_score}), {longest_first}), text,
         (t, f) -> replace(t, f.value, '{mask}'))""")
-    return scan(df, forest, text, path).withColumn(text, F.coalesce(masked, F.col(text))).select(df.columns)
+    rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"), *([F.col(path).alias("path")] if path else []))
+    found = scan(rows, forest, "text", "path" if path else None)
+    return found.select(*[F.coalesce(masked, "text").alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns])
 
 
 def forest_for(docs: DataFrame, text: str = "text", path: str | None = "source", key: str = "doc_id",

@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from prepkit.llm import license_scan, quality_rules, secret_scan, sharding, url_filter
 
 
+def test_masking_covers_secrets_that_begin_alike_and_keeps_other_columns(spark):
+    # Made up for the test: the longer credential begins with the shorter one.
+    short = "k9Qz81LmP0xT47sWv2Ra"
+    rows = [(f'token = "{short}" and token = "{short}KD81"', "mine", "a.py"), ("no secret", None, None), (None, "x", "b")]
+    docs = spark.createDataFrame(rows, "text string, findings string, source string")
+    every = secret_scan.Forest([], ["1.0D"])
+    got = [tuple(r) for r in secret_scan.redact(docs, every).collect()]
+    assert got == [('token = "<secret>" and token = "<secret>"', "mine", "a.py"), *rows[1:]]
+
+
 def test_secrets_are_told_from_numbers_and_masked(spark, odd_docs, no_docs):
     rng = random.Random(3)
     def secret() -> str:
