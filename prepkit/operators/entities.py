@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import col, is_missing
+from prepkit.operators.graph import components
 
 # What makes a row newer than another, in falling importance.
 NEWEST = ("exported_at", "export_id", "row_no")
@@ -86,6 +87,34 @@ def clean_label(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
 
 
+def _plain(c: Column) -> Column:
+    """Text in lower case, without outer white space, and with one space for each inner run of it."""
+    return F.lower(F.regexp_replace(F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), r"[ \t\r\n]+", " "))
+
+
+def same_recordings(df: DataFrame, key: str = "track_id", names: str = "artists", title: str = "track_name",
+                    length: str = "duration_ms", most_apart: int = 2_000) -> DataFrame:
+    """``track_id, recording_id, n_track_ids``: keys that stand for one recording, directly or through others.
+
+    Two keys are linked by rows with the same set of names, the same title, and lengths at most
+    ``most_apart`` apart; a row that lacks one of these links nothing. In order of length only neighbours
+    need a link, so that there are fewer links than rows however many recordings share a title.
+    """
+    known = df.where(col(key).isNotNull())
+    split = F.filter(F.transform(F.split(col(names), ";", -1), _plain), lambda n: n != "")
+    rows = known.select(col(key).alias("_id"), F.array_sort(F.array_distinct(split)).alias("_names"),
+                        _plain(col(title)).alias("_title"), col(length).alias("_length")).where(
+        (F.size("_names") > 0) & (F.col("_title") != "") & F.col("_length").isNotNull()).distinct()
+    order = Window.partitionBy("_names", "_title").orderBy("_length", "_id")
+    links = rows.select(F.col("_id").alias("a"), F.lag("_id").over(order).alias("b"),
+                        (F.col("_length") - F.lag("_length").over(order)).alias("_apart"))
+    groups = components(links.where(F.col("_apart") <= most_apart).select("a", "b"))
+    named = known.select(col(key).alias("id")).distinct().join(groups, "id", "left").select(
+        F.col("id").alias(key), F.coalesce("root", "id").alias("recording_id"))
+    sizes = named.groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_track_ids"))
+    return named.join(sizes, "recording_id").select(key, "recording_id", "n_track_ids")
+
+
 def label_mapping(df: DataFrame, name: str) -> DataFrame:
     """``label, clean_label, n, n_clean, n_labels`` for every stored label."""
     labels = df.where(col(name).isNotNull()).groupBy(col(name).alias("label")).agg(F.count(F.lit(1)).alias("n"))

@@ -54,6 +54,11 @@ FROM s LEFT JOIN c USING (artist) GROUP BY artist
 """
 
 
+def recording_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track ids that stand for one recording: same artists, same title, nearly the same length."""
+    return entities.same_recordings(tracks(spark, tables_dir))
+
+
 def genre_label_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored genre label with its clean form, which spellings of one genre share."""
     return entities.label_mapping(tracks(spark, tables_dir), "track_genre")

@@ -124,3 +124,12 @@ def test_typed_rows_take_precedence_over_raw_ones(spark):
     exports = spark.createDataFrame([(1, "feed", 5)], "export_id long, source string, exported_at int")
     got = export_files.combined(typed.unionByName(typed), lines, exports).select("export_id", "origin", "source", "row_no", "track_genre")
     assert sorted(map(tuple, got.collect())) == [(1, "typed", "feed", 2, "pop"), (2, "raw", None, 2, "pop"), (2, "raw", None, 3, "pop")]
+
+
+def test_recordings_under_several_ids(spark):
+    rows = [("b", "X;Y", "Song  One", 1000), ("a", " y ; x;x", "song one ", 3000), ("c", "X;Y", "Song One", 5001), ("d", "X", "Song One", 1000),
+            ("e", None, "Song One", 1000), ("f", "X", " ", 1000), ("g", " ;", "Song One", 1000), (None, "X;Y", "Song One", 4000),
+            ("h", "X", "Song One", None), ("c", "Z", "Other", 1), ("i", "z", "OTHER", 1), ("j", "X", "Song One", 3001)]
+    df = spark.createDataFrame(rows * 2, "track_id string, artists string, track_name string, duration_ms long")
+    got = {r.track_id: (r.recording_id, r.n_track_ids) for r in entities.same_recordings(df).collect()}
+    assert got == {"a": ("a", 2), "b": ("a", 2), "c": ("c", 2), "i": ("c", 2), **{k: (k, 1) for k in "defghj"}}
