@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.llm.components import follow
 from prepkit.llm.tables import written
+from prepkit.operators.graph import follow
 
 # Words that one acceptor holds, and pairs that leave a task at once.
 MOST_IN_GROUP = 20_000
