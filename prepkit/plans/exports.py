@@ -12,7 +12,7 @@ from prepkit.config import FILE_COLUMN_TYPES, FILE_COLUMNS
 from prepkit.functions.exprs import NULL_TOKENS
 from prepkit.operators import grouped
 from prepkit.plans.sqltext import missing_sql
-from prepkit.plans.tables import EXPORTS_TABLE, LINES_TABLE, output_dir, read_table, shared_dir, tracks
+from prepkit.plans.tables import EXPORTS_TABLE, LINES_TABLE, output_dir, read_table, tracks
 from prepkit.sources import csv_files, export_files, versioned
 
 
@@ -66,7 +66,7 @@ def ingest_track_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The track table written as headered CSV files, with a blank header for the row number
     as in the exports, and read back from them with values, types and nulls intact."""
-    path = f"{shared_dir(spark)}/prepkit-{uuid.uuid4().hex}"
+    path = f"{versioned.shared_folder(spark)}/prepkit-{uuid.uuid4().hex}"
     csv_files.write_csv(tracks(spark, tables_dir).select(*FILE_COLUMNS).withColumnRenamed("row_no", ""), path)
     row_number = "Unnamed: 0"
     types = {row_number if c == "row_no" else c: t for c, t in FILE_COLUMN_TYPES.items()}

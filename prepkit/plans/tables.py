@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.config import FILE_COLUMN_TYPES
+from prepkit.sources.versioned import shared_folder
 
 TRACK_TABLE = "track_records"
 EXPORTS_TABLE = "track_exports"
@@ -32,13 +33,6 @@ def tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRACK_TABLE)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``, else the
-    session's warehouse folder."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return d.rstrip("/")
-
-
 # Storage layout of the jobs' written tables; a new layout gets a new folder, so state
 # written in an older layout is never read as if it were current.
 LAYOUT = "jobs-v3"
@@ -47,4 +41,4 @@ LAYOUT = "jobs-v3"
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable folder for one job's written tables over one input folder."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/prepkit/{LAYOUT}/{job}/{tag}"
+    return f"{shared_folder(spark)}/prepkit/{LAYOUT}/{job}/{tag}"

@@ -27,15 +27,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for written tables that all machines see: ``spark.checkpoint.dir``, else the warehouse folder.
+
+    On a cluster, a warehouse on the local disk is an error: each executor would write to its own.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return folder.rstrip("/")
+
+
 def written(df: DataFrame) -> DataFrame:
     """Writes the rows once to the cluster's shared folder and reads them back.
 
     What follows sees the same rows however often it reads them, also after an executor is
-    lost. The folder is ``spark.checkpoint.dir``, else the session's warehouse folder.
+    lost. The folder is that of :func:`shared_folder`.
     """
     spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{root.rstrip('/')}/prepkit-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/prepkit-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
