@@ -8,7 +8,9 @@ compared exhaustively, but for pairs that other links join already. Links are co
 Texts with equal sets are one entry from the start, whatever their number. In a large node,
 random blocks are compared before it branches: its members share many tokens, so the
 blocks connect the bulk of them and deeper nodes find the rest. A large node that branching
-doesn't part is compared block against block, but for what is in one group by then.
+doesn't part is compared block against block, but for what is in one group by then. The task
+that compares two blocks has their full sets and returns which members belong together, so
+that its result grows with the members, however many pairs resemble each other.
 """
 
 from __future__ import annotations
@@ -31,8 +33,11 @@ SIMILARITY_PERCENT = 75
 TOKENS = 128
 # Pairs with a lower estimate, about five deviations under the limit, aren't confirmed.
 LEAST_ESTIMATE = 0.56
-# Members in a block when the blocks of a node are compared with each other.
-BLOCK_SIZE = 512
+# Members and shingles in a block, at most on average, when the blocks of a node are compared with each other.
+BLOCK_SIZE = 1024
+BLOCK_SHINGLES = 1 << 21
+# Cells of the table of members and shingles that one step of a comparison works on.
+CELLS = 1 << 23
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -111,58 +116,108 @@ def _forest(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
 
 
-def _alike(members: pa.Array, apart: bool) -> pa.Array:
-    """Pairs to confirm in each node: a forest, or with ``apart`` all between its ``root`` groups."""
-    flat = members.flatten()
-    keys = flat.field("set_key")
-    tokens = np.frombuffer(b"".join(flat.field("short").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
-    root = flat.field("root").dictionary_encode().indices.to_numpy() if apart else None
-    ends = np.r_[0, np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))]
-    left, right, shares, counts = [], [], [], [0]
+def _tokens(members: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(members.field("short").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _ends(members: pa.Array) -> np.ndarray:
+    return np.r_[0, np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))]
+
+
+def _alike(members: pa.Array) -> pa.Array:
+    """The pairs to confirm in each node: a forest."""
+    flat, ends = members.flatten(), _ends(members)
+    keys, tokens = flat.field("set_key"), _tokens(flat)
+    left, right, shares, counts = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, np.float32)], [0]
     for start, end in zip(ends[:-1], ends[1:], strict=True):
-        own = tokens[start:end]
-        share = _shares(own, own)
-        if apart:
-            group = root[start:end]
-            a, b = np.nonzero(np.triu(share >= LEAST_ESTIMATE, 1) & (group[:, None] != group))
-        else:
-            a, b = _forest(share)
+        share = _shares(tokens[start:end], tokens[start:end])
+        a, b = _forest(share)
         left.append(start + a)
         right.append(start + b)
         shares.append(share[a, b])
         counts.append(len(a))
-    a, b, share = (np.concatenate([np.zeros(0, x[0].dtype if x else int), *x]) for x in (left, right, shares))
+    a, b, share = map(np.concatenate, (left, right, shares))
     pairs = pa.StructArray.from_arrays(
         [keys.take(pa.array(a)), keys.take(pa.array(b)), pa.array(share, pa.float32())], ["a", "b", "estimate"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pairs)
 
 
-def _alike_between(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Pairs to confirm between two blocks: all that look alike and have different ``root`` groups."""
-    out = []
-    for pair in zip(left, right, strict=True):
-        blocks = [x.values for x in pair]
-        tokens = [np.frombuffer(b"".join(x.field("short").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
-                  for x in blocks]
-        root = pa.concat_arrays([x.field("root") for x in blocks]).dictionary_encode().indices.to_numpy()
-        one, other = root[:len(blocks[0])], root[len(blocks[0]):]
-        share = _shares(*tokens)
-        a, b = np.nonzero((share >= LEAST_ESTIMATE) & (one[:, None] != other))
-        keys = [x.field("set_key").take(pa.array(i)) for x, i in zip(blocks, (a, b), strict=True)]
-        out.append(pa.StructArray.from_arrays([*keys, pa.array(share[a, b], pa.float32())], ["a", "b", "estimate"]))
-    kind = pa.struct([("a", pa.binary()), ("b", pa.binary()), ("estimate", pa.float32())])
-    ends = np.cumsum([0, *map(len, out)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], kind), *out]))
-
-
-def _pairs(nodes: DataFrame, *members: Column, apart: bool = False) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` that look alike in the rows' ``members``, or between two such columns."""
-    def alike(own: pa.Array) -> pa.Array:
-        return _alike(own, apart)
-
-    found = F.arrow_udf(_alike_between if len(members) == 2 else alike,
-                        "array<struct<a:binary,b:binary,estimate:float>>")
-    return (nodes.select(F.explode(found(*members)).alias("pair")).select("pair.*")
+def _alike_apart(members: pa.Array) -> pa.Array:
+    """The members of each node that resemble one with another ``label`` and ``root``."""
+    flat, ends = members.flatten(), _ends(members)
+    tokens, label, root = _tokens(flat), _numbered(flat.field("label")), _numbered(flat.field("root"))
+    some, counts = [np.zeros(0, int)], [0]
+    for start, end in zip(ends[:-1], ends[1:], strict=True):
+        alike = _shares(tokens[start:end], tokens[start:end]) >= LEAST_ESTIMATE
+        for own in (label[start:end], root[start:end]):
+            alike &= own[:, None] != own
+        some.append(start + np.flatnonzero(alike.any(axis=1)))
+        counts.append(len(some[-1]))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()),
+                                    flat.field("set_key").take(pa.array(np.concatenate(some))))
+
+
+def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets ``left`` shares with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    column = (np.cumsum(common) - 1)[shingle]
+    owner, column = owner[common[shingle]], column[common[shingle]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float64)
+    columns = int(common.sum())
+    step = max(1, min(columns, CELLS // len(sets)))
+    for first in range(0, columns, step):
+        a, b = np.searchsorted(column, [first, first + step])
+        has = np.zeros((len(sets), step), dtype=np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def _joined(members: pa.Table) -> pa.Table:
+    """Links that hold together what is linked among the members of one task, on their full sets.
+
+    With members on the ``right``, only those on the left are compared with them. Each linked member comes with
+    the first one that links reach from it, so that there are fewer rows than members.
+    """
+    sets = [np.frombuffer(x, dtype=np.uint64) for x in members["shingles"].to_pylist()]
+    side = members["right"].to_numpy()
+    left, right = np.flatnonzero(~side), np.flatnonzero(side)
+    if not len(right):
+        right = left
+    size = np.array([len(x) for x in sets])
+    shared = _shared(sets, left, right)
+    linked = 100 * shared >= SIMILARITY_PERCENT * (size[left][:, None] + size[right] - shared)
+    for name in ("label", "root"):
+        own = _numbered(members[name].combine_chunks())
+        linked &= own[left][:, None] != own[right]
+    a, b = np.nonzero(linked)
+    a, b = left[a], right[b]
+    first = np.arange(len(sets))
+    while True:
+        before = first.copy()
+        np.minimum.at(first, a, before[b])
+        np.minimum.at(first, b, before[a])
+        first = first[first]
+        if (first == before).all():
+            break
+    some = np.flatnonzero(first != np.arange(len(sets)))
+    keys = members["set_key"].combine_chunks()
+    return pa.table({"a": keys.take(pa.array(some)), "b": keys.take(pa.array(first[some]))},
+                    pa.schema([("a", pa.binary()), ("b", pa.binary())]))
+
+
+def _pairs(nodes: DataFrame, members: Column) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` to confirm among the rows' ``members``."""
+    found = F.arrow_udf(_alike, "array<struct<a:binary,b:binary,estimate:float>>")
+    return (nodes.select(F.explode(found(members)).alias("pair")).select("pair.*")
             .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
             .agg(F.max("estimate").alias("estimate")))
 
@@ -177,11 +232,11 @@ def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple
     """Pairs ``a``, ``b`` of distinct sets that hold each node together, the small nodes, and the dense ones.
 
     ``sets`` has one row per distinct set: ``set_key`` and ``tokens``. The pairs grow with the
-    nodes' members, not with their square. Small nodes have rows ``node``, ``set_key``, for
-    :func:`pairs_apart` to compare what the pairs leave apart. From level ``depth`` on, a large
-    node is dense if it holds over two thirds of the node above it: more branches would
-    multiply its members instead of parting them. Dense nodes have the columns of small ones
-    and ``size``, for :func:`pairs_between_blocks`.
+    nodes' members, not with their square. Small nodes have rows ``node``, ``set_key``, ``size``, for
+    :func:`links_in_small_nodes` to compare what the pairs leave apart. From level ``depth`` on, a large
+    node is dense if it holds over two thirds of the node above it: its members share a token
+    for every level, and more branches would multiply them instead of parting them. Dense nodes
+    have the same columns, for :func:`links_between_blocks`.
     """
     short = _short(sets)
     nodes = sets.select("set_key", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"),
@@ -196,7 +251,7 @@ def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple
         met = (nodes.withColumn("block", block).join(short, "set_key")
                .groupBy("node", "block").agg(F.collect_list(F.struct("set_key", "short")).alias("members")))
         pairs = written(_pairs(met, F.col("members")))
-        own = nodes.where(F.col("size").between(3, node_size)).select("node", "set_key")
+        own = nodes.where(F.col("size").between(3, node_size)).select("node", "set_key", "size")
         found = pairs if found is None else found.unionByName(pairs)
         small = own if small is None else small.unionByName(own)
         nodes = nodes.where(F.col("size") > node_size)
@@ -211,19 +266,36 @@ def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple
 
 
 def _split(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The nodes whose members are in several ``groups``, with each member's ``root``."""
-    named = nodes.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
-        .withColumn("root", F.coalesce("root", "set_key"))
-    split = named.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low <> high").select("node")
+    """The nodes that hold members to compare, with each member's ``root`` and ``label``.
+
+    Members with one root are in one of the ``groups``. Members with one label needn't be
+    compared either, as they meet in a larger node too. Every set has one such node, the largest that it is in, so that
+    trees which gather the same sets don't compare them again.
+    """
+    homes = nodes.groupBy("set_key").agg(F.max_by("node", F.struct("size", "node")).alias("home"))
+    named = nodes.join(homes, "set_key").join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
+        .withColumn("root", F.coalesce("root", "set_key")) \
+        .select("node", "set_key", "size", "root",
+                F.when(F.col("home") != F.col("node"), F.unhex(F.hex("home"))).otherwise(F.col("root")).alias("label"))
+    split = named.groupBy("node").agg(*(f(c).alias(f"{name}_{c}") for c in ("root", "label")
+                                        for f, name in ((F.min, "low"), (F.max, "high")))) \
+        .where("low_root <> high_root and low_label <> high_label").select("node")
     return named.join(split, "node")
 
 
-def pairs_apart(small: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs that look alike and met in a small node, but are in different ``groups``."""
-    met = (_split(small, groups).join(_short(sets), "set_key").groupBy("node")
-           .agg(F.collect_list(F.struct("set_key", "short", "root")).alias("members")))
-    return _pairs(met, F.col("members"), apart=True).select("a", "b")
+def links_in_small_nodes(small: DataFrame, sets: DataFrame, full: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between different ``groups`` among the sets that met in a small node.
+
+    Only members that resemble one of another group are looked at in full.
+    """
+    split = written(_split(small, groups))
+    apart = F.arrow_udf(_alike_apart, "array<binary>")
+    some = (split.join(_short(sets), "set_key").groupBy("node")
+            .agg(F.collect_list(F.struct("set_key", "short", "label", "root")).alias("members"))
+            .select("node", F.explode(apart("members")).alias("set_key")))
+    return (split.join(some, ["node", "set_key"]).join(full, "set_key")
+            .select("node", "set_key", "label", "root", "shingles", F.lit(False).alias("right"))
+            .groupBy("node").applyInArrow(_joined, "a binary, b binary"))
 
 
 def pairs_with_hubs(dense: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame,
@@ -248,24 +320,33 @@ def pairs_with_hubs(dense: DataFrame, sets: DataFrame, links: DataFrame, groups:
     return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
-def pairs_between_blocks(dense: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs that look alike and met in a dense node, but are in different ``groups``.
+def links_between_blocks(dense: DataFrame, sets: DataFrame, full: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between different ``groups`` among the sets that met in a dense node.
 
-    A node's largest group has blocks of its own, which aren't compared with each other.
+    The members with a node's most frequent label have blocks of their own, which come last
+    and aren't compared with each other.
     """
-    split = written(_split(dense, groups))
-    largest = split.groupBy("node", "root").count().groupBy("node").agg(F.max_by("root", "count").alias("largest"))
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    met = written(split.join(largest, "node").join(_short(sets), "set_key")
-                  .groupBy("node", (F.col("root") == F.col("largest")).alias("joined"),
-                           F.pmod(F.xxhash64("set_key"), blocks).alias("block"))
-                  .agg(F.collect_list(F.struct("set_key", "short", "root")).alias("members")))
-    one, other = (met.select("node", F.struct("joined", "block").alias(side)) for side in ("one", "other"))
-    both = one.join(other, "node").where("one <= other and not one.joined")
-    for side in ("one", "other"):
-        both = both.join(met.select("node", F.struct("joined", "block").alias(side),
-                                    F.col("members").alias(f"{side}_members")), ["node", side])
-    return _pairs(both, F.col("one_members"), F.col("other_members")).select("a", "b")
+    split = written(_split(dense, groups).join(sets.select("set_key", "n_shingles"), "set_key"))
+    sizes = split.groupBy("node", "label").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+    most = F.struct("members", "label", "shingles")
+    sizes = (sizes.groupBy("node").agg(F.max(most).alias("most"), F.sum("members").alias("members"),
+                                       F.sum("shingles").alias("shingles")))
+
+    def blocks(members: Column, shingles: Column) -> Column:
+        return F.greatest(F.ceil(members / BLOCK_SIZE), F.ceil(shingles / BLOCK_SHINGLES))
+
+    sizes = sizes.select("node", F.col("most.label").alias("frequent"),
+                         blocks(F.col("most.members"), F.col("most.shingles")).alias("last"),
+                         blocks(F.col("members") - F.col("most.members"),
+                                F.col("shingles") - F.col("most.shingles")).alias("first"))
+    place = F.xxhash64("set_key")
+    block = F.when(F.col("label") == F.col("frequent"), F.col("first") + F.pmod(place, F.col("last"))) \
+        .otherwise(F.pmod(place, F.col("first")))
+    partners = F.expr("sequence(0L, if(block < first, first + last, first) - 1)")
+    met = (split.join(sizes, "node").withColumn("block", block).withColumn("partner", F.explode(partners))
+           .select("node", "set_key", "label", "root", F.least("block", "partner").alias("one"),
+                   F.greatest("block", "partner").alias("other"), (F.col("block") > F.col("partner")).alias("right")))
+    return met.join(full, "set_key").groupBy("node", "one", "other").applyInArrow(_joined, "a binary, b binary")
 
 
 def _shingle_sets(texts: pa.Array) -> pa.Array:
@@ -297,7 +378,7 @@ def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", trees: int = 14,
-                    node_size: int = 64, depth: int = 6) -> DataFrame:
+                    node_size: int = 64, depth: int = 3) -> DataFrame:
     """One row per input row: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Texts are linked if their shingle sets share 75 % of their union (A-Z count as a-z). A
@@ -310,12 +391,12 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     probability of about one half, and more similar ones more often. ``depth`` is the number of
     levels on which every node of more than ``node_size`` sets branches.
     """
-    docs = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    docs = df.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("text_key"), F.col(text).alias("text"))
     sketched = written(docs.select("key", "text_key", sketch(F.col("text")).alias("s"))
                        .select("key", "text_key", "s.*"))
     some = sketched.where("n_shingles > 0")
     sets = written(some.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"),
-                                               F.first("tokens").alias("tokens")))
+                                               F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")))
     found, small, dense = candidates(sets.select("set_key", "tokens"), trees, node_size, depth)
     pairs = written(found)
 
@@ -338,16 +419,15 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     if not more.isEmpty():
         links = links.unionByName(more)
         groups = components(links)
+    steps = [lambda: links_in_small_nodes(small, sets, full, groups)]
     if not dense.isEmpty():
-        for compared in (lambda: pairs_with_hubs(dense, sets, links, groups, node_size),
-                         lambda: pairs_between_blocks(dense, sets, groups)):
-            more = written(confirmed(compared(), full))
-            if not more.isEmpty():
-                links = links.unionByName(more)
-                groups = components(links)
-    last = written(confirmed(pairs_apart(small, sets, groups), full))
-    if not last.isEmpty():
-        groups = components(links.unionByName(last))
+        steps = [lambda: confirmed(pairs_with_hubs(dense, sets, links, groups, node_size), full),
+                 lambda: links_between_blocks(dense, sets, full, groups), *steps]
+    for step in steps:
+        more = written(step())
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
 
     roots = sets.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
         .select("set_key", "key", F.coalesce("root", "set_key").alias("root"))
