@@ -1,7 +1,7 @@
 """Credentials in texts, with false alarms removed by a random forest.
 
-Long runs of letters and digits are candidates. Most are no secrets: card numbers, ids,
-long words. A random forest trained on labelled findings tells them apart by length, changes
+Long runs of letters and digits are candidates, and so is whatever is assigned to a credential's
+name. Most are no secrets: card numbers, ids, words. A random forest trained on labelled findings tells them apart by length, changes
 between kinds of characters, the share that dictionary words cover, the path that the text came
 from, and neighbouring words. The trees are turned into one SQL expression, so that texts are
 scanned where they lie, without a join and without Python.
@@ -16,12 +16,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepkit.llm.tables import written
+
+CREDENTIAL_WORDS = "token|secret|passw(?:or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
 # Runs of 16 or more characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9_/+\-])(?=[A-Za-z_/+\-]*+[0-9])[A-Za-z0-9_/+\-]{16,}+={0,2}"
+LONG_RUN = r"(?<![A-Za-z0-9_/+\-])(?=[A-Za-z_/+\-]*+[0-9])[A-Za-z0-9_/+\-]{16,}+={0,2}"
+# Quoted or unbroken values of 6 or more characters after a credential's name and an assignment.
+_OPENING = r"[:=]\s{0,2}[\x22\x27\x60]?"
+ASSIGNED = (rf"(?<={_OPENING})(?<=(?i:{CREDENTIAL_WORDS})[\x22\x27\x60]?\s{{0,2}}[:=]?{_OPENING})"
+            r"(?:(?<=\x22)[^\x22\n]{6,}+(?=\x22)|(?<=\x27)[^\x27\n]{6,}+(?=\x27)|[^\s\x22\x27\x60,;<>()\[\]{}]{6,}+)")
+# The text up to the next candidate, and the candidate; the last one is empty.
+NEXT_CANDIDATE = rf"(?s)(.*?)({ASSIGNED}|{LONG_RUN}|\z)"
 # Characters before and after a candidate that count as its neighbourhood.
 NEIGHBOURHOOD = 40
 
-CREDENTIAL_WORDS = "token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
 HARMLESS_WORDS = "example|sample|dummy|test|placeholder|changeme|sha1|sha256|md5|checksum|commit|digest|uuid"
 EXAMPLE_PATHS = "test|example|sample|fixture|mock|doc"
 
@@ -33,13 +41,9 @@ def _sql_text(value: str) -> str:
     return "r'" + value.replace("'", ".") + "'"
 
 
-def dictionary(docs: DataFrame, text: str = "text", key: str = "doc_id", texts: int = 2_000,
-               words: int = 400) -> list[str]:
-    """The most frequent words of 4 to 8 letters in about ``texts`` texts, chosen by hash."""
-    total = docs.count()
-    draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    found = (docs.where(draw < texts / max(total, 1))
-             .select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\b([a-z]{4,8})\b"))).alias("word"))
+def dictionary(docs: DataFrame, text: str = "text", words: int = 400) -> list[str]:
+    """The ``words`` most frequent words of 4 to 8 letters, counted over all texts."""
+    found = (docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\b([a-z]{4,8})\b"))).alias("word"))
              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect())
     return sorted((r.word for r in found), key=lambda w: (-len(w), w))
 
@@ -47,24 +51,26 @@ def dictionary(docs: DataFrame, text: str = "text", key: str = "doc_id", texts:
 def findings(text: str, path: str | None, known_words: list[str]) -> Column:
     """The candidates of a text with their features, as an array of structs.
 
-    Each distinct value counts once, where it stands first. A null text has none.
+    Every occurrence of a value is a finding of its own, with the text ``between`` it and the one
+    before. The last element has no value, only the rest of the text. A null text has none.
     """
     path_text = f"lower(coalesce(cast(`{path}` as string), ''))" if path else "''"
     covered = f"regexp_replace(lower(v), {_sql_text('|'.join(known_words) or '(?!)')}, '')"
     kinds = "regexp_replace(regexp_replace(regexp_replace(v, '[a-z]', 'a'), '[A-Z]', 'B'), '[0-9]', '0')"
-    found = f"array_distinct(regexp_extract_all(`{text}`, {_sql_text(CANDIDATE)}, 0))"
-    near = f"""transform({found}, v -> struct(v as value, locate(v, `{text}`) as place,
-        lower(substring(`{text}`, greatest(1, locate(v, `{text}`) - {NEIGHBOURHOOD}),
-              least({NEIGHBOURHOOD}, locate(v, `{text}`) - 1))) as before,
-        lower(substring(`{text}`, locate(v, `{text}`) + length(v), {NEIGHBOURHOOD})) as after))"""
-    return F.expr(f"""transform({near}, f -> struct(f.value as value, f.place as place,
+    between, values = (f"regexp_extract_all(`{text}`, {_sql_text(NEXT_CANDIDATE)}, {group})" for group in (1, 2))
+    pieces = f"zip_with({between}, {values}, (b, v) -> struct(b as between, v as value))"
+    # A neighbourhood reaches over the candidate before or after, but not further.
+    near = f"""transform(array({pieces}), p -> transform(p, (f, i) -> struct(f.value as value, f.between as between,
+        lower(right(concat(if(i > 0, p[i - 1].value, ''), f.between), {NEIGHBOURHOOD})) as before,
+        lower(left(if(i + 1 < size(p), concat(p[i + 1].between, p[i + 1].value), ''), {NEIGHBOURHOOD})) as after)))[0]"""
+    return F.expr(f"""transform({near}, f -> struct(f.value as value, f.between as between,
         cast(length(f.value) as double) as length,
         (length(f.value) - length(regexp_replace({kinds.replace('(v,', '(f.value,')}, r'(.)\\1+', '$1')))
-            / length(f.value) as transitions,
-        size(array_distinct(split(f.value, ''))) / length(f.value) as distinct,
-        length(regexp_replace(f.value, '[^0-9]', '')) / length(f.value) as digits,
-        1 - length({covered.replace('lower(v)', 'lower(f.value)')}) / length(f.value) as coverage,
-        cast(f.before rlike r'[:=]\\s*["`]?$' as double) as assigned,
+            / greatest(1, length(f.value)) as transitions,
+        size(array_distinct(split(f.value, ''))) / greatest(1, length(f.value)) as distinct,
+        length(regexp_replace(f.value, '[^0-9]', '')) / greatest(1, length(f.value)) as digits,
+        1 - length({covered.replace('lower(v)', 'lower(f.value)')}) / greatest(1, length(f.value)) as coverage,
+        cast(f.before rlike r'[:=]\\s*[\\x22\\x27\\x60]?$' as double) as assigned,
         cast(f.before rlike r'({CREDENTIAL_WORDS})\\W*$' as double) as credential,
         cast(concat(f.before, ' ', f.after) rlike r'(?<![\\w.@])({HARMLESS_WORDS})(?![\\w.])' as double) as harmless,
         cast({path_text} rlike r'({EXAMPLE_PATHS})' as double) as example_path,
@@ -74,11 +80,14 @@ def findings(text: str, path: str | None, known_words: list[str]) -> Column:
 def first_labels() -> Column:
     """Labels for findings that nobody has reviewed: 1, 0, or null where the case isn't clear.
 
-    A mixed run of at least 20 characters that a credential's name introduces is a secret. A
-    number, a run that dictionary words mostly cover, and a value called an example are not.
+    What is assigned to a credential's name is a secret if it has at least 20 characters, or digits
+    among others. A number, a plain word, a run that dictionary words mostly cover, and a value
+    called an example are not.
     """
-    return (F.when((F.col("digits") == 1) | (F.col("coverage") > 0.6) | (F.col("harmless") == 1), 0)
-            .when((F.col("credential") == 1) & (F.col("assigned") == 1) & (F.col("length") >= 20), 1))
+    plain_word = F.col("value").rlike("^[A-Za-z][a-z]{0,18}[.!?]?$")
+    return (F.when((F.col("digits") == 1) | (F.col("coverage") > 0.6) | (F.col("harmless") == 1) | plain_word, 0)
+            .when((F.col("credential") == 1) & (F.col("assigned") == 1)
+                  & ((F.col("length") >= 20) | (F.col("digits") > 0)), 1))
 
 
 @dataclass(frozen=True)
@@ -126,24 +135,27 @@ def scan(df: DataFrame, forest: Forest, text: str = "text", path: str | None = "
     The score is the share of trees that take it for a secret. A column already named
     ``findings`` is replaced.
     """
-    fields = ", ".join(f"f.{c} as {c}" for c in ("value", "place", *FEATURES))
+    fields = ", ".join(f"f.{c} as {c}" for c in FEATURES)
+    places = """aggregate(findings, struct(1 as next, cast(array() as array<int>) as places),
+        (s, f) -> struct(s.next + length(f.between) + length(f.value) as next,
+                         array_append(s.places, s.next + length(f.between)) as places), s -> s.places)"""
     return (df.withColumn("findings", findings(text, path, forest.known_words))
-            .withColumn("findings", F.expr(f"transform(findings, f -> struct({fields}, {forest.score} as score))")))
+            .withColumn("findings", F.expr(f"""filter(zip_with(findings, {places}, (f, place) ->
+                struct(f.value as value, place as place, {fields}, {forest.score} as score)), f -> f.value <> '')""")))
 
 
 def redact(df: DataFrame, forest: Forest, text: str = "text", path: str | None = "source",
            least_score: float = 0.5, mask: str = "<secret>") -> DataFrame:
     """The same rows with ``mask`` in place of every secret; texts without one don't change.
 
-    Longer secrets are masked first, so that none is cut by a shorter one that it begins with. All other
-    columns stay as they are, whatever their names.
+    Each occurrence is judged and masked where it stands. All other columns stay as they are,
+    whatever their names.
     """
-    longest_first = "(a, b) -> length(b.value) - length(a.value)"
-    masked = F.expr(f"""aggregate(array_sort(filter(findings, f -> f.score >= {least_score}), {longest_first}), text,
-        (t, f) -> replace(t, f.value, '{mask}'))""")
     rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"), *([F.col(path).alias("path")] if path else []))
-    found = scan(rows, forest, "text", "path" if path else None)
-    return found.select(*[F.coalesce(masked, "text").alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns])
+    found = rows.withColumn("findings", findings("text", "path" if path else None, forest.known_words))
+    masked = F.expr(f"""array_join(transform(findings, f -> concat(f.between,
+        if(f.value <> '' and {forest.score} >= {least_score}, '{mask}', f.value))), '')""")
+    return found.select(*[masked.alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns])
 
 
 def forest_for(docs: DataFrame, text: str = "text", path: str | None = "source", key: str = "doc_id",
@@ -152,9 +164,9 @@ def forest_for(docs: DataFrame, text: str = "text", path: str | None = "source",
 
     The findings come from about ``texts`` texts, chosen by a hash of ``key``.
     """
-    words = dictionary(docs, text, key)
+    words = dictionary(docs, text)
     total = docs.count()
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    found = (docs.where(draw < texts / max(total, 1))
-             .select(F.explode(findings(text, path, words)).alias("f")).select("f.*"))
+    found = written(docs.where(draw < texts / max(total, 1))
+                    .select(F.explode(findings(text, path, words)).alias("f")).select("f.*").where("value <> ''"))
     return train(found.withColumn("label", first_labels()), words)

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from prepkit.llm import decontamination, near_duplicates, repeated_passages
@@ -91,6 +93,32 @@ def test_every_copy_of_a_much_edited_original_is_found(spark):
     assert [r.doc_id for r in got.where("kept").collect()] == [0]
 
 
+@pytest.mark.parametrize("two_blocks", [False, True])
+def test_a_task_returns_fewer_links_than_members(two_blocks):
+    # Made up for the test: all sets resemble each other, and about a third of the pairs are linked.
+    rng = random.Random(6)
+    sets = [sorted({*range(70), *rng.sample(range(100, 130), rng.randrange(12, 24))}) for _ in range(90)]
+    label = [i % 40 for i in range(90)]
+    right = [two_blocks and i >= 50 for i in range(90)]
+    keys = [i.to_bytes(2, "big") for i in range(90)]
+    members = pa.table({
+        "set_key": keys, "shingles": [np.array(x, dtype=np.uint64).tobytes() for x in sets],
+        "label": pa.array([bytes([x]) for x in label]), "root": pa.array(keys), "right": right})
+    got = near_duplicates._joined(members).to_pylist()
+    assert 0 < len(got) < 90
+
+    def groups(links) -> list[int]:
+        group = list(range(90))
+        for a, b in links:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    links = [(i, j) for i in range(90) for j in range(i) if label[i] != label[j] and (not two_blocks or right[i] != right[j])
+             and 100 * len({*sets[i]} & {*sets[j]}) >= 75 * len({*sets[i]} | {*sets[j]})]
+    assert groups((int.from_bytes(r["a"], "big"), int.from_bytes(r["b"], "big")) for r in got) == groups(links)
+
+
 def test_missing_and_repeated_keys_and_empty_tables(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates.near_duplicates(no_docs).count() == 0

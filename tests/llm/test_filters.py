@@ -22,6 +22,25 @@ def test_masking_covers_secrets_that_begin_alike_and_keeps_other_columns(spark):
     assert got == [('token = "<secret>" and token = "<secret>"', "mine", "a.py"), *rows[1:]]
 
 
+def test_short_and_unusual_credentials_are_masked_where_they_stand(spark):
+    # Made up for the test: none of these is a real credential.
+    rng = random.Random(8)
+    def value(letters: str, size: int) -> str:
+        return "".join(rng.choice(letters) for _ in range(size))
+
+    texts = [f'login with password = "{value("abcXYZ", 5)}{rng.randrange(10, 99)}&{value("de", 2)}" today' for _ in range(60)]
+    texts += [f"api_key: {value('qwertzuiopasdfghjkl', 26)} is set" for _ in range(60)]
+    clean = [f"the secret: {value('abcdefgh', 7)} and number {rng.randrange(10 ** 16, 10 ** 17)} stay" for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "a/b.py") for i, t in enumerate(texts + clean)], "doc_id int, text string, source string")
+    forest = secret_scan.forest_for(docs)
+    got = [r.text for r in secret_scan.redact(docs, forest).orderBy("doc_id").collect()]
+    assert got[:60] == ['login with password = "<secret>" today'] * 60
+    assert got[60:120] == ["api_key: <secret> is set"] * 60
+    assert got[120:] == clean
+    for r in secret_scan.scan(docs, forest).collect():
+        assert all(r.text[f.place - 1:].startswith(f.value) for f in r.findings)
+
+
 def test_secrets_are_told_from_numbers_and_masked(spark, odd_docs, no_docs):
     rng = random.Random(3)
     def secret() -> str:
