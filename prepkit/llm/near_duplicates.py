@@ -5,8 +5,8 @@ distinct sets: a node sends each of its sets down the branches of one or two min
 that the node chooses, so that similar sets keep meeting and others part. Small nodes are
 compared exhaustively, but for pairs that other links join already. Links are confirmed on the full sets, and linked texts form groups.
 
-Texts with equal sets are one entry from the start, whatever their number. In a large node,
-random blocks are compared before it branches: its members share many tokens, so the
+Texts with equal sets are one entry from the start, whatever their number. In the large nodes of
+some trees, random blocks are compared before they branch: the members share many tokens, so the
 blocks connect the bulk of them and deeper nodes find the rest. A large node that branching
 doesn't part is compared block against block, but for what is in one group by then. The task
 that compares two blocks has their full sets and returns which members belong together, so
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from prepkit.llm.flat_text import flat_texts, mix, repeats_in_rows, word_shingles
 from prepkit.llm.tables import written
-from prepkit.operators.graph import components
+from prepkit.operators.graph import components, merged
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -33,6 +33,8 @@ SIMILARITY_PERCENT = 75
 TOKENS = 128
 # Pairs with a lower estimate, about five deviations under the limit, aren't confirmed.
 LEAST_ESTIMATE = 0.56
+# Trees whose large nodes are compared in blocks. The others would connect the same members again.
+BLOCK_TREES = 3
 # Members and shingles in a block, at most on average, when the blocks of a node are compared with each other.
 BLOCK_SIZE = 1024
 BLOCK_SHINGLES = 1 << 21
@@ -238,22 +240,15 @@ def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple
     for every level, and more branches would multiply them instead of parting them. Dense nodes
     have the same columns, for :func:`links_between_blocks`.
     """
-    short = _short(sets)
     nodes = sets.select("set_key", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"),
-                        F.lit(None).cast("long").alias("above"))
-    found = small = dense = None
+                        F.lit(None).cast("long").alias("above")).withColumn("in_blocks", F.col("node") <= BLOCK_TREES)
+    every = dense = None
     for level in count(1):
-        nodes = nodes.select("set_key", "above", F.explode(_branches("node", "tokens")).alias("node"))
+        nodes = nodes.select("set_key", "above", "in_blocks", F.explode(_branches("node", "tokens")).alias("node"))
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = written(nodes.join(sizes, "node"))
-        blocks = F.ceil(F.col("size") * 2 / node_size)
-        block = F.when(F.col("size") > node_size, F.pmod(F.xxhash64("set_key", "node"), blocks)).otherwise(0)
-        met = (nodes.withColumn("block", block).join(short, "set_key")
-               .groupBy("node", "block").agg(F.collect_list(F.struct("set_key", "short")).alias("members")))
-        pairs = written(_pairs(met, F.col("members")))
-        own = nodes.where(F.col("size").between(3, node_size)).select("node", "set_key", "size")
-        found = pairs if found is None else found.unionByName(pairs)
-        small = own if small is None else small.unionByName(own)
+        own = nodes.select("node", "set_key", "size", "in_blocks")
+        every = own if every is None else every.unionByName(own)
         nodes = nodes.where(F.col("size") > node_size)
         unparted = F.coalesce(3 * F.col("size") > 2 * F.col("above"), F.lit(True)) if level >= depth else F.lit(False)
         own = nodes.where(unparted).select("node", "set_key", "size")
@@ -261,8 +256,14 @@ def candidates(sets: DataFrame, trees: int, node_size: int, depth: int) -> tuple
         nodes = nodes.where(~unparted)
         if nodes.isEmpty():
             break
-        nodes = nodes.join(sets, "set_key").select("set_key", "tokens", "node", F.col("size").alias("above"))
-    return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate")), small, dense
+        nodes = nodes.join(sets, "set_key").select("set_key", "tokens", "node", "in_blocks", F.col("size").alias("above"))
+    blocks = F.ceil(F.col("size") * 2 / node_size)
+    block = F.when(F.col("size") > node_size, F.pmod(F.xxhash64("set_key", "node"), blocks)).otherwise(0)
+    met = (every.where((F.col("size") <= node_size) | F.col("in_blocks")).withColumn("block", block)
+           .join(_short(sets), "set_key")
+           .groupBy("node", "block").agg(F.collect_list(F.struct("set_key", "short")).alias("members")))
+    small = every.where(F.col("size").between(3, node_size)).drop("in_blocks")
+    return _pairs(met, F.col("members")), small, dense
 
 
 def _split(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -415,19 +416,18 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", tree
     for side in ("a", "b"):
         rest = rest.join(groups.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
     rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    parted = dense.isEmpty()
+    if not parted:
+        rest = rest.unionByName(pairs_with_hubs(dense, sets, links, groups, node_size)).distinct()
     more = written(confirmed(rest, full))
     if not more.isEmpty():
-        links = links.unionByName(more)
-        groups = components(links)
-    steps = [lambda: links_in_small_nodes(small, sets, full, groups)]
-    if not dense.isEmpty():
-        steps = [lambda: confirmed(pairs_with_hubs(dense, sets, links, groups, node_size), full),
-                 lambda: links_between_blocks(dense, sets, full, groups), *steps]
-    for step in steps:
-        more = written(step())
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = components(links)
+        groups = merged(groups, more)
+    more = links_in_small_nodes(small, sets, full, groups)
+    if not parted:
+        more = more.unionByName(links_between_blocks(dense, sets, full, groups))
+    more = written(more)
+    if not more.isEmpty():
+        groups = merged(groups, more)
 
     roots = sets.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left") \
         .select("set_key", "key", F.coalesce("root", "set_key").alias("root"))

@@ -41,3 +41,17 @@ def components(links: DataFrame) -> DataFrame:
         links = written(links.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
                         .where("high <> low").distinct())
     return labels
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The :func:`components` ``groups`` after more ``links`` were found, of nodes in a group or not.
+
+    Only the groups that the links join are worked on, not the links within them.
+    """
+    for side in ("a", "b"):
+        own = groups.select(F.col("id").alias(side), "root")
+        links = links.join(own, side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    joined = components(links)
+    onward = joined.select(F.col("id").alias("root"), F.col("root").alias("higher"))
+    moved = groups.join(onward, "root", "left").select("id", F.coalesce("higher", "root").alias("root"))
+    return written(moved.unionByName(joined.join(groups, "id", "left_anti")))

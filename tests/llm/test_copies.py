@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from prepkit.llm import decontamination, near_duplicates, repeated_passages
-from prepkit.operators.graph import components
+from prepkit.operators.graph import components, merged
 
 
 def _without_repeats(texts: list[str | None], size: int) -> list[bytes]:
@@ -119,6 +119,23 @@ def test_a_task_returns_fewer_links_than_members(two_blocks):
     assert groups((int.from_bytes(r["a"], "big"), int.from_bytes(r["b"], "big")) for r in got) == groups(links)
 
 
+def test_more_trees_do_not_pair_a_large_group_again(spark):
+    # Made up for the test: all sets have nine tenths of their tokens in common.
+    rng = random.Random(8)
+    sets = spark.createDataFrame(
+        [(i.to_bytes(2, "big"), [1000 + i if rng.random() < 0.1 else t for t in range(near_duplicates.TOKENS)])
+         for i in range(600)], "set_key binary, tokens array<int>")
+    few, many = (near_duplicates.candidates(sets, trees, 64, 2)[0].count() for trees in (4, 16))
+    assert 600 <= few <= many < 2 * few
+
+
+def test_more_links_merge_groups(spark):
+    first, more = [(1, 2), (3, 4), (5, 6), (7, 8)], [(4, 2), (6, 9), (10, 11), (1, 2)]
+    one, other = (spark.createDataFrame(x, "a long, b long") for x in (first, more))
+    got = merged(components(one), other).collect()
+    assert sorted(got) == sorted(components(one.union(other)).collect())
+
+
 def test_missing_and_repeated_keys_and_empty_tables(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(odd_docs).count() == odd_docs.count()
     assert near_duplicates.near_duplicates(no_docs).count() == 0
