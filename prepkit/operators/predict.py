@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.exprs import as_double, col, finite, small_table
@@ -48,23 +48,27 @@ def _label(df: DataFrame, name: str) -> Column:
     return F.when(finite(value), value)
 
 
-def _with_means(df: DataFrame, tables: Mapping[str, DataFrame], task: Task, overall: float,
-                parts: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def _of_others(parts: DataFrame) -> DataFrame:
+    """The sums per ``category`` and ``_part``, each over the category's other parts."""
+    whole = Window.partitionBy("category")
+    return parts.select("category", "_part", *[(F.sum(c).over(whole) - F.col(c)).alias(c) for c in ("total", "n")])
+
+
+def _with_means(df: DataFrame, sums: Mapping[str, DataFrame], task: Task, overall: float) -> DataFrame:
     """Adds ``_mean0 ..``: each group's mean label, shrunk towards the one before.
 
-    With ``parts``, which has the same sums per ``_part``, a row's own part doesn't count.
+    ``sums`` has each group's sum and number of labels per ``category``, or per ``category`` and ``_part``
+    where rows of different parts get different means.
     """
     wider = F.lit(overall)
     for i, group in enumerate(task.groups):
-        sums = tables[f"mean_{group}"].select(F.col("category").alias("_c"), F.col("total").alias("_t"), F.col("n").alias("_n"))
-        df = df.join(sums, col(group) == F.col("_c"), "left").drop("_c")
+        own = sums[group].withColumnsRenamed({"category": "_c", "_part": "_p", "total": "_t", "n": "_n"})
+        same = col(group) == F.col("_c")
+        if "_p" in own.columns:
+            same &= F.col("_part") == F.col("_p")
+        df = df.join(own, same, "left").drop("_c", "_p")
         total, n = F.coalesce("_t", F.lit(0.0)), F.coalesce("_n", F.lit(0))
-        if parts is not None:
-            own = parts[group].select(F.col("category").alias("_c"), F.col("_part").alias("_p"), F.col("total").alias("_own_t"),
-                                      F.col("n").alias("_own_n"))
-            df = df.join(own, (col(group) == F.col("_c")) & (F.col("_part") == F.col("_p")), "left").drop("_c", "_p")
-            total, n = total - F.coalesce("_own_t", F.lit(0.0)), n - F.coalesce("_own_n", F.lit(0))
-        df = df.withColumn(f"_mean{i}", (total + PRIOR_ROWS * wider) / (n + PRIOR_ROWS)).drop("_t", "_n", "_own_t", "_own_n")
+        df = df.withColumn(f"_mean{i}", (total + PRIOR_ROWS * wider) / (n + PRIOR_ROWS)).drop("_t", "_n")
         wider = F.col(f"_mean{i}")
     return df
 
@@ -93,7 +97,7 @@ def fit(rows: DataFrame, task: Task, split_col: str = "split") -> dict[str, Data
     inputs = [*task.features, *[f"_mean{i}" for i in range(len(task.groups))]]
     weights, intercept = [0.0] * len(inputs), overall
     if low < high:
-        known = written(_with_means(train, tables, task, overall, parts).select(
+        known = written(_with_means(train, {g: _of_others(t) for g, t in parts.items()}, task, overall).select(
             *[_filled(train, n).alias(n) for n in task.features], *inputs[len(task.features):], value.alias("_label")))
         model = LinearRegression(labelCol="_label", featuresCol="_inputs", solver="normal", regParam=1e-9).fit(
             VectorAssembler(inputCols=inputs, outputCol="_inputs").transform(known))
@@ -110,15 +114,18 @@ def predict(rows: DataFrame, tables: Mapping[str, DataFrame], task: Task, out: s
     Inputs count up to the range they had in train rows. Equal rows get equal predictions.
     """
     known = {r.input: r for r in tables["coefficients"].collect()}
-    scored = _with_means(rows, tables, task, known["_overall"].low)
     total = F.lit(known[""].weight)
     for name in task.features:
         own = known[name]
         total += F.lit(own.weight) * F.least(F.greatest(_filled(rows, name), F.lit(own.low)), F.lit(own.high))
+    # Summed before the joins, which then carry one number of a row instead of all its inputs.
+    scored = _with_means(rows.withColumn("_sum", total), {g: tables[f"mean_{g}"] for g in task.groups}, task,
+                         known["_overall"].low)
+    total = F.col("_sum")
     for i in range(len(task.groups)):
         total += F.lit(known[f"_mean{i}"].weight) * F.col(f"_mean{i}")
     bounded = F.least(F.greatest(total, F.lit(known[""].low)), F.lit(known[""].high))
-    return scored.withColumn(out, bounded).drop(*[f"_mean{i}" for i in range(len(task.groups))])
+    return scored.withColumn(out, bounded).drop("_sum", *[f"_mean{i}" for i in range(len(task.groups))])
 
 
 def errors(scored: DataFrame, label: str, prediction: str, by: Sequence[str] = ("split",)) -> DataFrame:

@@ -115,6 +115,18 @@ def test_predictions_ignore_test_labels_and_beat_the_mean(spark, tracks):
     assert predict.predict(none, predict.fit(none, POPULARITY), POPULARITY, "p").where("p <> 0").isEmpty()
 
 
+def test_train_rows_meet_each_table_of_means_once(spark, tracks, monkeypatch):
+    plans = []
+
+    def written(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return versioned.written(df)
+
+    monkeypatch.setattr(predict, "written", written)
+    predict.fit(tracks.withColumn("split", F.lit("train")), POPULARITY)
+    assert max(p.count("Join LeftOuter") for p in plans) == len(POPULARITY.groups)
+
+
 def test_typed_rows_take_precedence_over_raw_ones(spark):
     header = ",".join(["", *[f"c{i}" for i in range(20)]])
     lines = spark.createDataFrame(
