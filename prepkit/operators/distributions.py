@@ -145,7 +145,7 @@ def _density(weighted: DataFrame, rows: list[tuple], points: int) -> DataFrame:
 
 
 def kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bins: int = 25,
-              stats: dict[str, dict] | None = None) -> DataFrame:
+              stats: dict[str, dict] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """``column, i, x_value, density, scaled``: the exact Gaussian density curve.
 
     Bandwidth is Scott's rule ``h = std * n^(-1/5)``; ``scaled`` is density times
@@ -158,7 +158,9 @@ def kde_curve(df: DataFrame, names: Sequence[str], points: int = 200, bins: int
     if not rows:
         return small_table(spark, [], "column string, i int, x_value double, density double, "
                                          "scaled double")
-    weighted = value_counts_long(df, [r[0] for r in rows], finite_only=True)
+    kept = [r[0] for r in rows]
+    weighted = (value_counts_long(df, kept, finite_only=True) if counts is None
+                else counts.where(F.col("column").isin(kept)))
     return _density(weighted, rows, points)
 
 
@@ -224,6 +226,14 @@ def boxplot_stats(df: DataFrame, names: Sequence[str], k: float = 1.5,
         .alias("n_fliers"))
 
 
+def fliers(counts: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``column, value, n`` of the value counts beyond the whiskers of ``boxes``, the :func:`boxplot_stats`."""
+    v = F.col("value")
+    return (beside(counts, boxes.select("column", "whisker_lo", "whisker_hi"), ["column"])
+            .where((v > F.col("whisker_hi")) | (v < F.col("whisker_lo")))
+            .select("column", "value", F.col("n").cast("bigint").alias("n")))
+
+
 def boxplot_fliers(df: DataFrame, names: Sequence[str], k: float = 1.5) -> DataFrame:
     """``column, value, n``: each distinct finite value beyond the whiskers."""
     names = present(df, names)
@@ -290,6 +300,6 @@ def write_chart_data(series: DataFrame, chart_root: str) -> str:
 
 __all__ = [
     "binned_kde_curve", "bin_index", "boxplot_fliers", "boxplot_stats",
-    "chart_manifest", "finite_stats", "histogram", "kde_curve", "scatter_pairs",
+    "chart_manifest", "finite_stats", "fliers", "histogram", "kde_curve", "scatter_pairs",
     "write_chart_data",
 ]

@@ -13,8 +13,10 @@ from prepkit.config import FEATURES
 from prepkit.functions.exprs import small_table
 from prepkit.operators import distributions as dist
 from prepkit.operators import profile
+from prepkit.operators.stats import value_counts_long
 from prepkit.plans.sqltext import clean_sql, finite_sql
 from prepkit.plans.tables import output_dir, tracks
+from prepkit.sources.versioned import written
 
 _PAIRS = (("danceability", "popularity"), ("energy", "popularity"))
 
@@ -131,12 +133,14 @@ def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
                           F.lit("histogram").alias("kind"), F.lit("count").alias("series"),
                           F.col("bin").cast("string").alias("label"), F.col("lo").alias("x"),
                           F.col("n").cast("double").alias("y")))
-    k = dist.kde_curve(df, features, stats=stats)
+    # Curves, boxes and fliers all come from how often each value occurs, which is counted once.
+    counts = written(value_counts_long(df, features, finite_only=True))
+    k = dist.kde_curve(df, features, stats=stats, counts=counts)
     parts.append(k.select(F.concat(F.lit("hist_"), "column").alias("chart_id"),
                           F.lit("histogram").alias("kind"), F.lit("density").alias("series"),
                           F.col("i").cast("string").alias("label"), F.col("x_value").alias("x"),
                           F.col("scaled").alias("y")))
-    b = dist.boxplot_stats(df, features)
+    b = written(dist.boxplot_stats(df, features, counts=counts))
     stat_names = ("q1", "median", "q3", "whisker_lo", "whisker_hi", "n_fliers")
     parts.append(b.select(F.concat(F.lit("box_"), "column").alias("chart_id"),
                           F.lit("boxplot").alias("kind"),
@@ -145,7 +149,7 @@ def eda_series(df: DataFrame, features=FEATURES, flag: str = "explicit",
                                                       F.lit(None).cast("double").alias("x"),
                                                       F.col(s).cast("double").alias("y"))
                                              for s in stat_names]))))
-    fl = dist.boxplot_fliers(df, features)
+    fl = dist.fliers(counts, b)
     parts.append(fl.select(F.concat(F.lit("box_"), "column").alias("chart_id"),
                            F.lit("boxplot").alias("kind"), F.lit("flier").alias("series"),
                            F.col("n").cast("string").alias("label"), F.col("value").alias("x"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prepkit.config import FEATURES
 from prepkit.operators import distributions as dist
-from prepkit.operators import profile
+from prepkit.operators import profile, stats
 from prepkit.plans import charts, cleaning, features, pipelines
 from prepkit.plans.tables import output_dir
 from prepkit.sources import versioned
@@ -45,6 +45,22 @@ def test_report_series_cover_every_chart(spark, sf0001):
                                                 ("energy", "popularity"))).count()
 
 
+def test_the_report_counts_values_once(spark, sf0001, monkeypatch):
+    calls = []
+
+    def counted(*args, **options):
+        calls.append(args)
+        return stats.value_counts_long(*args, **options)
+
+    for module in (charts, dist):
+        monkeypatch.setattr(module, "value_counts_long", counted, raising=False)
+    df = spark.read.parquet(os.path.join(sf0001, "track_records.parquet"))
+    series = charts.eda_series(df)
+    assert len(calls) == 1
+    fliers = series.where("series = 'flier'").select(F.substring("chart_id", 5, 99), "x", F.col("y").cast("long"))
+    assert sorted(fliers.collect()) == sorted(dist.boxplot_fliers(df, FEATURES).collect())
+
+
 def test_prepared_rows_match_single_jobs(spark, sf0001):
     prepared = pipelines.preprocess_tracks(spark, sf0001)
     raw = spark.read.parquet(os.path.join(sf0001, "track_records.parquet"))
